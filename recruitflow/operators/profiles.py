@@ -40,7 +40,7 @@ REASONS = ["unusable", "bad_id", "too_long", "bad_value", "duplicate_id", "dupli
 
 
 def _flat_columns() -> list[Column]:
-    first = F.col("body.results").getItem(0)
+    first = F.get(F.col("body.results"), 0)
     name = first.getField("name")
     return [
         first.getField("login").getField("uuid").alias("id"),
@@ -205,8 +205,8 @@ def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("early_reason"),
         F.when(F.col("id_in_store") | F.col("id_in_input"), F.lit("duplicate_id")),
         F.when(F.col("email_in_store") | F.col("email_in_input"), F.lit("duplicate_email")))
-    typed = [normalize_uuid(F.col("id")).alias("id") if c == "id" else c
-             for c in _typed_candidate_columns()]
+    typed = [normalize_uuid(F.col("id")).alias("id") if name == "id" else column
+             for name, column in zip(CANDIDATE_COLUMNS, _typed_candidate_columns())]
     return joined.select("response_id", "fetched_at", reason.alias("reason"), *typed)
 
 

@@ -45,6 +45,19 @@ APPLICATION = _struct(
 )
 APPLICATION_COLUMNS = [f.name for f in APPLICATION.fields]
 
+# Applications as intake stores them: the store's columns plus the position
+# name, with the key named application_id as on the topic.
+INTAKE_APPLICATION = _struct(
+    ("application_id", LongType()),
+    ("candidate_id", StringType()),
+    ("position_id", IntegerType()),
+    ("position_name", StringType()),
+    ("status", StringType()),
+    ("score", IntegerType()),
+    ("experience_years", IntegerType()),
+    ("submitted_at", TimestampType()),
+)
+
 PROFILE_RESPONSES = _struct(
     ("response_id", LongType()),
     ("fetched_at", TimestampType()),
