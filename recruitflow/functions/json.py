@@ -41,8 +41,13 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
     whether the text was a JSON object.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
-    parsed = df.select(*keep, F.col(text).alias("_text"),
-                       F.from_json(F.col(text), with_corrupt, _OPTIONS).alias(_PARSED))
+    # The parse is produced by a generator (inline of a one-element array).
+    # Filters on decoded fields cannot be pushed below a generator, so the
+    # optimizer never copies the parse into them: each text is parsed once,
+    # however many fields a later filter reads.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(
+        F.col(text).alias("_text"),
+        F.from_json(F.col(text), with_corrupt, _OPTIONS).alias(_PARSED)))))
     p = F.col(_PARSED)
     is_object = (F.when(p.isNull(), F.lit(False))
                  .when(p.getField(_CORRUPT).isNull(), F.lit(True))
