@@ -77,14 +77,40 @@ TOTALS = ["total_applications", "total_candidates", "total_positions"]
 DELTAS = ["delta_applications", "delta_candidates", "delta_positions"]
 
 
-def overview_deltas(refreshes: DataFrame) -> DataFrame:
+def overview_deltas(refreshes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each total's change since the same session's previous refresh; 0 the first time.
 
-    Two identical rows are adjacent in the order, so one takes the delta
-    against the row before and the other gets 0, whichever comes first.
+    A session can hold a huge share of all refreshes, so rows are not
+    grouped by session.  They are range-partitioned on (session_id,
+    taken_at), which splits a busy session over several partitions by its
+    times, and each row's partition number is pinned with a checkpoint.
+    ``lag`` then runs within (partition, session), and the first row of
+    each such run takes its predecessor from the last row of the nearest
+    earlier non-empty partition: one row per partition, so that small frame
+    is broadcast.  Two identical rows are adjacent, so one takes the delta
+    against the row before and the other gets 0.
     """
-    window = Window.partitionBy("session_id").orderBy("taken_at")
-    deltas: list[Column] = [
-        (F.col(total) - F.coalesce(F.lag(total).over(window), F.col(total))).alias(delta)
-        for total, delta in zip(TOTALS, DELTAS)]
-    return refreshes.select("session_id", "taken_at", *TOTALS, *deltas)
+    spark = refreshes.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (refreshes.repartitionByRange(n, "session_id", "taken_at")
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint())
+    within = Window.partitionBy("_part", "session_id").orderBy("taken_at")
+    local = ranged.select(
+        "session_id", "taken_at", *TOTALS, "_part",
+        F.row_number().over(within).alias("_rn"),
+        *[F.lag(t).over(within).alias(f"_lag_{t}") for t in TOTALS])
+    tails = ranged.groupBy("_part").agg(
+        F.max(F.struct("session_id", "taken_at", *TOTALS)).alias("_tail"))
+    # One row per partition: ordering them on one task is bounded by the
+    # partition count, not by the data.
+    before = tails.select(
+        "_part", F.lag("_tail").over(Window.orderBy("_part")).alias("_before"))
+    joined = local.join(F.broadcast(before), "_part", "left")
+    same_session = F.col("_before.session_id") == F.col("session_id")
+    deltas: list[Column] = []
+    for total, delta in zip(TOTALS, DELTAS):
+        previous = F.when(F.col("_rn") > 1, F.col(f"_lag_{total}")) \
+            .when(same_session, F.col(f"_before.{total}"))
+        deltas.append((F.col(total) - F.coalesce(previous, F.col(total))).alias(delta))
+    return joined.select("session_id", "taken_at", *TOTALS, *deltas)
