@@ -28,8 +28,14 @@ CHOICES = ["seq", "position_id", "experience_years", "noise", "submitted_at"]
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per ``seq``; redelivered copies are identical, so any one serves."""
-    return submissions.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Redeliveries are exact copies of the first delivery, so dropping
+    identical rows leaves one row per ``seq``.  ``distinct`` runs as a hash
+    aggregate with a map-side step, so many copies of one submission are
+    collapsed before the shuffle.
+    """
+    return submissions.distinct()
 
 
 def decode_submissions(submissions: DataFrame,

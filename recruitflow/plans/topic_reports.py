@@ -44,9 +44,14 @@ def applications_per_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applications_per_position_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """Per-position metrics with each published message counted once."""
-    deduped = messages.dedupe_application_messages(_messages(spark, root))
-    return metrics.applications_per_position(_position_inputs(deduped))
+    """Per-position metrics with each published message counted once.
+
+    Copies share key and value, and the metrics read only the value, so the
+    distinct (key, value) pairs are all that is needed: a hash aggregate
+    without buffers, combined map-side, and each message parsed once.
+    """
+    distinct_messages = _messages(spark, root).select("key", "value").distinct()
+    return metrics.applications_per_position(_position_inputs(distinct_messages))
 
 
 def applications_per_score_range(spark: SparkSession, root: str) -> DataFrame:
