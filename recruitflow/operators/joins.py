@@ -1,14 +1,15 @@
 """Join helpers with explicit rules for when a side may be broadcast.
 
-A side is broadcast only when its size is known to be bounded: a one-row
-aggregate, or a dimension whose row count has been checked against a
-limit.  Anything else is left to a shuffle join, where adaptive execution
-can still pick a broadcast at run time or split skewed partitions.
+A side is broadcast only when its size is known to be bounded: a
+dimension whose row count has been checked against a limit.  A one-row
+aggregate is used as a scalar subquery instead of being joined.  Anything
+else is left to a shuffle join, where adaptive execution can still pick a
+broadcast at run time or split skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every executor, in rows.  Position lists
@@ -16,16 +17,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row frame to every row of ``df``.
+def one_row_value(one_row: DataFrame) -> Column:
+    """The single row of a global aggregate as a struct-valued scalar subquery.
 
-    The one-row side is broadcast and joined on a constant key, an
-    equi-join Spark runs as a map-side hash join: no shuffle, no rows moved.
+    Spark runs the aggregate once and hands its value to every task as a
+    constant: no join and no shuffle of the rows that use it.
     """
-    key = "_one_row_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    return one_row.select(F.struct(*one_row.columns)).scalar()
 
 
 def bounded_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recruitflow.operators.joins import attach_one_row
+from recruitflow.operators.joins import one_row_value
 
 
 def latest_per_key(log: DataFrame, keys: list[str], order: list[str],
@@ -54,23 +54,22 @@ def band_counts(log: DataFrame, band: str, reduce: str = "latest") -> DataFrame:
 def with_share(counts: DataFrame, count: str = "application_count") -> DataFrame:
     """Add ``percent``: each count as a percentage of the sum of all counts.
 
-    The sum is a one-row aggregate joined back on a constant key, so the
-    rows are never gathered into one partition.  NULL when the sum is 0.
+    The sum is a one-row aggregate used as a scalar subquery, so the rows
+    are never gathered into one partition.  NULL when the sum is 0.
     """
-    total = counts.agg(F.sum(count).alias("_total"))
-    joined = attach_one_row(counts, total)
-    percent = F.try_divide(F.col(count).cast("double") * 100, F.col("_total"))
-    return joined.withColumn(
-        "percent", F.when(F.col("_total") == 0, F.lit(None)).otherwise(percent)).drop("_total")
+    total = one_row_value(counts.agg(F.sum(count).alias("total"))).getField("total")
+    percent = F.try_divide(F.col(count).cast("double") * 100, total)
+    return counts.withColumn("percent", F.when(total == 0, F.lit(None)).otherwise(percent))
 
 
 def overview_totals(applications: DataFrame, candidates: DataFrame,
                     positions: DataFrame) -> DataFrame:
     """One row: row counts of the application, candidate and position tables."""
     apps = applications.agg(F.count(F.lit(1)).alias("total_applications"))
-    cands = candidates.agg(F.count(F.lit(1)).alias("total_candidates"))
-    poss = positions.agg(F.count(F.lit(1)).alias("total_positions"))
-    return attach_one_row(attach_one_row(apps, cands), poss)
+    cands = one_row_value(candidates.agg(F.count(F.lit(1)).alias("n"))).getField("n")
+    poss = one_row_value(positions.agg(F.count(F.lit(1)).alias("n"))).getField("n")
+    return apps.select("total_applications", cands.alias("total_candidates"),
+                       poss.alias("total_positions"))
 
 
 TOTALS = ["total_applications", "total_candidates", "total_positions"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from recruitflow.operators.joins import attach_one_row, bounded_dimension
+from recruitflow.operators.joins import bounded_dimension, one_row_value
 from recruitflow.operators.metrics import POSITION_KEYS
 
 
@@ -71,14 +71,14 @@ def reconcile_store_and_topic(applications: DataFrame, decoded: DataFrame) -> Da
     """
     carried = decoded.where(F.col("application_id").isNotNull())
     counts = carried.groupBy("application_id").agg(F.count(F.lit(1)).alias("message_count"))
-    since = carried.agg(F.min("submitted_at").alias("_since"))
+    since = one_row_value(carried.agg(F.min("submitted_at").alias("since"))).getField("since")
     stored = applications.select(F.col("id").alias("application_id"), "submitted_at",
                                  F.lit(True).alias("_in_store"))
-    both = attach_one_row(stored.join(counts, "application_id", "full_outer"), since)
+    both = stored.join(counts, "application_id", "full_outer")
     in_store = F.coalesce(F.col("_in_store"), F.lit(False))
     issues = F.array(
         F.when(in_store & F.col("message_count").isNull()
-               & (F.col("submitted_at") >= F.col("_since")), F.lit("unpublished")),
+               & (F.col("submitted_at") >= since), F.lit("unpublished")),
         F.when(~in_store, F.lit("not_stored")),
         F.when(F.col("message_count") >= 2, F.lit("repeated")),
     )
