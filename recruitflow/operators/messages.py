@@ -43,6 +43,16 @@ def decode_application_messages(records: DataFrame, fields: list[str] | None = N
                          keep if keep is not None else RECORD_KEYS, flag=flag)
 
 
+def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast text time columns to timestamps; unreadable text becomes NULL.
+
+    Columns that already are timestamps are left as they are.
+    """
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.col(c).try_cast("timestamp") for c in columns
+                           if types.get(c) == "string"})
+
+
 def quarantine_malformed_messages(records: DataFrame) -> DataFrame:
     """Records whose value is NULL, empty, not JSON, or JSON that is not an object.
 

@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from recruitflow.schemas import TABLES
+from recruitflow.schemas import JOB_POSITIONS, TABLES
+
+# The positions a new store starts with, ids 1-9 in this order.
+SEED_POSITIONS = [
+    "Data Analyst",
+    "Frontend Developer",
+    "Backend Developer",
+    "DevOps Engineer",
+    "HR Executive",
+    "Sales Associate",
+    "Project Manager",
+    "QA Engineer",
+    "UI/UX Designer",
+]
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,3 +62,9 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path))
     return reader.parquet(path)
+
+
+def seed_positions(spark: SparkSession, names: list[str] | None = None) -> DataFrame:
+    """The position table of a new store: ids from 1 in list order."""
+    names = SEED_POSITIONS if names is None else names
+    return spark.createDataFrame(list(enumerate(names, start=1)), JOB_POSITIONS)

@@ -65,11 +65,21 @@ class MetricPaths:
                 os.path.join(base, "topic"))
 
 
+def with_event_time(df: DataFrame, column: str = WATERMARK_COLUMN,
+                    delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Declare ``column`` as event time with a watermark ``delay`` behind it.
+
+    The running metrics group by position or band only, never by event
+    time, so this watermark drops no late record and evicts no state.
+    """
+    return df.withWatermark(column, delay)
+
+
 def running_metric(records: DataFrame, metric: Metric) -> DataFrame:
     """The streaming aggregate of ``metric`` over a stream of topic records."""
     decoded = messages.decode_application_messages(
         records, sorted(set(metric.fields) | {WATERMARK_COLUMN}), keep=[])
-    return metric.aggregate(decoded.withWatermark(WATERMARK_COLUMN, WATERMARK_DELAY))
+    return metric.aggregate(with_event_time(decoded))
 
 
 def publishable(rows: DataFrame, keys: list[str]) -> DataFrame:

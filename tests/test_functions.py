@@ -74,3 +74,18 @@ def test_decode_keeps_partial_objects_and_nulls_the_rest(spark):
         assert all(got[i][f.name] is None for f in APPLICATION_MESSAGE_VALUE.fields)
     assert got[8]["ok"] and got[8]["score"] is None
     assert got[9]["ok"]
+
+
+def test_seed_positions(spark):
+    from recruitflow.sources.tables import seed_positions
+    rows = seed_positions(spark).orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(1, 10))
+    assert rows[0].name == "Data Analyst" and rows[-1].name == "UI/UX Designer"
+
+
+def test_normalize_timestamps(spark):
+    from recruitflow.operators.messages import normalize_timestamps
+    df = spark.createDataFrame([("2024-04-06T17:37:53.774Z", "2019-13-45T25:61:00.000Z")],
+                               "submitted_at string, registered_at string")
+    row = normalize_timestamps(df, ["submitted_at", "registered_at"]).first()
+    assert str(row.submitted_at) == "2024-04-06 17:37:53.774000" and row.registered_at is None
