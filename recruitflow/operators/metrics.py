@@ -87,7 +87,9 @@ def _running(total: Column, group: list[str]) -> Column:
 
 
 def _batch_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("batch_day", F.to_date(F.col("timestamp")))
+    """The UTC calendar date of arrival, whatever the session time zone."""
+    utc_wall_clock = F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())
+    return df.withColumn("batch_day", F.to_date(utc_wall_clock))
 
 
 def position_metrics_changelog(apps: DataFrame) -> DataFrame:

@@ -206,3 +206,14 @@ def test_application_intake_fails_without_positions(spark):
             spark, read_table(spark, root, "submissions"), read_table(spark, root, "candidate"),
             empty, spark.createDataFrame([], "id bigint"), "/nonexistent/a", "/nonexistent/b",
             "/nonexistent/c", batch_id=0)
+
+
+def test_changelog_days_are_utc_in_any_session_zone(spark):
+    root = tables("sf0.01")
+    expected = spark_rows(topic_reports.score_band_changelog(spark, root))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = spark_rows(topic_reports.score_band_changelog(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert same_rows(shifted, expected) is None
