@@ -128,6 +128,7 @@ def judge_submissions(submissions: DataFrame, candidates: DataFrame,
         score_column().alias("score"),
         "experience_years",
         F.coalesce(F.col("submitted_at"), now).alias("submitted_at"),
+        F.col("submitted_at").alias("original_submitted_at"),
         *[F.col(c).alias(f"message_{c}") for c in CANDIDATE_COLUMNS])
 
 
@@ -163,3 +164,21 @@ def check_application_references(decoded: DataFrame, candidates: DataFrame,
         F.when(F.col("position_id").isNotNull() & F.col("_known_position").isNull(),
                F.lit("unknown_position"))))
     return named.select("partition", "offset", F.explode(reasons).alias("reason"))
+
+
+REJECT_REASONS = ["malformed", "unknown_candidate", "unknown_position"]
+
+
+def intake_funnel_by_day(judged: DataFrame) -> DataFrame:
+    """Per UTC day of submission: submissions, accepted, and rejects by reason.
+
+    ``judged`` is the output of ``judge_submissions`` with the submission's
+    own time in ``original_submitted_at``; a submission without a time
+    falls in the NULL day.  One hash aggregate, combined map-side.
+    """
+    utc_wall_clock = F.to_utc_timestamp(F.col("original_submitted_at"), F.current_timezone())
+    counts = [F.count(F.lit(1)).alias("submissions"),
+              F.count_if(F.col("reason").isNull()).alias("accepted")]
+    counts += [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    return (judged.withColumn("submitted_day", F.to_date(utc_wall_clock))
+            .groupBy("submitted_day").agg(*counts))

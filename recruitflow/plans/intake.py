@@ -107,6 +107,11 @@ def application_intake_rejects(spark: SparkSession, root: str,
     return applications.rejected_submissions(_judged_submissions(spark, root, now))
 
 
+def application_funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Intake health per UTC day of submission: received, accepted, rejected by reason."""
+    return applications.intake_funnel_by_day(_judged_submissions(spark, root, None))
+
+
 def store_and_publish_applications(spark: SparkSession, judged: DataFrame, existing: DataFrame,
                                    store_path: str, topic_path: str, quarantine_path: str,
                                    batch_id: int) -> DataFrame:
