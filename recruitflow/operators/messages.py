@@ -85,10 +85,14 @@ def dedupe_application_messages(records: DataFrame) -> DataFrame:
 
     Copies are grouped on the exact text of key and value (NULL equal to
     NULL, as grouping does); the earliest (timestamp, partition, offset)
-    wins.  A hash aggregate combines copies map-side before the shuffle.
+    wins.  A minimum over a struct runs as a sort aggregate, combined
+    map-side; leading the grouping with a 64-bit hash of key and value lets
+    the sorter settle almost every comparison on that hash instead of on
+    the long value text.  The text itself stays in the key, so equal hashes
+    of different messages never merge.
     """
     first = (records
-             .groupBy("key", "value")
+             .groupBy(F.xxhash64("key", "value").alias("_hash"), "key", "value")
              .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first")))
     return first.select("first.partition", "first.offset", "key", "value", "first.timestamp")
 
