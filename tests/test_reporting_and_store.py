@@ -217,3 +217,43 @@ def test_changelog_days_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert same_rows(shifted, expected) is None
+
+
+def test_replayed_batch_after_store_before_publish(spark, scratch_dir):
+    # A run that stored batch 0 and died before publishing is replayed.
+    root = tables("sf0.001")
+    now = datetime(2024, 7, 2)
+    args = [read_table(spark, root, n) for n in ("submissions", "candidate", "job_positions")]
+    store_path, topic, quarantine = (os.path.join(scratch_dir, p)
+                                     for p in ("store", "topic", "quarantine"))
+    nothing = spark.createDataFrame([], "id bigint")
+    judged = intake.applications.judge_submissions(*args, F.lit(now).cast("timestamp"))
+    from recruitflow.sources import sinks
+    sinks.append_new(intake.applications.accepted_applications(judged),
+                     nothing.withColumnRenamed("id", "application_id"), "application_id",
+                     store_path, 0)
+    replayed = intake.run_application_intake(spark, *args, nothing, store_path, topic, quarantine,
+                                             batch_id=0, now=now)
+    stored = intake.stored_applications(spark, store_path)
+    assert stored.count() == replayed.count() == intake.application_intake(spark, root, now).count()
+    assert spark.read.parquet(topic).count() == stored.count()
+
+
+def test_periodic_snapshots(spark, scratch_dir):
+    import time
+    from recruitflow.streaming.intake import start_snapshots
+    root = tables("sf0.001")
+    totals = reporting.overview_totals(read_table(spark, root, "application"),
+                                       read_table(spark, root, "candidate"),
+                                       read_table(spark, root, "job_positions"))
+    history = os.path.join(scratch_dir, "history")
+    query = start_snapshots(spark, totals, history, os.path.join(scratch_dir, "cp"), 1)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and query.lastProgress is None:
+            time.sleep(0.5)
+        time.sleep(2.5)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(history).collect()
+    assert len(rows) >= 1 and all(r.total_positions == 10 for r in rows)

@@ -117,6 +117,11 @@ def test_metrics_job_runs_all_three(spark, scratch_dir):
     for metric in metric_stream.METRICS.values():
         published = metric_stream.latest_published(spark, metric, paths)
         assert published.count() == BATCH[metric.topic](spark, source).count()
+    # The NULL band's record leaves its NULL key out of the JSON.
+    values = {r.value for r in metric_stream.latest_published(
+        spark, metric_stream.METRICS["applications_per_score_range"], paths).collect()}
+    assert any(v.startswith('{"application_count":') for v in values)
+    assert all("null" not in v for v in values)
 
 
 def test_watermark_drops_nothing(spark, scratch_dir):
