@@ -25,7 +25,9 @@ from recruitflow.operators import applications
 from recruitflow.operators.joins import require_rows
 from recruitflow.plans import intake
 from recruitflow.schemas import OVERVIEW_SNAPSHOT
+from recruitflow.session import session_settings
 from recruitflow.sources import sinks
+from recruitflow.streaming.metrics import NO_EMPTY_BATCHES
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with session_settings(spark, NO_EMPTY_BATCHES):
+        return writer.start()
 
 
 def snapshot_now(spark: SparkSession, totals: DataFrame, history_path: str,

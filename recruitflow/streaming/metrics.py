@@ -26,8 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recruitflow.operators import messages, metrics, reporting
+from recruitflow.session import session_settings
 from recruitflow.sources import sinks
 
+# The watermark never evicts state here, so the empty micro-batch Spark
+# would run after each one to apply it has nothing to do.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 WATERMARK_COLUMN = "submitted_at"
 WATERMARK_DELAY = "1 minute"
 
@@ -109,7 +114,8 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with session_settings(records.sparkSession, NO_EMPTY_BATCHES):
+        return writer.start()
 
 
 def latest_state(spark: SparkSession, metric: Metric, paths: MetricPaths,
