@@ -70,8 +70,12 @@ def reconcile_store_and_topic(applications: DataFrame, decoded: DataFrame) -> Da
     the topic and are never called unpublished.
     """
     carried = decoded.where(F.col("application_id").isNotNull())
-    counts = carried.groupBy("application_id").agg(F.count(F.lit(1)).alias("message_count"))
-    since = one_row_value(carried.agg(F.min("submitted_at").alias("since"))).getField("since")
+    per_id = carried.groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("message_count"), F.min("submitted_at").alias("_first"))
+    # The earliest time comes from the per-id aggregate, whose exchange the
+    # join below reuses, so the topic is read and parsed once.
+    since = one_row_value(per_id.agg(F.min("_first").alias("since"))).getField("since")
+    counts = per_id.drop("_first")
     stored = applications.select(F.col("id").alias("application_id"), "submitted_at",
                                  F.lit(True).alias("_in_store"))
     both = stored.join(counts, "application_id", "full_outer")
