@@ -123,7 +123,12 @@ def check_candidate_domains(responses: DataFrame) -> DataFrame:
 
 def _well_formed(responses: DataFrame) -> DataFrame:
     """Every answer with ``early_reason``: the first of the four row-local
-    reasons that applies, or NULL for a well-formed answer."""
+    reasons that applies, or NULL for a well-formed answer.
+
+    Judging reads this frame three times (the answers themselves and the
+    claims on ids and e-mails); callers checkpoint it so each answer's JSON
+    is parsed once.
+    """
     fields = profile_fields(responses).withColumn("_broken", _violations())
 
     def breaks(field: str, value: str) -> Column:
@@ -181,7 +186,7 @@ def check_candidate_uniqueness(candidates: DataFrame, responses: DataFrame) -> D
     ``against`` is 'store' when a stored candidate matches, else 'input'.
     The first of several equal answers is not a clash; each later one is.
     """
-    flags = _conflicts(candidates, _well_formed(responses))
+    flags = _conflicts(candidates, _well_formed(responses).checkpoint())
     clash = F.array_compact(F.array(
         F.when(F.col("id_in_store") | F.col("id_in_input"), F.struct(
             F.lit("id").alias("conflict"),
@@ -198,7 +203,7 @@ def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
 
     Accepted ids are in stored form: lower-case and hyphenated.
     """
-    judged = _well_formed(responses)
+    judged = _well_formed(responses).checkpoint()
     flags = _conflicts(candidates, judged)
     joined = judged.join(flags, "response_id", "left")
     reason = F.coalesce(

@@ -70,10 +70,11 @@ def reconcile_store_and_topic(applications: DataFrame, decoded: DataFrame) -> Da
     the topic and are never called unpublished.
     """
     carried = decoded.where(F.col("application_id").isNotNull())
+    # One row per published id, checkpointed: the join and the earliest
+    # time both read it, so the topic is read and parsed once.
     per_id = carried.groupBy("application_id").agg(
-        F.count(F.lit(1)).alias("message_count"), F.min("submitted_at").alias("_first"))
-    # The earliest time comes from the per-id aggregate, whose exchange the
-    # join below reuses, so the topic is read and parsed once.
+        F.count(F.lit(1)).alias("message_count"),
+        F.min("submitted_at").alias("_first")).checkpoint()
     since = one_row_value(per_id.agg(F.min("_first").alias("since"))).getField("since")
     counts = per_id.drop("_first")
     stored = applications.select(F.col("id").alias("application_id"), "submitted_at",

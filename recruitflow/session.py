@@ -33,6 +33,8 @@ def build_session(app_name: str = "recruitflow", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpoints that cut lineage are removed once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Running metrics keep all-time state; RocksDB keeps it off-heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
