@@ -24,6 +24,7 @@ from recruitflow.functions.ids import is_uuid_text, normalize_uuid, uuid_match_k
 from recruitflow.functions.json import decode_object
 from recruitflow.functions.text import integer_text, parse_utc_timestamp
 from recruitflow.schemas import CANDIDATE_COLUMNS, PROFILE_BODY
+from recruitflow.session import checkpoint
 
 OK_STATUS = 200
 # Longest text each candidate column accepts, in characters.
@@ -186,7 +187,7 @@ def check_candidate_uniqueness(candidates: DataFrame, responses: DataFrame) -> D
     ``against`` is 'store' when a stored candidate matches, else 'input'.
     The first of several equal answers is not a clash; each later one is.
     """
-    flags = _conflicts(candidates, _well_formed(responses).checkpoint())
+    flags = _conflicts(candidates, checkpoint(_well_formed(responses)))
     clash = F.array_compact(F.array(
         F.when(F.col("id_in_store") | F.col("id_in_input"), F.struct(
             F.lit("id").alias("conflict"),
@@ -203,7 +204,7 @@ def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
 
     Accepted ids are in stored form: lower-case and hyphenated.
     """
-    judged = _well_formed(responses).checkpoint()
+    judged = checkpoint(_well_formed(responses))
     flags = _conflicts(candidates, judged)
     joined = judged.join(flags, "response_id", "left")
     reason = F.coalesce(

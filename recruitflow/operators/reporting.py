@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recruitflow.operators.joins import one_row_value
+from recruitflow.session import checkpoint
 
 
 def latest_per_key(log: DataFrame, keys: list[str], order: list[str],
@@ -91,9 +92,8 @@ def overview_deltas(refreshes: DataFrame, partitions: int | None = None) -> Data
     """
     spark = refreshes.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (refreshes.repartitionByRange(n, "session_id", "taken_at")
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint())
+    ranged = checkpoint(refreshes.repartitionByRange(n, "session_id", "taken_at")
+                        .withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part", "session_id").orderBy("taken_at")
     local = ranged.select(
         "session_id", "taken_at", *TOTALS, "_part",

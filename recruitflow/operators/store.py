@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from recruitflow.operators.joins import bounded_dimension, one_row_value
 from recruitflow.operators.metrics import POSITION_KEYS
+from recruitflow.session import checkpoint
 
 
 def id_set(spark: SparkSession, ids: Iterable[str] | DataFrame, column: str) -> DataFrame:
@@ -72,9 +73,9 @@ def reconcile_store_and_topic(applications: DataFrame, decoded: DataFrame) -> Da
     carried = decoded.where(F.col("application_id").isNotNull())
     # One row per published id, checkpointed: the join and the earliest
     # time both read it, so the topic is read and parsed once.
-    per_id = carried.groupBy("application_id").agg(
+    per_id = checkpoint(carried.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("message_count"),
-        F.min("submitted_at").alias("_first")).checkpoint()
+        F.min("submitted_at").alias("_first")))
     since = one_row_value(per_id.agg(F.min("_first").alias("since"))).getField("since")
     counts = per_id.drop("_first")
     stored = applications.select(F.col("id").alias("application_id"), "submitted_at",

@@ -18,6 +18,7 @@ from recruitflow.operators import applications, messages, profiles
 from recruitflow.schemas import CANDIDATE_FIELDS, INTAKE_APPLICATION
 from recruitflow.sources import sinks
 from recruitflow.sources.tables import read_table
+from recruitflow.session import checkpoint
 
 
 def _now(now: datetime | None) -> Column:
@@ -67,7 +68,7 @@ def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates:
     computation and one lineage.  Published records are read back from
     what was stored, so only stored rows are ever published.
     """
-    judged = profiles.judge_profiles(candidates, responses).checkpoint()
+    judged = checkpoint(profiles.judge_profiles(candidates, responses))
     written = sinks.write_batch(profiles.accepted_candidates(judged), store_path, batch_id)
     sinks.write_batch(profiles.rejected_responses(judged), quarantine_path, batch_id)
     stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
@@ -138,8 +139,8 @@ def run_application_intake(spark: SparkSession, submissions: DataFrame, candidat
                            topic_path: str, quarantine_path: str, batch_id: int,
                            now: datetime | None = None) -> DataFrame:
     """Batch application intake with its side effects; returns the appended rows."""
-    judged = applications.judge_submissions(submissions, candidates, positions,
-                                            _now(now)).checkpoint()
+    judged = checkpoint(applications.judge_submissions(submissions, candidates, positions,
+                                                       _now(now)))
     return store_and_publish_applications(spark, judged, existing, store_path, topic_path,
                                           quarantine_path, batch_id)
 

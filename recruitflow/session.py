@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "recruitflow", master: str | None = None,
@@ -70,6 +70,16 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` under the shared work root and cut its lineage.
+
+    Later reads of the result never recompute its inputs, and a lost
+    executor does not lose it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
