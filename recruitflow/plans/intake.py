@@ -3,8 +3,8 @@
 The query functions return what a job would accept or reject; the
 ``run_*`` jobs also carry out the side effects: append accepted rows to the
 store, publish them, and quarantine rejects with their reason.  Jobs are
-idempotent: their writes go to per-batch folders in overwrite mode, and
-the store's keys keep a rerun from adding a row twice.
+idempotent: each write is committed once per batch (a replay writes
+nothing), and the store's keys keep a rerun from adding a row twice.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def store_and_publish_applications(spark: SparkSession, judged: DataFrame, exist
     ``existing`` holds the stored applications; an application whose id is
     already stored is not appended again.  Messages are built from the rows
     read back from this batch's store folder, so a failed store publishes
-    nothing, and a replayed batch rewrites the same folders.
+    nothing, and a replayed batch finds its writes committed and adds nothing.
     """
     accepted = applications.accepted_applications(judged)
     written = sinks.append_new(accepted, existing.select(F.col("id").alias("application_id")),

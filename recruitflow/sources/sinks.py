@@ -1,49 +1,84 @@
-"""Idempotent writes to stored tables and file-backed topics.
-
-Each write belongs to one batch and goes to its own ``batch_id=<n>``
-folder, written in overwrite mode.  Spark commits a folder only when every
-task of the write succeeded, and replaying the same batch (after a lost
-executor, a driver restart or a redelivered micro-batch) rewrites the same
-folder instead of adding rows, so writes are exactly-once per batch id.
+"""Exactly-once writes to stored tables and file-backed topics, without deleting.
+
+Each write belongs to one batch.  An attempt at writing batch ``n`` goes to
+a new folder ``batch_id=<n>/attempt=<id>``; Spark marks the folder with
+``_SUCCESS`` once every task's output has been committed.  Before writing,
+a batch that already has a committed attempt is skipped, so replaying a
+batch (after a lost executor, a driver restart or a redelivered
+micro-batch) adds nothing.  Readers take exactly one committed attempt per
+batch, so a half-written attempt left by a crash is never read, and
+nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMITTED_MARKER = "_SUCCESS"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={int(batch_id)}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def committed_attempts(spark: SparkSession, path: str, batch: str = "*") -> dict[int, str]:
+    """The first committed attempt folder of every batch (or of ``batch``) under ``path``."""
+    fs, _ = _file_system(spark, path)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(path, f"{BATCH_COLUMN}={batch}", f"{ATTEMPT_COLUMN}=*", COMMITTED_MARKER))
+    statuses = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        number = int(attempt.getParent().getName().split("=", 1)[1])
+        folder = attempt.toString()
+        if number not in chosen or folder < chosen[number]:
+            chosen[number] = folder
+    return chosen
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
-    """Write one batch of rows to a table or topic folder; safe to replay."""
-    target = batch_folder(path, batch_id)
-    df.write.mode("overwrite").parquet(target)
-    return target
+    """Write one batch of rows once; returns the committed attempt folder.
+
+    If the batch was already committed (a replay), nothing is written.
+    """
+    done = committed_attempts(df.sparkSession, path, str(int(batch_id))).get(int(batch_id))
+    if done is not None:
+        return done
+    # A letter first keeps partition discovery from reading the id as a number.
+    attempt = os.path.join(batch_folder(path, batch_id),
+                           f"{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(attempt)
+    return attempt
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType,
+def read_batches(spark: SparkSession, path: str, schema: StructType | str,
                  with_batch_id: bool = False) -> DataFrame:
-    """Every committed batch of a folder written by ``write_batch``.
+    """Every committed batch of a folder written by ``write_batch``, one attempt each.
 
-    A folder that has no batch yet reads as an empty frame.
+    ``schema`` is a ``StructType`` or a DDL string.  A folder with no
+    committed batch reads as an empty frame.
     """
-    try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
-        has_batches = BATCH_COLUMN in df.columns
-    except AnalysisException:
-        has_batches = False
-    if not has_batches:
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    attempts = committed_attempts(spark, path)
+    if not attempts:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("long")) if with_batch_id else empty
+    df = (spark.read.schema(schema).option("basePath", path)
+          .parquet(*[attempts[b] for b in sorted(attempts)]))
     columns = [F.col(f.name) for f in schema.fields]
     if with_batch_id:
         columns.append(F.col(BATCH_COLUMN).cast("long").alias(BATCH_COLUMN))

@@ -6,7 +6,8 @@ state lives in the checkpoint), and each micro-batch is judged against the
 candidate store and the position list as they stand.  In ``foreachBatch``
 the accepted rows are stored first, then the stored rows are published and
 the rejects quarantined, each write in the micro-batch's own folder.  A
-micro-batch replayed after a failure rewrites the same folders, and a
+micro-batch replayed after a failure finds its writes committed and adds
+nothing, and a
 restart resumes from the checkpoint, so every submission is stored and
 published exactly once whatever the micro-batch boundaries.
 """
@@ -84,7 +85,7 @@ def snapshot_now(spark: SparkSession, totals: DataFrame, history_path: str,
     """Append one dated row of overview totals to the snapshot history.
 
     The row's batch is keyed by the snapshot second, so running the same
-    snapshot twice rewrites it instead of adding a copy.
+    snapshot twice keeps the first row instead of adding a copy.
     """
     moment = now or datetime.now(timezone.utc).replace(microsecond=0)
     row = totals.select(F.lit(moment).cast("timestamp").alias("taken_at"), "*")

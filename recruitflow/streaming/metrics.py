@@ -7,7 +7,7 @@ but no group key holds event time, so it drops no late record and evicts no
 state; records without a submission time count too.
 
 Emitted rows go through ``foreachBatch``: they are stored in a changelog
-table (one folder per micro-batch, overwritten on replay) and published as
+table (one folder per micro-batch, written once, skipped on replay) and published as
 JSON records keyed by group, NULL fields left out.  The checkpoint holds
 the source offsets and the aggregate state, so a restart resumes where the
 last committed micro-batch ended.  The latest changelog row of each group

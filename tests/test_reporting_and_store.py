@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from recruitflow.operators import messages, reporting, store
 from recruitflow.plans import intake, store_changes, topic_reports
+from recruitflow.schemas import OVERVIEW_SNAPSHOT
+from recruitflow.sources.sinks import read_batches
 from recruitflow.sources.tables import read_table
 from recruitflow.streaming.intake import snapshot_now
 from tests.compare import same_rows, spark_rows
@@ -174,10 +176,10 @@ def test_candidate_intake_job_rerun_adds_nothing(spark, scratch_dir):
     first = intake.run_candidate_intake(spark, responses, base, *paths, batch_id=0)
     expected = intake.candidate_intake(spark, root)
     assert same_rows(spark_rows(first), spark_rows(expected)) is None
-    current = base.unionByName(spark.read.parquet(paths[0]).select(*base.columns))
+    current = base.unionByName(read_batches(spark, paths[0], base.schema))
     second = intake.run_candidate_intake(spark, responses, current, *paths, batch_id=1)
     assert second.count() == 0
-    published = spark.read.parquet(os.path.join(paths[1], "batch_id=0"))
+    published = read_batches(spark, paths[1], "key string, value string")
     assert published.count() == first.count()
     assert published.where(F.col("value").contains('"gender":null')).count() == \
         first.where("gender IS NULL").count()
@@ -195,7 +197,7 @@ def test_application_intake_job_rerun_adds_nothing(spark, scratch_dir):
     stored = intake.stored_applications(spark, paths[0]).withColumnRenamed("application_id", "id")
     second = intake.run_application_intake(spark, *args, stored, *paths, batch_id=1, now=now)
     assert second.count() == 0
-    assert spark.read.parquet(paths[1]).count() == first.count()
+    assert read_batches(spark, paths[1], "key string, value string").count() == first.count()
 
 
 def test_application_intake_fails_without_positions(spark):
@@ -236,7 +238,7 @@ def test_replayed_batch_after_store_before_publish(spark, scratch_dir):
                                              batch_id=0, now=now)
     stored = intake.stored_applications(spark, store_path)
     assert stored.count() == replayed.count() == intake.application_intake(spark, root, now).count()
-    assert spark.read.parquet(topic).count() == stored.count()
+    assert read_batches(spark, topic, "key string, value string").count() == stored.count()
 
 
 def test_periodic_snapshots(spark, scratch_dir):
@@ -255,5 +257,5 @@ def test_periodic_snapshots(spark, scratch_dir):
         time.sleep(2.5)
     finally:
         query.stop()
-    rows = spark.read.parquet(history).collect()
+    rows = read_batches(spark, history, OVERVIEW_SNAPSHOT).collect()
     assert len(rows) >= 1 and all(r.total_positions == 10 for r in rows)

@@ -17,6 +17,7 @@ import pytest
 
 from recruitflow.operators import messages
 from recruitflow.plans import intake, topic_reports
+from recruitflow.sources.sinks import committed_attempts, read_batches
 from recruitflow.sources.tables import read_table, read_table_stream
 from recruitflow.streaming import intake as intake_stream
 from recruitflow.streaming import metrics as metric_stream
@@ -40,6 +41,9 @@ def _split(source: str, target_root: str, name: str, parts: int, extra: pa.Table
     return add, len(pieces)
 
 
+QUARANTINE = "seq bigint, reason string"
+RECORDS = "key string, value string"
+
 BATCH = {
     "applications_per_position": topic_reports.applications_per_position,
     "applications_per_score_range": topic_reports.applications_per_score_range,
@@ -68,8 +72,8 @@ def test_running_metric_equals_batch_across_restart(spark, scratch_dir, name):
     result = metric_stream.latest_state(spark, metric, paths, schema)
     expected = BATCH[name](spark, source)
     assert same_rows(spark_rows(result.select(*expected.columns)), spark_rows(expected)) is None
-    batches = spark.read.parquet(paths.of(metric)[1]).select("batch_id").distinct().count()
-    assert batches == count
+    batches = committed_attempts(spark, paths.of(metric)[1])
+    assert sorted(batches) == list(range(count))
 
 
 def test_intake_stream_equals_batch_with_redelivery_and_restart(spark, scratch_dir):
@@ -96,10 +100,10 @@ def test_intake_stream_equals_batch_with_redelivery_and_restart(spark, scratch_d
     expected = intake.application_intake(spark, source, now)
     assert stored.count() == stored.select("application_id").distinct().count()
     assert same_rows(spark_rows(stored), spark_rows(expected)) is None
-    quarantined = spark.read.parquet(paths.quarantine).select("seq", "reason")
+    quarantined = read_batches(spark, paths.quarantine, QUARANTINE)
     assert same_rows(spark_rows(quarantined),
                      spark_rows(intake.application_intake_rejects(spark, source, now))) is None
-    published = spark.read.parquet(paths.topic)
+    published = read_batches(spark, paths.topic, RECORDS)
     decoded = messages.decode_application_messages(
         published, ["application_id", "candidate_id"], keep=["key"])
     assert decoded.count() == stored.count()
