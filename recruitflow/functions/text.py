@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Integer text: optional sign, then digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Message time format: ISO-8601 UTC with milliseconds and a trailing Z.
-ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def integer_text(text: Column) -> Column:
@@ -24,7 +22,3 @@ def parse_utc_timestamp(text: Column) -> Column:
     """
     return text.try_cast("timestamp")
 
-
-def iso_utc_text(ts: Column) -> Column:
-    """Timestamp to ISO-8601 UTC text with milliseconds and a trailing Z."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), ISO_UTC_FORMAT)

@@ -37,7 +37,6 @@ MAX_LENGTHS = {
     "country": 100,
     "nationality": 10,
 }
-REASONS = ["unusable", "bad_id", "too_long", "bad_value", "duplicate_id", "duplicate_email"]
 
 
 def _flat_columns() -> list[Column]:

@@ -7,7 +7,7 @@ parsed with them, so a new or missing field never changes a plan.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
+    ArrayType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -43,7 +43,6 @@ APPLICATION = _struct(
     ("experience_years", IntegerType()),
     ("submitted_at", TimestampType()),
 )
-APPLICATION_COLUMNS = [f.name for f in APPLICATION.fields]
 
 # Applications as intake stores them: the store's columns plus the position
 # name, with the key named application_id as on the topic.
@@ -175,11 +174,3 @@ PROFILE_BODY = StructType([
 # Candidate message as carried in a submission's value: the eleven candidate
 # fields; registered_at is ISO-8601 text.
 CANDIDATE_MESSAGE_VALUE = CANDIDATE_FIELDS
-
-METRIC_TOPICS = (
-    "applications_per_position",
-    "applications_per_score_range",
-    "applications_per_experience_years",
-)
-
-PARSED_FLAG = StructField("parsed", BooleanType(), True)

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
