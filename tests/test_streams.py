@@ -154,3 +154,23 @@ def test_watermark_drops_nothing(spark, scratch_dir):
                                        metric_stream.running_metric(records, metric).schema)
     row = state.collect()[0]
     assert row["application_count"] == 3 and row["total_score"] == 50.0
+
+
+def test_decoded_topic_table_feeds_the_metrics(spark, scratch_dir):
+    from recruitflow.operators import metrics
+    from recruitflow.streaming.decoded_topic import read_decoded_topic, start_decoded_topic
+    source = tables("sf0.01")
+    add, count = _split(os.path.join(source, "application_messages.parquet"), scratch_dir,
+                        "application_messages", 3)
+    table = os.path.join(scratch_dir, "decoded")
+    checkpoint = os.path.join(scratch_dir, "decoded-checkpoint")
+    add(0, 1)
+    start_decoded_topic(spark, scratch_dir, table, checkpoint).awaitTermination()
+    add(1, count)
+    start_decoded_topic(spark, scratch_dir, table, checkpoint).awaitTermination()
+    decoded = read_decoded_topic(spark, table)
+    expected = topic_reports.decode_application_messages(spark, source)
+    assert same_rows(spark_rows(decoded.select(*expected.columns)), spark_rows(expected)) is None
+    per_position = metrics.applications_per_position(decoded)
+    assert same_rows(spark_rows(per_position),
+                     spark_rows(topic_reports.applications_per_position(spark, source))) is None
