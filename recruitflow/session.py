@@ -28,6 +28,8 @@ def build_session(app_name: str = "recruitflow", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = {
+        # No web UI: batch jobs and tests need no listening port.
+        "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
