@@ -26,7 +26,7 @@ from recruitflow.operators import applications
 from recruitflow.operators.joins import require_rows
 from recruitflow.plans import intake
 from recruitflow.schemas import OVERVIEW_SNAPSHOT
-from recruitflow.session import session_settings
+from recruitflow.session import checkpoint, session_settings
 from recruitflow.sources import sinks
 from recruitflow.streaming.metrics import NO_EMPTY_BATCHES
 
@@ -65,7 +65,9 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
     nothing_stored = spark.createDataFrame([], "id bigint")
 
     def store_then_publish(batch: DataFrame, batch_id: int) -> None:
-        judged = applications.judge_submissions(batch, candidates, positions, now_col)
+        # Stored, quarantined and published rows all come from one judgement,
+        # computed once per micro-batch.
+        judged = checkpoint(applications.judge_submissions(batch, candidates, positions, now_col))
         intake.store_and_publish_applications(
             spark, judged, nothing_stored, paths.store, paths.topic, paths.quarantine, batch_id)
 
