@@ -113,3 +113,13 @@ def overview_deltas(refreshes: DataFrame, partitions: int | None = None) -> Data
             .when(same_session, F.col(f"_before.{total}"))
         deltas.append((F.col(total) - F.coalesce(previous, F.col(total))).alias(delta))
     return joined.select("session_id", "taken_at", *TOTALS, *deltas)
+
+
+def snapshot_deltas(history: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each snapshot's change in every total since the snapshot before it; 0 for the first.
+
+    ``history`` is the append-only snapshot table (taken_at and the three
+    totals).  It is one long series, handled like a single refresh session.
+    """
+    series = history.withColumn("session_id", F.lit(""))
+    return overview_deltas(series, partitions).drop("session_id")

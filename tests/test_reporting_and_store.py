@@ -259,3 +259,14 @@ def test_periodic_snapshots(spark, scratch_dir):
         query.stop()
     rows = read_batches(spark, history, OVERVIEW_SNAPSHOT).collect()
     assert len(rows) >= 1 and all(r.total_positions == 10 for r in rows)
+
+
+def test_snapshot_deltas(spark):
+    # Made-up snapshot history: totals 10, 14, 14, 12.
+    history = spark.createDataFrame(
+        [(T0 + timedelta(seconds=10 * i), t, 2, 9) for i, t in enumerate([10, 14, 14, 12])],
+        "taken_at timestamp, total_applications bigint, total_candidates bigint, "
+        "total_positions bigint")
+    got = reporting.snapshot_deltas(history, 3).orderBy("taken_at").collect()
+    assert [r.delta_applications for r in got] == [0, 4, 0, -2]
+    assert [r.delta_candidates for r in got] == [0, 0, 0, 0]
