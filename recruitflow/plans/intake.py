@@ -79,6 +79,12 @@ def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates:
     return stored
 
 
+def candidate_store(spark: SparkSession, root: str, appended_path: str) -> DataFrame:
+    """The current candidate store: the table under ``root`` plus intake's committed appends."""
+    base = read_table(spark, root, "candidate")
+    return base.unionByName(sinks.read_batches(spark, appended_path, CANDIDATE_FIELDS))
+
+
 def score_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct submission scored from age, experience and noise."""
     return applications.score_submissions(read_table(spark, root, "submissions"))

@@ -176,7 +176,7 @@ def test_candidate_intake_job_rerun_adds_nothing(spark, scratch_dir):
     first = intake.run_candidate_intake(spark, responses, base, *paths, batch_id=0)
     expected = intake.candidate_intake(spark, root)
     assert same_rows(spark_rows(first), spark_rows(expected)) is None
-    current = base.unionByName(read_batches(spark, paths[0], base.schema))
+    current = intake.candidate_store(spark, root, paths[0])
     second = intake.run_candidate_intake(spark, responses, current, *paths, batch_id=1)
     assert second.count() == 0
     published = read_batches(spark, paths[1], "key string, value string")
