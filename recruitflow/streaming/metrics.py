@@ -93,10 +93,20 @@ def publishable(rows: DataFrame, keys: list[str]) -> DataFrame:
                        F.to_json(F.struct(*rows.columns)).alias("value"))
 
 
+# Metric state is one row per group and the map side has already combined
+# rows by group, so a few state partitions serve any input volume.
+STATE_PARTITIONS = 8
+
+
 def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
                  available_now: bool = False, processing_time: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Start one running metric; it resumes from its checkpoint if one exists."""
+                 query_name: str | None = None,
+                 state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start one running metric; it resumes from its checkpoint if one exists.
+
+    ``state_partitions`` is fixed by the first start of a checkpoint; a
+    restart keeps the checkpoint's value.
+    """
     checkpoint, changelog, topic = paths.of(metric)
     agg = running_metric(records, metric)
 
@@ -114,7 +124,8 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with session_settings(records.sparkSession, NO_EMPTY_BATCHES):
+    settings = dict(NO_EMPTY_BATCHES, **{"spark.sql.shuffle.partitions": str(state_partitions)})
+    with session_settings(records.sparkSession, settings):
         return writer.start()
 
 
