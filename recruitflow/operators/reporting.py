@@ -90,10 +90,11 @@ def overview_deltas(refreshes: DataFrame, partitions: int | None = None) -> Data
     is broadcast.  Two identical rows are adjacent, so one takes the delta
     against the row before and the other gets 0.
     """
-    spark = refreshes.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpoint(refreshes.repartitionByRange(n, "session_id", "taken_at")
-                        .withColumn("_part", F.spark_partition_id()))
+    keys = ("session_id", "taken_at")
+    # Without a fixed count, adaptive execution sizes the range partitions.
+    ranged_rows = (refreshes.repartitionByRange(partitions, *keys) if partitions
+                   else refreshes.repartitionByRange(*keys))
+    ranged = checkpoint(ranged_rows.withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part", "session_id").orderBy("taken_at")
     local = ranged.select(
         "session_id", "taken_at", *TOTALS, "_part",

@@ -15,11 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recruitflow.plans.intake import stored_applications
 from recruitflow.session import fresh_folder
-from recruitflow.sources.tables import read_table, read_table_stream
+from recruitflow.sources.tables import read_table, read_table_stream, table_bytes
 from recruitflow.streaming import intake as intake_stream
 from recruitflow.streaming import metrics as metric_stream
 
 
+# Input bytes per partition of the intake stream's deduplication state.
+STATE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def state_partitions_for(input_bytes: int, smallest: int = 8, largest: int = 4000) -> int:
+    """State partitions for an input of ``input_bytes``: one per 256 MB, within bounds."""
+    return max(smallest, min(largest, -(-input_bytes // STATE_BYTES_PER_PARTITION)))
+
+
 def _metric_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     metric = metric_stream.METRICS[name]
     paths = metric_stream.MetricPaths(fresh_folder(spark, name))
@@ -66,6 +75,7 @@ def application_intake_stream(spark: SparkSession, root: str,
     paths = intake_stream.IntakePaths(fresh_folder(spark, "application-intake"))
     query = intake_stream.start_application_intake(
         read_table_stream(spark, root, "submissions"), read_table(spark, root, "candidate"),
-        read_table(spark, root, "job_positions"), paths, moment, available_now=True)
+        read_table(spark, root, "job_positions"), paths, moment, available_now=True,
+        state_partitions=state_partitions_for(table_bytes(spark, root, "submissions")))
     query.awaitTermination()
     return stored_applications(spark, paths.store)

@@ -45,6 +45,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
+def table_bytes(spark: SparkSession, root: str, name: str) -> int:
+    """Stored size of a table in bytes, from the file system's metadata."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None,
                       schema: StructType | None = None) -> DataFrame:

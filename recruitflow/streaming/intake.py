@@ -56,8 +56,14 @@ class IntakePaths:
 def start_application_intake(submissions: DataFrame, candidates: DataFrame,
                              positions: DataFrame, paths: IntakePaths, now: datetime,
                              available_now: bool = False,
-                             processing_time: str | None = None) -> StreamingQuery:
-    """Start (or resume) the intake stream; ``now`` fills missing submission times."""
+                             processing_time: str | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Start (or resume) the intake stream; ``now`` fills missing submission times.
+
+    The deduplication state holds one key per submission, so it grows with
+    the input; ``state_partitions`` (default: the session's shuffle
+    partitions) is fixed by the first start of a checkpoint.
+    """
     require_rows(positions, "the position table")
     spark = submissions.sparkSession
     now_col = F.lit(now).cast("timestamp")
@@ -78,7 +84,10 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with session_settings(spark, NO_EMPTY_BATCHES):
+    settings = dict(NO_EMPTY_BATCHES)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(spark, settings):
         return writer.start()
 
 
