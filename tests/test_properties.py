@@ -68,3 +68,10 @@ def test_intake_outputs_partition_the_submissions(spark):
     both = accepted.unionByName(rejected)
     assert both.count() == both.distinct().count() == seqs.count()
     assert both.exceptAll(seqs).count() == 0
+
+
+def test_state_partitions_grow_with_input_within_bounds():
+    from recruitflow.plans.streams import state_partitions_for
+    assert state_partitions_for(0) == 8
+    assert state_partitions_for(10 * 2**30) == 40
+    assert state_partitions_for(100 * 2**40) == 4000
