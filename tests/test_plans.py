@@ -7,15 +7,13 @@ import io
 
 import pytest
 
+from recruitflow.cli import available_queries
 from recruitflow.plans import dashboard, intake, topic_reports
 from tests.conftest import tables
 
 BATCH_QUERIES = [
-    (module, name) for module in (topic_reports, dashboard, intake)
-    for name in sorted(vars(module))
-    if not name.startswith(("_", "run_", "store_", "stored_"))
-    and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "")
-    == module.__name__
+    (module, name) for name, query in sorted(available_queries().items())
+    for module in (topic_reports, dashboard, intake) if query.__module__ == module.__name__
 ]
 
 
