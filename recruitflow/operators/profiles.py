@@ -144,8 +144,8 @@ def _well_formed(responses: DataFrame) -> DataFrame:
 def _first_claims(rows: DataFrame, key: str) -> DataFrame:
     """The earliest (fetched_at, response_id) of each non-NULL ``key``.
 
-    A hash aggregate: one row per key leaves each map task, so a key that
-    appears in a huge number of answers is still cheap.
+    The aggregate has a map-side step: one row per key leaves each map
+    task, so a key that appears in a huge number of answers is still cheap.
     """
     return (rows.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.min(F.struct("fetched_at", "response_id")).alias(f"{key}_first")))
