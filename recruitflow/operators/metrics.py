@@ -31,9 +31,12 @@ def with_experience_band(df: DataFrame, column: str = "experience_years") -> Dat
     return df.withColumn("experience_years_range", experience_band(F.col(column)))
 
 
-def applications_per_position(apps: DataFrame) -> DataFrame:
-    """Mean score, mean experience, count of ids and mean age per position."""
-    return apps.groupBy(*POSITION_KEYS).agg(
+def applications_per_position(apps: DataFrame, *extra_keys: str) -> DataFrame:
+    """Mean score, mean experience, count of ids and mean age per position.
+
+    ``extra_keys`` are grouped on before the position, e.g. a day column.
+    """
+    return apps.groupBy(*extra_keys, *POSITION_KEYS).agg(
         F.avg("score").alias("total_score"),
         F.avg("experience_years").alias("total_experience_years"),
         F.count("id").alias("application_count"),
@@ -156,3 +159,14 @@ def late_records(apps: DataFrame, delay_seconds: int = 60) -> DataFrame:
             .where(micros > F.lit(delay_seconds * 1_000_000))
             .select("partition", "offset", "position_id", "submitted_at", "timestamp",
                     (micros / 1e6).alias("lateness_seconds")))
+
+
+def position_metrics_by_submission_day(apps: DataFrame) -> DataFrame:
+    """Per-position metrics by UTC day of submission (event time), not of arrival.
+
+    A record that reached the topic days late counts toward the day it was
+    submitted; records without a submission time form the NULL day.
+    """
+    utc_wall_clock = F.to_utc_timestamp(F.col("submitted_at"), F.current_timezone())
+    dated = apps.withColumn("submitted_day", F.to_date(utc_wall_clock))
+    return applications_per_position(dated, "submitted_day")

@@ -89,6 +89,13 @@ def position_metrics_changelog(spark: SparkSession, root: str) -> DataFrame:
     return metrics.position_metrics_changelog(decoded)
 
 
+def position_metrics_by_submission_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per-position metrics by UTC day of submission, late records in their own day."""
+    decoded = messages.decode_application_messages(
+        _messages(spark, root), metrics.POSITION_INPUTS + ["submitted_at"], keep=[])
+    return metrics.position_metrics_by_submission_day(decoded)
+
+
 def score_band_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Score-band counts as of each day records arrived."""
     decoded = messages.decode_application_messages(
