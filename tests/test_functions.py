@@ -40,6 +40,7 @@ def test_score_rule(spark):
 
 
 def test_uuid_rules(spark):
+    # Made-up ids: well-formed in both cases and spellings, then malformed ones.
     ids = ["0e4b5bbc-40ad-419a-9bad-c000a6c5b0c2", "0E4B5BBC-40AD-419A-9BAD-C000A6C5B0C2",
            "0e4b5bbc40ad419a9badc000a6c5b0c2", "0e4b5bbc-40ad419a-9bad-c000a6c5b0c2",
            "not-a-uuid-d5bb2e97", "0e4b5bbc-40ad-419a-9bad-c000a6c5b0c", None]
@@ -57,6 +58,7 @@ def test_integer_text(spark):
 
 
 def test_decode_keeps_partial_objects_and_nulls_the_rest(spark):
+    # Made-up message texts, several deliberately corrupted or not objects.
     values = [
         '{"id": "a", "score": "70", "age": 30, "submitted_at": "2024-04-06T17:37:53.774Z"}',
         '{"id": "b", "score": 70, "submitted_at": "not a time"}',
@@ -85,6 +87,7 @@ def test_seed_positions(spark):
 
 def test_normalize_timestamps(spark):
     from recruitflow.operators.messages import normalize_timestamps
+    # Made-up times: one valid, one impossible.
     df = spark.createDataFrame([("2024-04-06T17:37:53.774Z", "2019-13-45T25:61:00.000Z")],
                                "submitted_at string, registered_at string")
     row = normalize_timestamps(df, ["submitted_at", "registered_at"]).first()

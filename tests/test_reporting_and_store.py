@@ -74,6 +74,7 @@ def test_share_of_zero_total_is_null(spark):
 
 
 def test_delete_candidates_cascades_ignoring_case(spark):
+    # Made-up candidates and applications; "zz" matches no candidate.
     candidates = spark.createDataFrame([("a1",), ("b2",)], "id string")
     apps = spark.createDataFrame(
         [(1, "a1", 1), (2, "a1", 2), (3, "b2", 1), (4, None, 1)],
@@ -108,6 +109,8 @@ def test_delete_queries_on_tables(spark, scratch_dir):
 
 
 def test_reconcile_small(spark):
+    # Made-up store and topic: 2 published twice, 3 never, 5 never stored,
+    # 4 older than the first published application.
     apps = spark.createDataFrame(
         [(1, T0), (2, T0 + timedelta(days=1)), (3, T0 + timedelta(days=2)), (4, T0)],
         "id bigint, submitted_at timestamp")
