@@ -174,3 +174,24 @@ def test_decoded_topic_table_feeds_the_metrics(spark, scratch_dir):
     per_position = metrics.applications_per_position(decoded)
     assert same_rows(spark_rows(per_position),
                      spark_rows(topic_reports.applications_per_position(spark, source))) is None
+
+
+def test_metrics_job_stops_all_when_one_fails(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from pyspark.errors import StreamingQueryException
+    source = tables("sf0.001")
+    paths = metric_stream.MetricPaths(os.path.join(scratch_dir, "failing"))
+    calls = []
+
+    def records():
+        stream = read_table_stream(spark, source, "application_messages")
+        calls.append(1)
+        if len(calls) == 2:
+            # This one stream fails as soon as it processes a record.
+            stream = stream.withColumn("value", F.raise_error(F.lit("broken topic")))
+        return stream
+
+    with pytest.raises(StreamingQueryException):
+        metric_stream.run_metrics_job(spark, records, paths, available_now=False,
+                                      processing_time="1 second")
+    assert not any(q.isActive for q in spark.streams.active)
