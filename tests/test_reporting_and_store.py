@@ -273,3 +273,36 @@ def test_snapshot_deltas(spark):
     got = reporting.snapshot_deltas(history, 3).orderBy("taken_at").collect()
     assert [r.delta_applications for r in got] == [0, 4, 0, -2]
     assert [r.delta_candidates for r in got] == [0, 0, 0, 0]
+
+
+def test_dashboard_refresh_agrees_with_its_parts(spark):
+    from recruitflow.plans import dashboard
+    root = tables("sf0.01")
+    now = datetime(2024, 7, 1, 12, 0, 0)
+    refresh = dashboard.dashboard_refresh(spark, root, now=now).collect()
+    sections = {}
+    for row in refresh:
+        sections.setdefault(row.section, {})[(row.item, row.measure)] = row.value
+    totals = dashboard.overview_totals(spark, root).first()
+    assert sections["overview"][("applications", "total")] == totals.total_applications
+    assert sections["overview"][("positions", "total")] == totals.total_positions
+    latest = dashboard.latest_position_metrics(spark, root).collect()
+    assert len(sections["position"]) == 4 * len(latest)
+    for row in latest:
+        assert sections["position"][(row.position_name, "application_count")] == \
+            row.application_count
+    histogram = {str(r.score_range): r.application_count
+                 for r in dashboard.score_histogram(spark, root).collect()}
+    assert {k[0]: v for k, v in sections["score_histogram"].items()} == histogram
+    shares = dashboard.experience_share(spark, root).collect()
+    assert sum(sections["experience_share"][(str(r.experience_years_range), "percent")]
+               for r in shares) == pytest.approx(100.0)
+
+
+def test_snapshot_overview_counts_the_store(spark):
+    from recruitflow.plans import dashboard
+    root = tables("sf0.01")
+    row = dashboard.snapshot_overview(spark, root, T0).first()
+    totals = dashboard.overview_totals(spark, root).first()
+    assert row.taken_at == T0
+    assert (row.total_applications, row.total_candidates, row.total_positions) == tuple(totals)
