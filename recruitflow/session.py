@@ -92,7 +92,9 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     """Apply SQL settings for the duration of a block, then restore them.
 
     A streaming query copies the session's settings when it starts, so
-    settings applied around ``start()`` stay with that query only.
+    settings applied around ``start()`` stay with that query only.  The
+    session itself changes for the duration of the block, so queries
+    started concurrently from other threads on the same session see them.
     """
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
