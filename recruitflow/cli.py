@@ -4,6 +4,7 @@
     python -m recruitflow query applications_per_position --tables /data/tables --out /data/out/p
     python -m recruitflow query experience_share --tables /data/tables --show 20
     python -m recruitflow metrics --tables /data/tables --work /shared/metrics --every "30 seconds"
+    python -m recruitflow metrics --kafka broker:9092 --work /shared/metrics --every "30 seconds"
 
 ``query`` writes the result as Parquet (or shows a few rows); nothing large
 is collected to the driver.  ``metrics`` runs the three running metrics
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recruitflow.plans import dashboard, intake, streams, topic_reports
 from recruitflow.session import build_session
 from recruitflow.sources.tables import read_table_stream
+from recruitflow.sources.topics import KafkaTopic, read_topic_stream
 from recruitflow.streaming import metrics as metric_stream
 
 QUERY_MODULES = (topic_reports, dashboard, intake, streams)
@@ -52,7 +54,11 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("--out", help="write the result here as Parquet")
     query.add_argument("--show", type=int, default=0, help="print this many rows")
     job = commands.add_parser("metrics", help="run the three running metrics")
-    job.add_argument("--tables", required=True)
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder whose application_messages table is the topic")
+    source.add_argument("--kafka", metavar="SERVERS",
+                        help="read the live application topic from these Kafka servers")
+    job.add_argument("--topic", default="applications_topic", help="Kafka topic name")
     job.add_argument("--work", required=True, help="shared folder for checkpoints and outputs")
     job.add_argument("--every", default=None, help='trigger interval, e.g. "30 seconds"; '
                                                   "without it, process what is there and stop")
@@ -70,10 +76,14 @@ def main(argv: list[str] | None = None) -> None:
         if args.show or not args.out:
             result.show(args.show or 20, truncate=False)
     else:
+        def records() -> DataFrame:
+            if args.kafka:
+                return read_topic_stream(spark, KafkaTopic(args.kafka, args.topic))
+            return read_table_stream(spark, args.tables, "application_messages")
+
         metric_stream.run_metrics_job(
-            spark, lambda: read_table_stream(spark, args.tables, "application_messages"),
-            metric_stream.MetricPaths(args.work), available_now=args.every is None,
-            processing_time=args.every)
+            spark, records, metric_stream.MetricPaths(args.work),
+            available_now=args.every is None, processing_time=args.every)
 
 
 if __name__ == "__main__":
