@@ -99,3 +99,32 @@ def append_new(df: DataFrame, existing: DataFrame, key: str, path: str,
 def publish_records(records: DataFrame, topic_path: str, batch_id: int) -> str:
     """Publish ``key``/``value`` text records to a file-backed topic as one batch."""
     return write_batch(records.select("key", "value"), topic_path, batch_id)
+
+
+def compact_batches(spark: SparkSession, path: str, schema: StructType | str,
+                    snapshot_path: str, files: int | None = None) -> int:
+    """Copy every committed batch of ``path`` into one snapshot table; returns its last batch id.
+
+    A long-running stream leaves one small folder per micro-batch.  The
+    snapshot holds their rows (with ``batch_id``) in a few large files;
+    ``read_compacted`` reads it together with the batches committed after
+    it.  The batch folders are left as they are.
+    """
+    rows = read_batches(spark, path, schema, with_batch_id=True)
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if files:
+        rows = rows.repartition(files)
+    rows.write.mode("errorifexists").parquet(snapshot_path)
+    return -1 if last is None else int(last)
+
+
+def read_compacted(spark: SparkSession, snapshot_path: str, path: str,
+                   schema: StructType | str, with_batch_id: bool = False) -> DataFrame:
+    """A snapshot from ``compact_batches`` plus the batches committed after it."""
+    snapshot = spark.read.parquet(snapshot_path)
+    last = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+    later = read_batches(spark, path, schema, with_batch_id=True)
+    if last is not None:
+        later = later.where(F.col(BATCH_COLUMN) > last)
+    both = snapshot.select(*later.columns).unionByName(later)
+    return both if with_batch_id else both.drop(BATCH_COLUMN)

@@ -33,3 +33,15 @@ def test_half_written_attempt_is_ignored(spark, scratch_dir):
     got = read_batches(spark, scratch_dir, SCHEMA, with_batch_id=True).collect()
     assert sorted((r.batch_id, r.key) for r in got) == [(0, "a"), (1, "b")]
     assert os.path.exists(os.path.join(crashed, "part-0.parquet"))
+
+
+def test_compacted_snapshot_plus_later_batches(spark, scratch_dir):
+    from recruitflow.sources.sinks import compact_batches, read_compacted
+    topic = os.path.join(scratch_dir, "topic")
+    for batch, key in enumerate(["a", "b", "c"]):
+        write_batch(spark.createDataFrame([(key, str(batch))], SCHEMA), topic, batch)
+    snapshot = os.path.join(scratch_dir, "snapshot")
+    assert compact_batches(spark, topic, SCHEMA, snapshot, files=1) == 2
+    write_batch(spark.createDataFrame([("d", "3")], SCHEMA), topic, 3)
+    got = read_compacted(spark, snapshot, topic, SCHEMA, with_batch_id=True).collect()
+    assert sorted((r.batch_id, r.key) for r in got) == [(0, "a"), (1, "b"), (2, "c"), (3, "d")]
