@@ -14,7 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from recruitflow.plans.intake import stored_applications
+from recruitflow.schemas import CANDIDATE_FIELDS
 from recruitflow.session import fresh_folder
+from recruitflow.sources.sinks import read_batches
 from recruitflow.sources.tables import read_table, read_table_stream, table_bytes
 from recruitflow.streaming import intake as intake_stream
 from recruitflow.streaming import metrics as metric_stream
@@ -79,3 +81,13 @@ def application_intake_stream(spark: SparkSession, root: str,
         state_partitions=state_partitions_for(table_bytes(spark, root, "submissions")))
     query.awaitTermination()
     return stored_applications(spark, paths.store)
+
+
+def candidate_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate intake run as a stream over the profile answers; the stored candidates."""
+    paths = intake_stream.CandidatePaths(fresh_folder(spark, "candidate-intake"))
+    query = intake_stream.start_candidate_intake(
+        read_table_stream(spark, root, "profile_responses"), read_table(spark, root, "candidate"),
+        paths, available_now=True)
+    query.awaitTermination()
+    return read_batches(spark, paths.store, CANDIDATE_FIELDS)

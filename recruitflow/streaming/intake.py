@@ -1,4 +1,4 @@
-"""Application intake as a streaming query, and periodic overview snapshots.
+"""Application and candidate intake as streaming queries, and periodic overview snapshots.
 
 Submissions are read as a stream with a declared schema.  Redeliveries are
 removed across micro-batches by streaming deduplication on ``seq`` (its
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recruitflow.operators import applications
+from recruitflow.operators import applications, profiles
 from recruitflow.operators.joins import require_rows
 from recruitflow.plans import intake
-from recruitflow.schemas import OVERVIEW_SNAPSHOT
+from recruitflow.operators.messages import MESSAGE_JSON_OPTIONS
+from recruitflow.schemas import CANDIDATE_COLUMNS, CANDIDATE_FIELDS, OVERVIEW_SNAPSHOT
 from recruitflow.session import checkpoint, session_settings
 from recruitflow.sources import sinks
 from recruitflow.streaming.metrics import NO_EMPTY_BATCHES
@@ -91,6 +92,80 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
         return writer.start()
 
 
+@dataclass(frozen=True)
+class CandidatePaths:
+    """Checkpoint, store, topic, quarantine and claims folders of a candidate intake stream."""
+    root: str
+
+    @property
+    def checkpoint(self) -> str:
+        return os.path.join(self.root, "checkpoint")
+
+    @property
+    def store(self) -> str:
+        return os.path.join(self.root, "candidate")
+
+    @property
+    def topic(self) -> str:
+        return os.path.join(self.root, "candidates_topic")
+
+    @property
+    def quarantine(self) -> str:
+        return os.path.join(self.root, "quarantine")
+
+    @property
+    def claims(self) -> str:
+        return os.path.join(self.root, "claims")
+
+
+CLAIMS = "id string, email string"
+
+
+def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: CandidatePaths,
+                           available_now: bool = False,
+                           processing_time: str | None = None) -> StreamingQuery:
+    """Start (or resume) candidate intake over profile answers as they arrive.
+
+    Each micro-batch is judged like the batch intake against the stored
+    candidates plus the claims of earlier micro-batches: the id and e-mail
+    of every well-formed answer, accepted or not.  Within a micro-batch,
+    earlier means earlier (fetched_at, response_id); across micro-batches,
+    earlier means arrived first.  A replayed micro-batch is judged against
+    the batches before it only, so it never rejects its own rows.
+    """
+    spark = responses.sparkSession
+
+    def before(path: str, schema, batch_id: int) -> DataFrame:
+        rows = sinks.read_batches(spark, path, schema, with_batch_id=True)
+        return rows.where(F.col(sinks.BATCH_COLUMN) < batch_id).drop(sinks.BATCH_COLUMN)
+
+    def judge_then_write(batch: DataFrame, batch_id: int) -> None:
+        known = (candidates.select("id", "email")
+                 .unionByName(before(paths.store, CANDIDATE_FIELDS, batch_id).select("id", "email"))
+                 .unionByName(before(paths.claims, CLAIMS, batch_id)))
+        judged = checkpoint(profiles.judge_profiles(known, batch))
+        written = sinks.write_batch(profiles.accepted_candidates(judged), paths.store, batch_id)
+        sinks.write_batch(profiles.rejected_responses(judged), paths.quarantine, batch_id)
+        well_formed = judged.where(F.col("reason").isNull()
+                                   | F.col("reason").isin("duplicate_id", "duplicate_email"))
+        sinks.write_batch(well_formed.select("id", "email"), paths.claims, batch_id)
+        stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
+        options = dict(MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
+        sinks.publish_records(stored.select(
+            F.col("id").alias("key"),
+            F.to_json(F.struct(*CANDIDATE_COLUMNS), options).alias("value")), paths.topic, batch_id)
+
+    writer = (responses.writeStream.outputMode("append")
+              .option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(judge_then_write))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    with session_settings(spark, NO_EMPTY_BATCHES):
+        return writer.start()
+
+
 def snapshot_now(spark: SparkSession, totals: DataFrame, history_path: str,
                  now: datetime | None = None) -> DataFrame:
     """Append one dated row of overview totals to the snapshot history.

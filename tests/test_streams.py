@@ -195,3 +195,35 @@ def test_metrics_job_stops_all_when_one_fails(spark, scratch_dir):
         metric_stream.run_metrics_job(spark, records, paths, available_now=False,
                                       processing_time="1 second")
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_candidate_intake_stream_equals_batch_across_restart(spark, scratch_dir):
+    import pyarrow.compute as pc
+    source = tables("sf0.01")
+    answers = pq.read_table(os.path.join(source, "profile_responses.parquet"))
+    ordered = answers.take(pc.sort_indices(answers, sort_keys=[("fetched_at", "ascending"),
+                                                               ("response_id", "ascending")]))
+    ordered_path = os.path.join(scratch_dir, "ordered.parquet")
+    pq.write_table(ordered, ordered_path)
+    add, count = _split(ordered_path, scratch_dir, "profile_responses", 3)
+    paths = intake_stream.CandidatePaths(os.path.join(scratch_dir, "candidates"))
+    stored = read_table(spark, source, "candidate")
+
+    def run():
+        stream = read_table_stream(spark, scratch_dir, "profile_responses",
+                                   max_files_per_trigger=1)
+        intake_stream.start_candidate_intake(stream, stored, paths,
+                                             available_now=True).awaitTermination()
+
+    add(0, 1)
+    run()
+    add(1, count)
+    run()
+    accepted = read_batches(spark, paths.store, stored.schema)
+    assert same_rows(spark_rows(accepted),
+                     spark_rows(intake.candidate_intake(spark, source))) is None
+    rejected = read_batches(spark, paths.quarantine, "response_id bigint, reason string")
+    assert same_rows(spark_rows(rejected),
+                     spark_rows(intake.candidate_intake_rejects(spark, source))) is None
+    published = read_batches(spark, paths.topic, RECORDS)
+    assert published.count() == accepted.count()
