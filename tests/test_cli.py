@@ -23,3 +23,17 @@ def test_query_writes_parquet(spark, scratch_dir):
     cli.main(["query", "score_histogram", "--tables", root, "--out", out])
     assert same_rows(spark_rows(spark.read.parquet(out)),
                      spark_rows(dashboard.score_histogram(spark, root))) is None
+
+
+def test_metrics_command_runs_and_resumes(spark, scratch_dir):
+    from recruitflow.plans import topic_reports
+    from recruitflow.streaming import metrics as metric_stream
+    root = tables("sf0.001")
+    work = os.path.join(scratch_dir, "metrics")
+    cli.main(["metrics", "--tables", root, "--work", work])
+    # A second run resumes from the checkpoints and finds nothing new to publish.
+    cli.main(["metrics", "--tables", root, "--work", work])
+    paths = metric_stream.MetricPaths(work)
+    metric = metric_stream.METRICS["applications_per_score_range"]
+    published = metric_stream.latest_published(spark, metric, paths)
+    assert published.count() == topic_reports.applications_per_score_range(spark, root).count()
