@@ -28,7 +28,8 @@ def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={int(batch_id)}")
 
 
-def _file_system(spark: SparkSession, path: str):
+def _file_system(spark: SparkSession, path: str) -> tuple[object, object]:
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 

@@ -21,6 +21,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from recruitflow.operators import applications, profiles
 from recruitflow.operators.joins import require_rows
@@ -135,7 +136,7 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
     """
     spark = responses.sparkSession
 
-    def before(path: str, schema, batch_id: int) -> DataFrame:
+    def before(path: str, schema: StructType | str, batch_id: int) -> DataFrame:
         rows = sinks.read_batches(spark, path, schema, with_batch_id=True)
         return rows.where(F.col(sinks.BATCH_COLUMN) < batch_id).drop(sinks.BATCH_COLUMN)
 

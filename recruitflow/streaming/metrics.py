@@ -130,7 +130,7 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
 
 
 def latest_state(spark: SparkSession, metric: Metric, paths: MetricPaths,
-                 schema) -> DataFrame:
+                 schema: StructType) -> DataFrame:
     """Each group's latest emitted row: the metric's current value."""
     _, changelog, _ = paths.of(metric)
     log = sinks.read_batches(spark, changelog, schema, with_batch_id=True)
