@@ -170,3 +170,28 @@ def position_metrics_by_submission_day(apps: DataFrame) -> DataFrame:
     utc_wall_clock = F.to_utc_timestamp(F.col("submitted_at"), F.current_timezone())
     dated = apps.withColumn("submitted_day", F.to_date(utc_wall_clock))
     return applications_per_position(dated, "submitted_day")
+
+
+def publish_latency_by_day(apps: DataFrame, delay_seconds: int = 60,
+                           accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of submission: how long records took to reach the topic.
+
+    ``apps`` holds ``submitted_at`` and ``timestamp`` of each record; records
+    without a submission time are left out.  The median and 95th percentile
+    come from a quantile sketch of fixed size per day (rank error at most
+    1/``accuracy`` of the day's records); the count, maximum and number
+    later than ``delay_seconds`` are exact.
+    """
+    micros = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("submitted_at"))
+    utc_wall_clock = F.to_utc_timestamp(F.col("submitted_at"), F.current_timezone())
+    timed = (apps.where(F.col("submitted_at").isNotNull())
+             .select(F.to_date(utc_wall_clock).alias("submitted_day"),
+                     (micros / 1e6).alias("latency_seconds"), micros.alias("_micros")))
+    quantiles = F.percentile_approx("latency_seconds", [0.5, 0.95], accuracy)
+    return (timed.groupBy("submitted_day")
+            .agg(F.count(F.lit(1)).alias("records"), quantiles.alias("_q"),
+                 F.max("latency_seconds").alias("max_seconds"),
+                 F.count_if(F.col("_micros") > delay_seconds * 1_000_000).alias("late_records"))
+            .select("submitted_day", "records",
+                    F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"),
+                    "max_seconds", "late_records"))

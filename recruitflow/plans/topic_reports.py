@@ -117,6 +117,14 @@ def late_application_messages(spark: SparkSession, root: str) -> DataFrame:
     return metrics.late_records(decoded)
 
 
+def publish_latency_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of submission: records, median, 95th percentile and maximum time to
+    reach the topic, and how many exceeded the one-minute watermark delay."""
+    decoded = messages.decode_application_messages(
+        _messages(spark, root), ["submitted_at"], keep=["timestamp"])
+    return metrics.publish_latency_by_day(decoded)
+
+
 def check_application_references(spark: SparkSession, root: str) -> DataFrame:
     """Published records naming a candidate or position that does not exist."""
     decoded = messages.decode_application_messages(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -75,3 +76,24 @@ def test_state_partitions_grow_with_input_within_bounds():
     assert state_partitions_for(0) == 8
     assert state_partitions_for(10 * 2**30) == 40
     assert state_partitions_for(100 * 2**40) == 4000
+
+
+def test_publish_latency_quantiles_are_near_exact_ranks(spark):
+    root = tables("sf0.01")
+    report = {r.submitted_day: r for r in topic_reports.publish_latency_by_day(spark, root).collect()}
+    decoded = messages.decode_application_messages(
+        read_table(spark, root, "application_messages"), ["submitted_at"], keep=["timestamp"])
+    exact = {}
+    for row in decoded.where("submitted_at IS NOT NULL").collect():
+        seconds = (row.timestamp - row.submitted_at).total_seconds()
+        exact.setdefault(row.submitted_at.date(), []).append(seconds)
+    assert set(report) == set(exact)
+    for day, values in exact.items():
+        values.sort()
+        got = report[day]
+        assert got.records == len(values)
+        assert got.max_seconds == pytest.approx(values[-1])
+        assert got.late_records == sum(v > 60 for v in values)
+        for p, estimate in ((0.5, got.p50_seconds), (0.95, got.p95_seconds)):
+            rank = sum(v <= estimate + 1e-9 for v in values)
+            assert abs(rank - p * len(values)) <= max(1, 0.01 * len(values))
