@@ -118,8 +118,11 @@ def late_application_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_latency_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Per day of submission: records, median, 95th percentile and maximum time to
-    reach the topic, and how many exceeded the one-minute watermark delay."""
+    """How long records took to reach the topic, per day of submission.
+
+    Records, median, 95th percentile and maximum seconds, and how many
+    exceeded the one-minute watermark delay.
+    """
     decoded = messages.decode_application_messages(
         _messages(spark, root), ["submitted_at"], keep=["timestamp"])
     return metrics.publish_latency_by_day(decoded)
