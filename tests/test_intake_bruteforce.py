@@ -13,6 +13,7 @@ import os
 import re
 from datetime import datetime, timezone
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,8 +21,6 @@ from recruitflow.plans import intake
 from tests.compare import rows, same_rows, spark_rows
 from tests.conftest import tables
 
-import pandas as pd
-
 SETS = ["sf0.01", "odd"]
 UUID = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}"
                   r"-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
