@@ -5,6 +5,7 @@
     python -m recruitflow query experience_share --tables /data/tables --show 20
     python -m recruitflow metrics --tables /data/tables --work /shared/metrics --every "30 seconds"
     python -m recruitflow metrics --kafka broker:9092 --work /shared/metrics --every "30 seconds"
+    python -m recruitflow decode --tables /data/tables --out /data/decoded --work /shared/decode
 
 ``query`` writes the result as Parquet (or shows a few rows); nothing large
 is collected to the driver.  ``metrics`` runs the three running metrics
@@ -24,6 +25,7 @@ from recruitflow.plans import dashboard, intake, streams, topic_reports
 from recruitflow.session import build_session
 from recruitflow.sources.tables import read_table_stream
 from recruitflow.sources.topics import KafkaTopic, read_topic_stream
+from recruitflow.streaming import decoded_topic
 from recruitflow.streaming import metrics as metric_stream
 
 QUERY_MODULES = (topic_reports, dashboard, intake, streams)
@@ -62,6 +64,11 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--work", required=True, help="shared folder for checkpoints and outputs")
     job.add_argument("--every", default=None, help='trigger interval, e.g. "30 seconds"; '
                                                   "without it, process what is there and stop")
+    decode = commands.add_parser("decode", help="decode the application topic once into a table")
+    decode.add_argument("--tables", required=True)
+    decode.add_argument("--out", required=True, help="typed table, partitioned by arrival day")
+    decode.add_argument("--work", required=True, help="shared folder for the checkpoint")
+    decode.add_argument("--every", default=None, help="trigger interval; without it, stop when done")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -75,6 +82,11 @@ def main(argv: list[str] | None = None) -> None:
             result.write.mode("errorifexists").parquet(args.out)
         if args.show or not args.out:
             result.show(args.show or 20, truncate=False)
+    elif args.command == "decode":
+        query = decoded_topic.start_decoded_topic(
+            spark, args.tables, args.out, args.work, available_now=args.every is None,
+            processing_time=args.every)
+        query.awaitTermination()
     else:
         def records() -> DataFrame:
             if args.kafka:
