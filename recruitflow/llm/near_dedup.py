@@ -29,6 +29,8 @@ MANTISSA_BITS = 10
 #: The register estimate may lie this far below the threshold before a pair is dropped:
 #: five standard deviations at similarity 0.8.
 SLACK = 0.16
+#: Texts outside their buckets' main groups are compared with all candidates in such blocks.
+STRAYS_AT_ONCE = 2000
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FLIPS = (_SEEDS[:BANDS * ROWS] >> np.uint64(32)).astype(np.uint32)
@@ -144,13 +146,54 @@ def _with_main_group(split: DataFrame) -> DataFrame:
         F.col("set_key").alias("a"), F.col("drawn.set_key").alias("b"))
 
 
-def _with_all_others(split: DataFrame) -> DataFrame:
-    """Each member outside a bucket's main group, with every member of other groups."""
-    outside = split.where("group <> main").select(
-        "bucket", F.col("set_key").alias("outsider"), F.col("group").alias("own"))
-    return (outside.join(split, "bucket").where("own <> group")
-            .select(F.least("outsider", "set_key").alias("a"),
-                    F.greatest("outsider", "set_key").alias("b")))
+def _compare(block, percent: int) -> Callable:
+    """Links between a block of sets and every streamed set of another group.
+
+    The block's shingles form one sorted index, so common ones are counted, not paired.
+    """
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, owner, sizes, keys, groups = block.value
+        for batch in batches:
+            own, own_groups = (batch.column(name).to_numpy() for name in ("set_key", "group"))
+            found_a, found_b = [], []
+            for row, shingles in enumerate(batch.column("shingles")):
+                shingles = shingles.values.to_numpy()
+                begin = np.searchsorted(index, shingles, side="left")
+                count = np.searchsorted(index, shingles, side="right") - begin
+                places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+                common = np.bincount(owner[places], minlength=len(keys))
+                linked = np.flatnonzero((100 * common >= percent * (sizes + len(shingles) - common))
+                                        & (groups != own_groups[row]))
+                found_a.append(np.repeat(own[row], len(linked)))
+                found_b.append(keys[linked])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found)) for found in (found_a, found_b)], names=["a", "b"])
+    return convert
+
+
+def _links_of_strays(strays: DataFrame, full_sets: DataFrame, groups: DataFrame,
+                     percent: int) -> DataFrame:
+    """All links between ``strays`` (set_key) and sets of other groups.
+
+    Strays are few.  They are compared in blocks of bounded size with every candidate
+    set, so no pair is listed unless it is a link.
+    """
+    spark = strays.sparkSession
+    grouped = stored(full_sets.join(groups, full_sets.set_key == groups.node, "left").select(
+        "set_key", "shingles", F.coalesce("component", "set_key").alias("group")), "grouped-sets")
+    strays = stored(grouped.join(strays.distinct(), "set_key", "left_semi"), "strays")
+    blocks = -(-strays.count() // STRAYS_AT_ONCE)
+    links = spark.createDataFrame([], "a long, b long")
+    for number in range(blocks):
+        rows = strays.where(F.pmod(F.xxhash64("set_key"), F.lit(blocks)) == number).toPandas()
+        sizes = np.array([len(shingles) for shingles in rows["shingles"]], np.int64)
+        index = np.concatenate([*rows["shingles"], np.zeros(0, np.int64)])
+        turn = np.argsort(index)
+        block = spark.sparkContext.broadcast(
+            (index[turn], np.repeat(np.arange(len(sizes)), sizes)[turn], sizes,
+             rows["set_key"].to_numpy(), rows["group"].to_numpy()))
+        links = links.union(stored(grouped.mapInArrow(_compare(block, percent), "a long, b long"), "links"))
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -212,8 +255,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         F.col("set_key").alias("a"), F.col("leader").alias("b")))
     # Most strays join their bucket's main group through one member drawn from it.
     links = links.union(best_links(_with_main_group(_split_buckets(members, connected(links)))))
-    rest = _with_all_others(_split_buckets(members, connected(links)))
-    links = links.union(stored(confirmed(likely(rest)), "links"))
+    groups = connected(links)
+    strays = _split_buckets(members, groups).where("group <> main").select("set_key")
+    links = links.union(_links_of_strays(strays, full_sets, groups, percent))
 
     groups = connected(links)
     labelled = classes.select("set_key", "id").join(
