@@ -27,8 +27,8 @@ from recruitflow.llm.tables import keyed_texts, read, stored
 #: N-grams of up to this many words.
 ORDER = 2
 #: The trie keeps n-grams seen twice or more that make up this share of all tokens, so
-#: no level can have more than ten million.
-MIN_SHARE = 1e-7
+#: no level can have more than some three million.
+MIN_SHARE = 3e-7
 #: The token that ends every text.
 END = np.uint64(1)
 #: Tokens counted together within a task before they are passed on.
