@@ -21,7 +21,7 @@ from recruitflow.llm.spans import LOWER, SpanHasher, slices, text_bytes, word_sp
 from recruitflow.llm.tables import keyed_texts, read
 
 #: Training uses at most this many labelled texts, drawn by a hash of their id.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 8_000
 WORD_BITS = 16
 BINS = 24
 FACTORS = 4
