@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted spellings of a UUID: 32 bare hex digits, or 8-4-4-4-12 with hyphens.
 UUID_PATTERN = (r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}"
-                r"-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$")
+                r"-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\z")
 
 
 def is_uuid_text(text: Column) -> Column:

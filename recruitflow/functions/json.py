@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+from recruitflow.functions.text import parse_utc_timestamp
 
 _CORRUPT = "_corrupt_record"
 _PARSED = "_parsed"
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
     "timeZone": "UTC",
 }
 
@@ -40,7 +43,10 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
     With ``flag`` set, also add a boolean column of that name telling
     whether the text was a JSON object.
     """
-    with_corrupt = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
+    # Times are read as text first: the parser would take numbers and bare clock times.
+    read_as = [StructField(f.name, StringType()) if f.dataType == TimestampType() else f
+               for f in schema.fields]
+    with_corrupt = StructType(read_as + [StructField(_CORRUPT, StringType(), True)])
     # The parse is produced by a generator (inline of a one-element array).
     # Filters on decoded fields cannot be pushed below a generator, so the
     # optimizer never copies the parse into them: each text is parsed once,
@@ -53,7 +59,8 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
                  .when(p.getField(_CORRUPT).isNull(), F.lit(True))
                  .otherwise(is_json_object(F.col("_text"))))
     out = parsed.withColumn("_is_object", is_object)
-    fields = [F.when(F.col("_is_object"), p.getField(f.name)).alias(f.name)
-              for f in schema.fields]
+    value = lambda f: (parse_utc_timestamp(p.getField(f.name)) if f.dataType == TimestampType()
+                       else p.getField(f.name))
+    fields = [F.when(F.col("_is_object"), value(f)).alias(f.name) for f in schema.fields]
     extra = [F.col("_is_object").alias(flag)] if flag else []
     return out.select(*[F.col(c) for c in keep], *extra, *fields)

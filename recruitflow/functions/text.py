@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A full date and time; the zone is optional.
+DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?"
+WITHOUT_ZONE = DATE_TIME + r"\z"
+WITH_ZONE = DATE_TIME + r" ?(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?)\z"
 
 
 def integer_text(text: Column) -> Column:
@@ -15,10 +19,11 @@ def integer_text(text: Column) -> Column:
 
 
 def parse_utc_timestamp(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; NULL when unreadable.
+    """ISO-8601 text to a timestamp; NULL when unreadable or not a full date and time.
 
-    Text without a zone is read as UTC wall time, which needs the session
-    time zone to be UTC (see ``recruitflow.session``).
+    Text without a zone is UTC wall time, whatever the session's zone.
     """
-    return text.try_cast("timestamp")
+    zoned = F.when(text.rlike(WITHOUT_ZONE), F.concat(text, F.lit("Z"))).when(
+        text.rlike(WITH_ZONE), text)
+    return zoned.try_cast("timestamp")
 

@@ -94,12 +94,12 @@ def build_applications(submissions: DataFrame, positions: DataFrame) -> DataFram
 def stored_candidate_keys(candidates: DataFrame) -> DataFrame:
     """Stored ids by lower-case match key, one row per key.
 
-    Aggregating first gives a frame already hash-partitioned on the key, so
-    the join that follows reuses that partitioning.
+    The key is computed again from the chosen id: the join then shuffles these few
+    columns anew, and Spark can split a candidate with a large share of all records.
     """
     return (candidates.where(F.col("id").isNotNull())
-            .groupBy(F.lower(F.col("id")).alias("_candidate_key"))
-            .agg(F.min("id").alias("stored_candidate_id")))
+            .groupBy(F.lower(F.col("id"))).agg(F.min("id").alias("stored_candidate_id"))
+            .select(F.lower("stored_candidate_id").alias("_candidate_key"), "stored_candidate_id"))
 
 
 def judge_submissions(submissions: DataFrame, candidates: DataFrame,

@@ -1,8 +1,8 @@
 """Intake queries and jobs: profile answers to candidates, submissions to applications.
 
-The query functions return what a job would accept or reject; the
-``run_*`` jobs also carry out the side effects: append accepted rows to the
-store, publish them, and quarantine rejects with their reason.  Jobs are
+The ``run_*`` jobs append accepted rows to the store, publish them, and
+quarantine rejects with their reason.  The intake queries run the same steps
+in a fresh work folder; the reject queries only list rejects.  Jobs are
 idempotent: each write is committed once per batch (a replay writes
 nothing), and the store's keys keep a rerun from adding a row twice.
 """
@@ -18,7 +18,7 @@ from recruitflow.operators import applications, messages, profiles
 from recruitflow.schemas import CANDIDATE_FIELDS, INTAKE_APPLICATION
 from recruitflow.sources import sinks
 from recruitflow.sources.tables import read_table
-from recruitflow.session import checkpoint
+from recruitflow.session import checkpoint, fresh_folder
 
 
 def _now(now: datetime | None) -> Column:
@@ -49,8 +49,15 @@ def _judged_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidate_intake(spark: SparkSession, root: str) -> DataFrame:
-    """New candidates that intake accepts from the profile answers."""
-    return profiles.accepted_candidates(_judged_profiles(spark, root))
+    """New candidates that intake accepts from the profile answers.
+
+    Runs the whole job in a fresh work folder: rejects are quarantined, and the
+    returned rows are those stored and published.
+    """
+    to = fresh_folder(spark, "candidate-intake")
+    return run_candidate_intake(
+        spark, read_table(spark, root, "profile_responses"), read_table(spark, root, "candidate"),
+        f"{to}/candidate", f"{to}/candidates_topic", f"{to}/quarantine", batch_id=0)
 
 
 def candidate_intake_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +76,9 @@ def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates:
     what was stored, so only stored rows are ever published.
     """
     judged = checkpoint(profiles.judge_profiles(candidates, responses))
-    written = sinks.write_batch(profiles.accepted_candidates(judged), store_path, batch_id)
-    sinks.write_batch(profiles.rejected_responses(judged), quarantine_path, batch_id)
+    written = sinks.write_batch(profiles.accepted_candidates(judged), store_path, batch_id, ["id"])
+    rejects = profiles.rejected_responses(judged)
+    sinks.write_batch(rejects, quarantine_path, batch_id, ["response_id"])
     stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
     options = dict(messages.MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
     records = stored.select(F.col("id").alias("key"),
@@ -104,8 +112,16 @@ def _judged_submissions(spark: SparkSession, root: str, now: datetime | None) ->
 
 def application_intake(spark: SparkSession, root: str,
                        now: datetime | None = None) -> DataFrame:
-    """Applications that intake accepts from the submissions."""
-    return applications.accepted_applications(_judged_submissions(spark, root, now))
+    """Applications that intake accepts from the submissions.
+
+    Runs the whole job in a fresh work folder: rejects are quarantined, and the
+    returned rows are those stored and published.
+    """
+    to = fresh_folder(spark, "application-intake")
+    return store_and_publish_applications(
+        spark, checkpoint(_judged_submissions(spark, root, now)),
+        spark.createDataFrame([], "id bigint"), f"{to}/application", f"{to}/applications_topic",
+        f"{to}/quarantine", batch_id=0)
 
 
 def application_intake_rejects(spark: SparkSession, root: str,
@@ -132,7 +148,7 @@ def store_and_publish_applications(spark: SparkSession, judged: DataFrame, exist
     accepted = applications.accepted_applications(judged)
     written = sinks.append_new(accepted, existing.select(F.col("id").alias("application_id")),
                                "application_id", store_path, batch_id)
-    sinks.write_batch(applications.rejected_submissions(judged), quarantine_path, batch_id)
+    sinks.write_batch(applications.rejected_submissions(judged), quarantine_path, batch_id, ["seq"])
     stored = spark.read.schema(INTAKE_APPLICATION).parquet(written)
     records = stored.select("application_id").join(
         applications.application_messages_of(judged), "application_id")

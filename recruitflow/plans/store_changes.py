@@ -31,22 +31,26 @@ def delete_positions_set_null(spark: SparkSession, root: str, ids: Iterable[int]
     return apps
 
 
+def _write_store(spark: SparkSession, new_root: str, candidates: DataFrame, positions: DataFrame,
+                 apps: DataFrame) -> DataFrame:
+    """Write all three tables of the store, so the new root serves every store query."""
+    for name, table in (("candidate", candidates), ("job_positions", positions), ("application", apps)):
+        table.write.mode("errorifexists").parquet(table_path(new_root, name))
+    return read_table(spark, new_root, "application")
+
+
 def run_delete_candidates(spark: SparkSession, root: str, ids: Iterable[str] | DataFrame,
                           new_root: str) -> DataFrame:
-    """Write candidate and application tables without the deleted candidates to ``new_root``."""
+    """Write the store without the deleted candidates and their applications to ``new_root``."""
     candidates, apps = store.delete_candidates(read_table(spark, root, "candidate"),
                                                read_table(spark, root, "application"),
                                                store.id_set(spark, ids, "candidate_id"))
-    candidates.write.mode("errorifexists").parquet(table_path(new_root, "candidate"))
-    apps.write.mode("errorifexists").parquet(table_path(new_root, "application"))
-    return read_table(spark, new_root, "application")
+    return _write_store(spark, new_root, candidates, read_table(spark, root, "job_positions"), apps)
 
 
 def run_delete_positions(spark: SparkSession, root: str, ids: Iterable[int],
                          new_root: str) -> DataFrame:
-    """Write job_positions without the deleted positions, and the cleared applications."""
+    """Write the store without the deleted positions, and with their applications cleared."""
     positions, apps = store.delete_positions(read_table(spark, root, "job_positions"),
                                              read_table(spark, root, "application"), list(ids))
-    positions.write.mode("errorifexists").parquet(table_path(new_root, "job_positions"))
-    apps.write.mode("errorifexists").parquet(table_path(new_root, "application"))
-    return read_table(spark, new_root, "application")
+    return _write_store(spark, new_root, read_table(spark, root, "candidate"), positions, apps)

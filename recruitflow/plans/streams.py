@@ -26,9 +26,9 @@ from recruitflow.streaming import metrics as metric_stream
 STATE_BYTES_PER_PARTITION = 256 * 1024 * 1024
 
 
-def state_partitions_for(input_bytes: int, smallest: int = 8, largest: int = 4000) -> int:
-    """State partitions for an input of ``input_bytes``: one per 256 MB, within bounds."""
-    return max(smallest, min(largest, -(-input_bytes // STATE_BYTES_PER_PARTITION)))
+def state_partitions_for(input_bytes: int, smallest: int = 8) -> int:
+    """State partitions for an input of ``input_bytes``: one per 256 MB, and a few at least."""
+    return max(smallest, -(-input_bytes // STATE_BYTES_PER_PARTITION))
 
 
 def _metric_result(spark: SparkSession, root: str, name: str) -> DataFrame:

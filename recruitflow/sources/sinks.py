@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,20 @@ def committed_attempts(spark: SparkSession, path: str, batch: str = "*") -> dict
     return chosen
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                identity: Sequence[str] | None = None) -> str:
     """Write one batch of rows once; returns the committed attempt folder.
 
-    If the batch was already committed (a replay), nothing is written.
+    If the batch was already committed, a replay writes nothing.  Rows that the
+    committed batch does not hold, compared by ``identity`` (default: all columns),
+    are no replay: the batch id was used twice, which raises a ``ValueError``.
     """
     done = committed_attempts(df.sparkSession, path, str(int(batch_id))).get(int(batch_id))
     if done is not None:
+        columns = list(df.columns if identity is None else identity)
+        held = df.sparkSession.read.schema(df.schema).parquet(done)
+        if not df.select(*columns).subtract(held.select(*columns)).isEmpty():
+            raise ValueError(f"batch {batch_id} of {path} already holds other rows")
         return done
     # A letter first keeps partition discovery from reading the id as a number.
     attempt = os.path.join(batch_folder(path, batch_id),
@@ -94,12 +102,12 @@ def append_new(df: DataFrame, existing: DataFrame, key: str, path: str,
     adds a second row with the same key.
     """
     fresh = df.join(existing.select(key).distinct(), key, "left_anti")
-    return write_batch(fresh, path, batch_id)
+    return write_batch(fresh, path, batch_id, [key])
 
 
 def publish_records(records: DataFrame, topic_path: str, batch_id: int) -> str:
     """Publish ``key``/``value`` text records to a file-backed topic as one batch."""
-    return write_batch(records.select("key", "value"), topic_path, batch_id)
+    return write_batch(records.select("key", "value"), topic_path, batch_id, ["key"])
 
 
 def compact_batches(spark: SparkSession, path: str, schema: StructType | str,

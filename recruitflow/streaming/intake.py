@@ -145,8 +145,10 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
                  .unionByName(before(paths.store, CANDIDATE_FIELDS, batch_id).select("id", "email"))
                  .unionByName(before(paths.claims, CLAIMS, batch_id)))
         judged = checkpoint(profiles.judge_profiles(known, batch))
-        written = sinks.write_batch(profiles.accepted_candidates(judged), paths.store, batch_id)
-        sinks.write_batch(profiles.rejected_responses(judged), paths.quarantine, batch_id)
+        written = sinks.write_batch(profiles.accepted_candidates(judged), paths.store, batch_id,
+                                    ["id"])
+        sinks.write_batch(profiles.rejected_responses(judged), paths.quarantine, batch_id,
+                          ["response_id"])
         well_formed = judged.where(F.col("reason").isNull()
                                    | F.col("reason").isin("duplicate_id", "duplicate_email"))
         sinks.write_batch(well_formed.select("id", "email"), paths.claims, batch_id)
@@ -171,12 +173,12 @@ def snapshot_now(spark: SparkSession, totals: DataFrame, history_path: str,
                  now: datetime | None = None) -> DataFrame:
     """Append one dated row of overview totals to the snapshot history.
 
-    The row's batch is keyed by the snapshot second, so running the same
+    The row's batch is keyed by the snapshot's full time, so running the same
     snapshot twice keeps the first row instead of adding a copy.
     """
-    moment = now or datetime.now(timezone.utc).replace(microsecond=0)
+    moment = now or datetime.now(timezone.utc)
     row = totals.select(F.lit(moment).cast("timestamp").alias("taken_at"), "*")
-    sinks.write_batch(row, history_path, int(moment.timestamp()))
+    sinks.write_batch(row, history_path, round(moment.timestamp() * 1_000_000), ["taken_at"])
     return sinks.read_batches(spark, history_path, OVERVIEW_SNAPSHOT)
 
 

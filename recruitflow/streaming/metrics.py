@@ -111,7 +111,7 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
     agg = running_metric(records, metric)
 
     def store_then_publish(batch: DataFrame, batch_id: int) -> None:
-        written = sinks.write_batch(batch, changelog, batch_id)
+        written = sinks.write_batch(batch, changelog, batch_id, metric.keys)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(written)
         sinks.publish_records(publishable(stored, metric.keys), topic, batch_id)
 
@@ -163,10 +163,10 @@ def run_metrics_job(spark: SparkSession, records: Callable[[], DataFrame], paths
             failed = [q for q in queries if q.exception() is not None]
             if failed:
                 raise failed[0].exception()
-            if not any(q.isActive for q in queries):
+            running = [q for q in queries if q.isActive]
+            if not running:
                 break
-            spark.streams.awaitAnyTermination(timeout=5)
-            spark.streams.resetTerminated()
+            running[0].awaitTermination(timeout=1)
     finally:
         for q in queries:
             if q.isActive:

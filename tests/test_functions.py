@@ -92,3 +92,17 @@ def test_normalize_timestamps(spark):
                                "submitted_at string, registered_at string")
     row = normalize_timestamps(df, ["submitted_at", "registered_at"]).first()
     assert str(row.submitted_at) == "2024-04-06 17:37:53.774000" and row.registered_at is None
+
+
+def test_only_full_times_and_ids_are_read(spark):
+    # Made-up values that are nearly times or ids.
+    times = {"2024-03-01T10:20:30": True, "2024-03-01 10:20:30.5+02:00": True, "2024-03-01T10:20:30Z": True,
+             "2010": False, "12:30": False, "1718000000": False, "2024-03-01": False,
+             "2024-03-01T10:20:30\n": False, "2024-02-31T10:20:30": False}
+    from recruitflow.functions.ids import is_uuid_text
+    from recruitflow.functions.text import parse_utc_timestamp
+    rows = spark.createDataFrame([(t,) for t in times], "t string")
+    found = rows.select("t", parse_utc_timestamp(F.col("t")).isNotNull().alias("read")).collect()
+    assert {r.t: r.read for r in found} == times
+    ids = spark.createDataFrame([("a" * 32,), ("a" * 32 + "\n",)], "t string")
+    assert [r[0] for r in ids.select(is_uuid_text(F.col("t"))).collect()] == [True, False]

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from recruitflow.sources.sinks import committed_attempts, read_batches, write_batch
 
@@ -15,11 +16,22 @@ SCHEMA = "key string, value string"
 def test_replayed_batch_writes_nothing(spark, scratch_dir):
     rows = spark.createDataFrame([("a", "1"), ("b", "2")], SCHEMA)
     first = write_batch(rows, scratch_dir, 0)
-    again = write_batch(spark.createDataFrame([("c", "3")], SCHEMA), scratch_dir, 0)
+    again = write_batch(rows, scratch_dir, 0)
     assert again.rsplit("/", 1)[-1] == first.rsplit("/", 1)[-1]
     assert sorted(r.key for r in read_batches(spark, scratch_dir, SCHEMA).collect()) == ["a", "b"]
 
 
+def test_a_batch_id_used_for_other_rows_is_refused(spark, scratch_dir):
+    write_batch(spark.createDataFrame([("a", "1")], SCHEMA), scratch_dir, 0)
+    other = spark.createDataFrame([("a", "1"), ("c", "3")], SCHEMA)
+    with pytest.raises(ValueError):
+        write_batch(other, scratch_dir, 0)
+    changed = spark.createDataFrame([("a", "2")], SCHEMA)
+    write_batch(changed, scratch_dir, 0, ["key"])  # the same row by its key: a replay
+    write_batch(other, scratch_dir, 1)
+    assert read_batches(spark, scratch_dir, SCHEMA).count() == 3
+
+
 def test_half_written_attempt_is_ignored(spark, scratch_dir):
     # A made-up attempt folder without a commit marker, as a crash leaves it.
     crashed = os.path.join(scratch_dir, "batch_id=0", "attempt=a0")
