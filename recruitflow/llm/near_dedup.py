@@ -253,13 +253,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
     links = best_links(members.where("set_key <> leader").select(
         F.col("set_key").alias("a"), F.col("leader").alias("b")))
-    # Most strays join their bucket's main group through one member drawn from it.
-    links = links.union(best_links(_with_main_group(_split_buckets(members, connected(links)))))
     groups = connected(links)
+    # Most strays join their bucket's main group through one member drawn from it.
+    groups = connected(best_links(_with_main_group(_split_buckets(members, groups))), groups)
     strays = _split_buckets(members, groups).where("group <> main").select("set_key")
-    links = links.union(_links_of_strays(strays, full_sets, groups, percent))
+    groups = connected(_links_of_strays(strays, full_sets, groups, percent), groups)
 
-    groups = connected(links)
     labelled = classes.select("set_key", "id").join(
         groups, classes.set_key == groups.node, "left").select(
         "set_key", "id", F.coalesce("component", "set_key").alias("component"))
