@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recruitflow.plans import dashboard, intake, streams, topic_reports
 from recruitflow.session import build_session
 from recruitflow.sources.tables import read_table_stream
-from recruitflow.sources.topics import KafkaTopic, read_topic_stream
+from recruitflow.sources.topics import KafkaTopic, read_topic_stream, write_topic
 from recruitflow.streaming import decoded_topic
 from recruitflow.streaming import metrics as metric_stream
 
@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--kafka", metavar="SERVERS",
                         help="read the live application topic from these Kafka servers")
     job.add_argument("--topic", default="applications_topic", help="Kafka topic name")
+    job.add_argument("--publish-to", metavar="SERVERS",
+                     help="also publish each metric to the Kafka topic of its name on these servers")
     job.add_argument("--work", required=True, help="shared folder for checkpoints and outputs")
     job.add_argument("--every", default=None, help='trigger interval, e.g. "30 seconds"; '
                                                   "without it, process what is there and stop")
@@ -93,9 +95,13 @@ def main(argv: list[str] | None = None) -> None:
                 return read_topic_stream(spark, KafkaTopic(args.kafka, args.topic))
             return read_table_stream(spark, args.tables, "application_messages")
 
+        def publish(changed: DataFrame, topic: str) -> None:
+            write_topic(changed, KafkaTopic(args.publish_to, topic))
+
         metric_stream.run_metrics_job(
             spark, records, metric_stream.MetricPaths(args.work),
-            available_now=args.every is None, processing_time=args.every)
+            available_now=args.every is None, processing_time=args.every,
+            publish=publish if args.publish_to else None)
 
 
 if __name__ == "__main__":

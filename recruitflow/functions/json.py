@@ -6,34 +6,54 @@ NULL for that field only; the rest of the object is kept.  Text that is not
 a JSON object (NULL, empty, truncated, ``[]``, ``null``) decodes to a row
 whose fields are all NULL, with the object flag false.
 
+The parser stops at the end of the first value, so the text is read as the
+only element of an array: anything after the object makes the array invalid.
+
 Whether text is an object is settled by the single parse for nearly every
-row: a clean parse means an object.  Only rows the parser flags as corrupt
-(malformed text or a mistyped field) are parsed a second time, as a
-variant, to tell the two apart.
+row.  Only rows the parser flags as corrupt (malformed text or a mistyped
+field) and text fields that look like another JSON type are parsed again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from recruitflow.functions.text import parse_utc_timestamp
 
 _CORRUPT = "_corrupt_record"
 _PARSED = "_parsed"
+_ONLY = "_only"
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "timeZone": "UTC",
 }
+# Numbers, booleans, objects and arrays, as the parser renders them in a text field.
+_NOT_TEXT = r"\A(-?[0-9][-+.0-9eE]*|true|false|[\[{](?s:.*))\z"
+
+
+def _as_element(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_ONLY}":['), text, F.lit("]}"))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a valid JSON object; never NULL."""
-    variant = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    read = F.from_json(_as_element(text), f"{_ONLY} array<map<string, string>>", _OPTIONS)
+    return _one_object(read.getField(_ONLY))
+
+
+def _one_object(elements: Column) -> Column:
+    return F.coalesce((F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def _sent_as_text(value: Column, name: str, text: Column) -> Column:
+    """``value``, or NULL where field ``name`` of the object held no JSON string."""
+    field = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.when(value.rlike(_NOT_TEXT),
+                  F.when(F.schema_of_variant(field) == "STRING", value)).otherwise(value)
 
 
 def decode_object(df: DataFrame, text: str, schema: StructType,
@@ -46,21 +66,27 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
     # Times are read as text first: the parser would take numbers and bare clock times.
     read_as = [StructField(f.name, StringType()) if f.dataType == TimestampType() else f
                for f in schema.fields]
-    with_corrupt = StructType(read_as + [StructField(_CORRUPT, StringType(), True)])
+    with_corrupt = StructType([StructField(_ONLY, ArrayType(StructType(read_as))),
+                               StructField(_CORRUPT, StringType())])
     # The parse is produced by a generator (inline of a one-element array).
     # Filters on decoded fields cannot be pushed below a generator, so the
     # optimizer never copies the parse into them: each text is parsed once,
     # however many fields a later filter reads.
     parsed = df.select(*keep, F.inline(F.array(F.struct(
         F.col(text).alias("_text"),
-        F.from_json(F.col(text), with_corrupt, _OPTIONS).alias(_PARSED)))))
-    p = F.col(_PARSED)
-    is_object = (F.when(p.isNull(), F.lit(False))
-                 .when(p.getField(_CORRUPT).isNull(), F.lit(True))
+        F.from_json(_as_element(F.col(text)), with_corrupt, _OPTIONS).alias(_PARSED)))))
+    elements = F.col(_PARSED).getField(_ONLY)
+    p = F.get(elements, F.lit(0))
+    is_object = (F.when(F.col(_PARSED).getField(_CORRUPT).isNull(), _one_object(elements))
                  .otherwise(is_json_object(F.col("_text"))))
     out = parsed.withColumn("_is_object", is_object)
-    value = lambda f: (parse_utc_timestamp(p.getField(f.name)) if f.dataType == TimestampType()
-                       else p.getField(f.name))
+
+    def value(field: StructField) -> Column:
+        read = p.getField(field.name)
+        if field.dataType == TimestampType():
+            return parse_utc_timestamp(read)
+        return _sent_as_text(read, field.name, F.col("_text")) if field.dataType == StringType() else read
+
     fields = [F.when(F.col("_is_object"), value(f)).alias(f.name) for f in schema.fields]
     extra = [F.col("_is_object").alias(flag)] if flag else []
     return out.select(*[F.col(c) for c in keep], *extra, *fields)

@@ -67,7 +67,7 @@ def candidate_intake_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates: DataFrame,
                          store_path: str, topic_path: str, quarantine_path: str,
-                         batch_id: int) -> DataFrame:
+                         batch_id: int, outlets: sinks.Outlets = sinks.Outlets()) -> DataFrame:
     """Judge answers, then append, publish and quarantine; returns the appended rows.
 
     ``candidates`` is the current store (the given table plus earlier
@@ -84,6 +84,7 @@ def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates:
     records = stored.select(F.col("id").alias("key"),
                             F.to_json(F.struct(*stored.columns), options).alias("value"))
     sinks.publish_records(records, topic_path, batch_id)
+    outlets.send(stored, records)
     return stored
 
 
@@ -137,7 +138,8 @@ def application_funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def store_and_publish_applications(spark: SparkSession, judged: DataFrame, existing: DataFrame,
                                    store_path: str, topic_path: str, quarantine_path: str,
-                                   batch_id: int) -> DataFrame:
+                                   batch_id: int,
+                                   outlets: sinks.Outlets = sinks.Outlets()) -> DataFrame:
     """Append new accepted applications, publish what was stored, quarantine rejects.
 
     ``existing`` holds the stored applications; an application whose id is
@@ -150,21 +152,23 @@ def store_and_publish_applications(spark: SparkSession, judged: DataFrame, exist
                                "application_id", store_path, batch_id)
     sinks.write_batch(applications.rejected_submissions(judged), quarantine_path, batch_id, ["seq"])
     stored = spark.read.schema(INTAKE_APPLICATION).parquet(written)
-    records = stored.select("application_id").join(
-        applications.application_messages_of(judged), "application_id")
-    sinks.publish_records(messages.application_message_value(records), topic_path, batch_id)
+    records = messages.application_message_value(stored.select("application_id").join(
+        applications.application_messages_of(judged), "application_id"))
+    sinks.publish_records(records, topic_path, batch_id)
+    outlets.send(stored, records.select("key", "value"))
     return stored
 
 
 def run_application_intake(spark: SparkSession, submissions: DataFrame, candidates: DataFrame,
                            positions: DataFrame, existing: DataFrame, store_path: str,
                            topic_path: str, quarantine_path: str, batch_id: int,
-                           now: datetime | None = None) -> DataFrame:
+                           now: datetime | None = None,
+                           outlets: sinks.Outlets = sinks.Outlets()) -> DataFrame:
     """Batch application intake with its side effects; returns the appended rows."""
     judged = checkpoint(applications.judge_submissions(submissions, candidates, positions,
                                                        _now(now)))
     return store_and_publish_applications(spark, judged, existing, store_path, topic_path,
-                                          quarantine_path, batch_id)
+                                          quarantine_path, batch_id, outlets)
 
 
 def stored_applications(spark: SparkSession, store_path: str) -> DataFrame:

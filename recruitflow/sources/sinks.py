@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,25 @@ ATTEMPT_COLUMN = "attempt"
 COMMITTED_MARKER = "_SUCCESS"
 
 
+@dataclass(frozen=True)
+class Outlets:
+    """Where a job also sends each batch, beside its own folders.
+
+    ``append`` gets the stored rows, for a database (``jdbc.append_jdbc``), and then
+    ``publish`` gets the ``key``/``value`` records, for a live topic
+    (``topics.write_topic``).  A batch replayed after a failure is sent again, so
+    ``append`` must accept rows that it already has.
+    """
+    append: Callable[[DataFrame], None] | None = None
+    publish: Callable[[DataFrame], None] | None = None
+
+    def send(self, rows: DataFrame, records: DataFrame) -> None:
+        if self.append:
+            self.append(rows)
+        if self.publish:
+            self.publish(records)
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={int(batch_id)}")
 

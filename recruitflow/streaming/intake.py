@@ -59,7 +59,8 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
                              positions: DataFrame, paths: IntakePaths, now: datetime,
                              available_now: bool = False,
                              processing_time: str | None = None,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             state_partitions: int | None = None,
+                             outlets: sinks.Outlets = sinks.Outlets()) -> StreamingQuery:
     """Start (or resume) the intake stream; ``now`` fills missing submission times.
 
     The deduplication state holds one key per submission, so it grows with
@@ -77,7 +78,8 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
         # computed once per micro-batch.
         judged = checkpoint(applications.judge_submissions(batch, candidates, positions, now_col))
         intake.store_and_publish_applications(
-            spark, judged, nothing_stored, paths.store, paths.topic, paths.quarantine, batch_id)
+            spark, judged, nothing_stored, paths.store, paths.topic, paths.quarantine, batch_id,
+            outlets)
 
     writer = (fresh.writeStream.outputMode("append")
               .option("checkpointLocation", paths.checkpoint)
@@ -124,7 +126,8 @@ CLAIMS = "id string, email string"
 
 def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: CandidatePaths,
                            available_now: bool = False,
-                           processing_time: str | None = None) -> StreamingQuery:
+                           processing_time: str | None = None,
+                           outlets: sinks.Outlets = sinks.Outlets()) -> StreamingQuery:
     """Start (or resume) candidate intake over profile answers as they arrive.
 
     Each micro-batch is judged like the batch intake against the stored
@@ -154,9 +157,10 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
         sinks.write_batch(well_formed.select("id", "email"), paths.claims, batch_id)
         stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
         options = dict(MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
-        sinks.publish_records(stored.select(
-            F.col("id").alias("key"),
-            F.to_json(F.struct(*CANDIDATE_COLUMNS), options).alias("value")), paths.topic, batch_id)
+        records = stored.select(F.col("id").alias("key"),
+                                F.to_json(F.struct(*CANDIDATE_COLUMNS), options).alias("value"))
+        sinks.publish_records(records, paths.topic, batch_id)
+        outlets.send(stored, records)
 
     writer = (responses.writeStream.outputMode("append")
               .option("checkpointLocation", paths.checkpoint)

@@ -101,11 +101,13 @@ STATE_PARTITIONS = 8
 def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
                  available_now: bool = False, processing_time: str | None = None,
                  query_name: str | None = None,
-                 state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+                 state_partitions: int = STATE_PARTITIONS,
+                 publish: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Start one running metric; it resumes from its checkpoint if one exists.
 
     ``state_partitions`` is fixed by the first start of a checkpoint; a
-    restart keeps the checkpoint's value.
+    restart keeps the checkpoint's value.  ``publish(records, topic_name)`` also
+    sends each micro-batch's records elsewhere, again when it is replayed.
     """
     checkpoint, changelog, topic = paths.of(metric)
     agg = running_metric(records, metric)
@@ -113,7 +115,10 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
     def store_then_publish(batch: DataFrame, batch_id: int) -> None:
         written = sinks.write_batch(batch, changelog, batch_id, metric.keys)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(written)
-        sinks.publish_records(publishable(stored, metric.keys), topic, batch_id)
+        records = publishable(stored, metric.keys)
+        sinks.publish_records(records, topic, batch_id)
+        if publish:
+            publish(records, metric.topic)
 
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -149,14 +154,17 @@ def latest_published(spark: SparkSession, metric: Metric, paths: MetricPaths) ->
 
 def run_metrics_job(spark: SparkSession, records: Callable[[], DataFrame], paths: MetricPaths,
                     available_now: bool = True,
-                    processing_time: str | None = None) -> list[StreamingQuery]:
+                    processing_time: str | None = None,
+                    publish: Callable[[DataFrame, str], None] | None = None) -> list[StreamingQuery]:
     """Run all three metrics from one topic together; stop all when one fails.
 
-    ``records`` builds a fresh stream of topic records for each query.
+    ``records`` builds a fresh stream of topic records for each query;
+    ``publish`` is that of ``start_metric``.
     Returns the queries once all have ended; re-raises the first failure
     after stopping the others.
     """
-    queries = [start_metric(records(), metric, paths, available_now, processing_time)
+    queries = [start_metric(records(), metric, paths, available_now, processing_time,
+                            publish=publish)
                for metric in METRICS.values()]
     try:
         while True:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from recruitflow.functions.bands import experience_band, score_band
 from recruitflow.functions.ids import is_uuid_text, normalize_uuid, uuid_match_key
-from recruitflow.functions.json import decode_object
+from recruitflow.functions.json import decode_object, is_json_object
 from recruitflow.functions.scoring import application_score
 from recruitflow.functions.text import integer_text
 from recruitflow.schemas import APPLICATION_MESSAGE_VALUE
@@ -78,6 +78,19 @@ def test_decode_keeps_partial_objects_and_nulls_the_rest(spark):
     assert got[9]["ok"]
 
 
+def test_text_fields_and_objects_are_strict(spark):
+    # Made-up messages: mistyped text fields, text that looks like a number, and odd objects.
+    ids = {'{"id": 5}': None, '{"id": true}': None, '{"id": {"x": 1}}': None, '{"id": "5"}': "5",
+           '{"id": "true"}': "true", '{"id": "[a]"}': "[a]", '{"id": "a", "id": "b"}': "b",
+           ' {"id": "a"} ': "a"}
+    others = ['{"id": "a"} junk', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}', "{'id': 'a'}", "5"]
+    df = spark.createDataFrame([(v,) for v in [*ids, *others]], "value string")
+    out = decode_object(df, "value", APPLICATION_MESSAGE_VALUE, ["value"], flag="ok").collect()
+    assert {r.value: r.id for r in out} == ids | dict.fromkeys(others)
+    assert {r.value for r in out if not r.ok} == set(others)
+    assert {r.value for r in df.where(~is_json_object(F.col("value"))).collect()} == set(others)
+
+
 def test_seed_positions(spark):
     from recruitflow.sources.tables import seed_positions
     rows = seed_positions(spark).orderBy("id").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recruitflow.operators import messages, reporting, store
 from recruitflow.plans import intake, store_changes, topic_reports
 from recruitflow.schemas import OVERVIEW_SNAPSHOT
-from recruitflow.sources.sinks import read_batches
+from recruitflow.sources.sinks import Outlets, read_batches
 from recruitflow.sources.tables import read_table
 from recruitflow.streaming.intake import snapshot_now
 from tests.compare import same_rows, spark_rows
@@ -176,7 +176,11 @@ def test_candidate_intake_job_rerun_adds_nothing(spark, scratch_dir):
     responses = read_table(spark, root, "profile_responses")
     base = read_table(spark, root, "candidate")
     paths = [os.path.join(scratch_dir, p) for p in ("store", "topic", "quarantine")]
-    first = intake.run_candidate_intake(spark, responses, base, *paths, batch_id=0)
+    sent = []
+    outlets = Outlets(append=lambda rows: sent.append(rows.count()),
+                      publish=lambda records: sent.append(records.select("key", "value").count()))
+    first = intake.run_candidate_intake(spark, responses, base, *paths, batch_id=0, outlets=outlets)
+    assert sent == [first.count()] * 2
     expected = intake.candidate_intake(spark, root)
     assert same_rows(spark_rows(first), spark_rows(expected)) is None
     current = intake.candidate_store(spark, root, paths[0])
@@ -194,7 +198,12 @@ def test_application_intake_job_rerun_adds_nothing(spark, scratch_dir):
     args = [read_table(spark, root, n) for n in ("submissions", "candidate", "job_positions")]
     paths = [os.path.join(scratch_dir, p) for p in ("store", "topic", "quarantine")]
     nothing = spark.createDataFrame([], "id bigint")
-    first = intake.run_application_intake(spark, *args, nothing, *paths, batch_id=0, now=now)
+    sent = []
+    outlets = Outlets(append=lambda rows: sent.append(rows.count()),
+                      publish=lambda records: sent.append(records.select("key", "value").count()))
+    first = intake.run_application_intake(spark, *args, nothing, *paths, batch_id=0, now=now,
+                                          outlets=outlets)
+    assert sent == [first.count()] * 2
     assert same_rows(spark_rows(first),
                      spark_rows(intake.application_intake(spark, root, now))) is None
     stored = intake.stored_applications(spark, paths[0]).withColumnRenamed("application_id", "id")

@@ -115,8 +115,11 @@ def test_intake_stream_equals_batch_with_redelivery_and_restart(spark, scratch_d
 def test_metrics_job_runs_all_three(spark, scratch_dir):
     source = tables("sf0.001")
     paths = metric_stream.MetricPaths(os.path.join(scratch_dir, "job"))
+    sent = {}
     queries = metric_stream.run_metrics_job(
-        spark, lambda: read_table_stream(spark, source, "application_messages"), paths)
+        spark, lambda: read_table_stream(spark, source, "application_messages"), paths,
+        publish=lambda records, topic: sent.update({topic: records.count()}))
+    assert sent == {topic: BATCH[topic](spark, source).count() for topic in metric_stream.METRICS}
     assert len(queries) == 3 and not any(q.isActive for q in queries)
     for metric in metric_stream.METRICS.values():
         published = metric_stream.latest_published(spark, metric, paths)
