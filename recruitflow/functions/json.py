@@ -32,7 +32,7 @@ _OPTIONS = {
     "timeZone": "UTC",
 }
 # Numbers, booleans, objects and arrays, as the parser renders them in a text field.
-_NOT_TEXT = r"\A(-?[0-9][-+.0-9eE]*|true|false|[\[{](?s:.*))\z"
+_NOT_TEXT = r"\A(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{](?s:.*))\z"
 
 
 def _as_element(text: Column) -> Column:
