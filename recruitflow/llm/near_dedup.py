@@ -6,8 +6,9 @@ share of equal registers ranks them, and full shingle sets confirm every link.
 
 Texts with equal sets form one class, so copies cost nothing further.  A band bucket
 of any size links its members to one of them, and only members that stay apart from
-the bucket's main group are compared with all others.  So no link between different
-sets is lost, and a group of copies is never expanded into pairs.
+the bucket's main group are compared with the bucket's other members, in cells of
+bounded size that give links instead of pairs.  So no link between different sets is
+lost, and a group of copies is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ MANTISSA_BITS = 10
 #: The register estimate may lie this far below the threshold before a pair is dropped:
 #: five standard deviations at similarity 0.8.
 SLACK = 0.16
-#: Texts outside their buckets' main groups are compared with all candidates in such blocks.
-STRAYS_AT_ONCE = 2000
+#: Members of a bucket are compared in cells of about so many sketches or shingles a side.
+CELL_SKETCHES, CELL_SHINGLES = 2000, 2_000_000
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FLIPS = (_SEEDS[:BANDS * ROWS] >> np.uint64(32)).astype(np.uint32)
@@ -105,14 +106,20 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["bucket", "set_key"])
 
 
-def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likeness(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Similarity from equal registers, less those that compression makes equal by chance."""
+    chance = 0.72 / (1 << MANTISSA_BITS) * n * m / (n + m) ** 2
+    return ((left == right).mean(axis=-1) - chance) / (1 - chance)
+
+
+def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
+def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint16)
-                       .reshape(batch.num_rows, -1) for name in ("sketch_a", "sketch_b"))
-        n, m = (batch.column(name).to_numpy().astype(float) for name in ("size_a", "size_b"))
-        chance = 0.72 / (1 << MANTISSA_BITS) * n * m / (n + m) ** 2
-        likeness = ((left == right).mean(axis=1) - chance) / (1 - chance)
+        likeness = _likeness(*(_registers(batch.column(name)) for name in ("sketch_a", "sketch_b")),
+                             *(batch.column(name).to_numpy().astype(float) for name in ("size_a", "size_b")))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness)],
                                          names=["a", "b", "likeness"])
 
@@ -146,54 +153,88 @@ def _with_main_group(split: DataFrame) -> DataFrame:
         F.col("set_key").alias("a"), F.col("drawn.set_key").alias("b"))
 
 
-def _compare(block, percent: int) -> Callable:
-    """Links between a block of sets and every streamed set of another group.
+def _cells(members: DataFrame, weight: str, most: int) -> DataFrame:
+    """Every bucket's strays and members, dealt out so that each two meet in one cell.
 
-    The block's shingles form one sorted index, so common ones are counted, not paired.
+    Both sides of a bucket are cut into parts of about ``most`` total ``weight``, and a
+    cell holds one part of each: its strays (``asks``) and the members they may link to.
     """
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, owner, sizes, keys, groups = block.value
-        for batch in batches:
-            own, own_groups = (batch.column(name).to_numpy() for name in ("set_key", "group"))
-            found_a, found_b = [], []
-            for row, shingles in enumerate(batch.column("shingles")):
-                shingles = shingles.values.to_numpy()
-                begin = np.searchsorted(index, shingles, side="left")
-                count = np.searchsorted(index, shingles, side="right") - begin
-                places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-                common = np.bincount(owner[places], minlength=len(keys))
-                linked = np.flatnonzero((100 * common >= percent * (sizes + len(shingles) - common))
-                                        & (groups != own_groups[row]))
-                found_a.append(np.repeat(own[row], len(linked)))
-                found_b.append(keys[linked])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)) for found in (found_a, found_b)], names=["a", "b"])
-    return convert
-
-
-def _links_of_strays(strays: DataFrame, full_sets: DataFrame, groups: DataFrame,
+    parts = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(F.col("stray"), F.col(weight))) / most).alias("stray_parts"),
+        F.ceil(F.sum(weight) / most).alias("member_parts")).where("stray_parts > 0")
+    dealt = members.join(parts, "bucket")
+
+    def side(asks: bool, own: str, other: str) -> DataFrame:
+        return dealt.where("stray" if asks else "true").select(
+            *members.columns, F.lit(asks).alias("asks"),
+            F.pmod(F.xxhash64("set_key"), F.col(f"{own}_parts")).alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"))
+    return side(True, "stray", "member").unionByName(side(False, "member", "stray"))
+
+
+def _likely_members(percent: int) -> Callable:
+    """Of a cell, the strays and members whose sketches may reach the threshold together."""
+    def choose(cell: pa.Table) -> pa.Table:
+        registers = _registers(cell["sketch"])
+        sizes, groups, asks = (cell[name].to_numpy() for name in ("size", "group", "asks"))
+        sizes, members = sizes.astype(float), np.flatnonzero(~asks)
+        found = np.zeros(len(asks), bool)
+        for stray in np.flatnonzero(asks):
+            fit = members[(groups[members] != groups[stray])
+                          & (100 * np.minimum(sizes[members], sizes[stray])
+                             >= percent * np.maximum(sizes[members], sizes[stray]))]
+            likely = _likeness(registers[fit], registers[stray], sizes[fit], sizes[stray])
+            likely = fit[likely >= percent / 100 - SLACK]
+            found[likely] = True
+            found[stray] = len(likely) > 0
+        return cell.select(["bucket", "set_key"]).filter(pa.array(found))
+    return choose
+
+
+def _cell_links(percent: int) -> Callable:
+    """One link, if any, between each stray of a cell and each other group in it.
+
+    The strays' shingles form one sorted index, so common ones are counted, not paired.
+    """
+    def compare(cell: pa.Table) -> pa.Table:
+        keys, groups, asks = (cell[name].to_numpy() for name in ("set_key", "group", "asks"))
+        sets = cell["shingles"].combine_chunks()
+        strays = np.flatnonzero(asks)
+        sizes = np.array([len(sets[row]) for row in strays], np.int64)
+        index = np.concatenate([*(sets[row].values.to_numpy() for row in strays), np.zeros(0, np.int64)])
+        turn = np.argsort(index)
+        index, owner = index[turn], np.repeat(np.arange(len(strays)), sizes)[turn]
+        links = {}
+        for row in np.flatnonzero(~asks):
+            shingles = sets[row].values.to_numpy()
+            begin = np.searchsorted(index, shingles, side="left")
+            count = np.searchsorted(index, shingles, side="right") - begin
+            places = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            common = np.bincount(owner[places], minlength=len(strays))
+            linked = ((100 * common >= percent * (sizes + len(shingles) - common))
+                      & (groups[strays] != groups[row]))
+            links.update(((stray, groups[row]), keys[row]) for stray in keys[strays[linked]])
+        return pa.table({"a": pa.array([stray for stray, _ in links], pa.int64()),
+                         "b": pa.array(links.values(), pa.int64())})
+    return compare
+
+
+def _links_of_strays(split: DataFrame, classes: DataFrame, full_sets: DataFrame,
                      percent: int) -> DataFrame:
-    """All links between ``strays`` (set_key) and sets of other groups.
+    """Links between members of ``split`` buckets that join different groups.
 
-    Strays are few.  They are compared in blocks of bounded size with every candidate
-    set, so no pair is listed unless it is a link.
+    Sketches choose the members worth comparing, and full sets decide.
     """
-    spark = strays.sparkSession
-    grouped = stored(full_sets.join(groups, full_sets.set_key == groups.node, "left").select(
-        "set_key", "shingles", F.coalesce("component", "set_key").alias("group")), "grouped-sets")
-    strays = stored(grouped.join(strays.distinct(), "set_key", "left_semi"), "strays")
-    blocks = -(-strays.count() // STRAYS_AT_ONCE)
-    links = spark.createDataFrame([], "a long, b long")
-    for number in range(blocks):
-        rows = strays.where(F.pmod(F.xxhash64("set_key"), F.lit(blocks)) == number).toPandas()
-        sizes = np.array([len(shingles) for shingles in rows["shingles"]], np.int64)
-        index = np.concatenate([*rows["shingles"], np.zeros(0, np.int64)])
-        turn = np.argsort(index)
-        block = spark.sparkContext.broadcast(
-            (index[turn], np.repeat(np.arange(len(sizes)), sizes)[turn], sizes,
-             rows["set_key"].to_numpy(), rows["group"].to_numpy()))
-        links = links.union(stored(grouped.mapInArrow(_compare(block, percent), "a long, b long"), "links"))
-    return links
+    cell = ["bucket", "stray_part", "member_part"]
+    members = stored(split.select("bucket", "set_key", "group", (F.col("group") != F.col("main")).alias("stray"))
+                     .join(classes.select("set_key", "size"), "set_key").withColumn("one", F.lit(1)), "members")
+    likely = stored(
+        _cells(members.join(classes.select("set_key", "sketch"), "set_key"), "one", CELL_SKETCHES)
+        .groupBy(*cell).applyInArrow(_likely_members(percent), "bucket long, set_key long").distinct(),
+        "likely-members")
+    chosen = members.join(likely, ["bucket", "set_key"])
+    return (_cells(chosen, "size", CELL_SHINGLES).join(full_sets, "set_key")
+            .groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -256,8 +297,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     groups = connected(links)
     # Most strays join their bucket's main group through one member drawn from it.
     groups = connected(best_links(_with_main_group(_split_buckets(members, groups))), groups)
-    strays = _split_buckets(members, groups).where("group <> main").select("set_key")
-    groups = connected(_links_of_strays(strays, full_sets, groups, percent), groups)
+    groups = connected(_links_of_strays(_split_buckets(members, groups), classes, full_sets, percent), groups)
 
     labelled = classes.select("set_key", "id").join(
         groups, classes.set_key == groups.node, "left").select(
