@@ -204,7 +204,7 @@ def _cell_links(percent: int) -> Callable:
         index = np.concatenate([*(sets[row].values.to_numpy() for row in strays), np.zeros(0, np.int64)])
         turn = np.argsort(index)
         index, owner = index[turn], np.repeat(np.arange(len(strays)), sizes)[turn]
-        links = {}
+        found: list[np.ndarray] = []
         for row in np.flatnonzero(~asks):
             shingles = sets[row].values.to_numpy()
             begin = np.searchsorted(index, shingles, side="left")
@@ -213,9 +213,11 @@ def _cell_links(percent: int) -> Callable:
             common = np.bincount(owner[places], minlength=len(strays))
             linked = ((100 * common >= percent * (sizes + len(shingles) - common))
                       & (groups[strays] != groups[row]))
-            links.update(((stray, groups[row]), keys[row]) for stray in keys[strays[linked]])
-        return pa.table({"a": pa.array([stray for stray, _ in links], pa.int64()),
-                         "b": pa.array(links.values(), pa.int64())})
+            linked = strays[linked]
+            found.append(np.stack([keys[linked], np.full(len(linked), groups[row]), np.full(len(linked), keys[row])]))
+        links = np.concatenate([*found, np.zeros((3, 0), np.int64)], axis=1)
+        _, first = np.unique(links[:2], axis=1, return_index=True)
+        return pa.table({"a": links[0, first], "b": links[2, first]})
     return compare
 
 
