@@ -30,8 +30,8 @@ MANTISSA_BITS = 10
 #: The register estimate may lie this far below the threshold before a pair is dropped:
 #: five standard deviations at similarity 0.8.
 SLACK = 0.16
-#: Members of a bucket are compared in cells of about so many sketches or shingles a side.
-CELL_SKETCHES, CELL_SHINGLES = 2000, 2_000_000
+#: Members of a bucket are compared in cells of about so many shingles a side.
+CELL_SHINGLES = 2_000_000
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FLIPS = (_SEEDS[:BANDS * ROWS] >> np.uint64(32)).astype(np.uint32)
@@ -106,20 +106,14 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["bucket", "set_key"])
 
 
-def _likeness(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """Similarity from equal registers, less those that compression makes equal by chance."""
-    chance = 0.72 / (1 << MANTISSA_BITS) * n * m / (n + m) ** 2
-    return ((left == right).mean(axis=-1) - chance) / (1 - chance)
-
-
-def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
-
-
 def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similarity from equal registers, less those that compression makes equal by chance."""
     for batch in batches:
-        likeness = _likeness(*(_registers(batch.column(name)) for name in ("sketch_a", "sketch_b")),
-                             *(batch.column(name).to_numpy().astype(float) for name in ("size_a", "size_b")))
+        left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint16)
+                       .reshape(batch.num_rows, -1) for name in ("sketch_a", "sketch_b"))
+        n, m = (batch.column(name).to_numpy().astype(float) for name in ("size_a", "size_b"))
+        chance = 0.72 / (1 << MANTISSA_BITS) * n * m / (n + m) ** 2
+        likeness = ((left == right).mean(axis=1) - chance) / (1 - chance)
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness)],
                                          names=["a", "b", "likeness"])
 
@@ -153,44 +147,25 @@ def _with_main_group(split: DataFrame) -> DataFrame:
         F.col("set_key").alias("a"), F.col("drawn.set_key").alias("b"))
 
 
-def _cells(members: DataFrame, weight: str, most: int) -> DataFrame:
+def _cells(members: DataFrame) -> DataFrame:
     """Every bucket's strays and members, dealt out so that each two meet in one cell.
 
-    Both sides of a bucket are cut into parts of about ``most`` total ``weight``, and a
-    cell holds one part of each: its strays (``asks``) and the members they may link to.
+    Both sides of a bucket are cut into parts of about ``CELL_SHINGLES``, and a cell
+    holds one part of each: its strays (``asks``) and the members they may link to.
     """
     parts = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), F.col(weight))) / most).alias("stray_parts"),
-        F.ceil(F.sum(weight) / most).alias("member_parts")).where("stray_parts > 0")
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("size"))) / CELL_SHINGLES).alias("stray_parts"),
+        F.ceil(F.sum("size") / CELL_SHINGLES).alias("member_parts"))
     dealt = members.join(parts, "bucket")
 
     def side(asks: bool, own: str, other: str) -> DataFrame:
         return dealt.where("stray" if asks else "true").select(
-            *members.columns, F.lit(asks).alias("asks"),
+            "bucket", "set_key", "group", F.lit(asks).alias("asks"),
             F.pmod(F.xxhash64("set_key"), F.col(f"{own}_parts")).alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"))
     return side(True, "stray", "member").unionByName(side(False, "member", "stray"))
 
 
-def _likely_members(percent: int) -> Callable:
-    """Of a cell, the strays and members whose sketches may reach the threshold together."""
-    def choose(cell: pa.Table) -> pa.Table:
-        registers = _registers(cell["sketch"])
-        sizes, groups, asks = (cell[name].to_numpy() for name in ("size", "group", "asks"))
-        sizes, members = sizes.astype(float), np.flatnonzero(~asks)
-        found = np.zeros(len(asks), bool)
-        for stray in np.flatnonzero(asks):
-            fit = members[(groups[members] != groups[stray])
-                          & (100 * np.minimum(sizes[members], sizes[stray])
-                             >= percent * np.maximum(sizes[members], sizes[stray]))]
-            likely = _likeness(registers[fit], registers[stray], sizes[fit], sizes[stray])
-            likely = fit[likely >= percent / 100 - SLACK]
-            found[likely] = True
-            found[stray] = len(likely) > 0
-        return cell.select(["bucket", "set_key"]).filter(pa.array(found))
-    return choose
-
-
 def _cell_links(percent: int) -> Callable:
     """One link, if any, between each stray of a cell and each other group in it.
 
@@ -223,20 +198,11 @@ def _cell_links(percent: int) -> Callable:
 
 def _links_of_strays(split: DataFrame, classes: DataFrame, full_sets: DataFrame,
                      percent: int) -> DataFrame:
-    """Links between members of ``split`` buckets that join different groups.
-
-    Sketches choose the members worth comparing, and full sets decide.
-    """
-    cell = ["bucket", "stray_part", "member_part"]
+    """Links between members of ``split`` buckets that join different groups."""
     members = stored(split.select("bucket", "set_key", "group", (F.col("group") != F.col("main")).alias("stray"))
-                     .join(classes.select("set_key", "size"), "set_key").withColumn("one", F.lit(1)), "members")
-    likely = stored(
-        _cells(members.join(classes.select("set_key", "sketch"), "set_key"), "one", CELL_SKETCHES)
-        .groupBy(*cell).applyInArrow(_likely_members(percent), "bucket long, set_key long").distinct(),
-        "likely-members")
-    chosen = members.join(likely, ["bucket", "set_key"])
-    return (_cells(chosen, "size", CELL_SHINGLES).join(full_sets, "set_key")
-            .groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long"))
+                     .join(classes.select("set_key", "size"), "set_key"), "members")
+    return (_cells(members).join(full_sets, "set_key").groupBy("bucket", "stray_part", "member_part")
+            .applyInArrow(_cell_links(percent), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
