@@ -103,6 +103,25 @@ def repeat_applicants(applications: DataFrame) -> DataFrame:
             .where(F.col("application_count") >= 2))
 
 
+def candidate_activity(candidates: DataFrame, applications: DataFrame) -> DataFrame:
+    """Per stored candidate: applications, positions, mean score and active time.
+
+    Applications are first summed per (candidate, position), so a candidate with a
+    huge number of them reaches the join as one row.  Candidates without
+    applications have 0 counts and NULL measures.
+    """
+    pairs = applications.where(F.col("candidate_id").isNotNull()).groupBy("candidate_id", "position_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("score").cast("bigint")).alias("score_sum"),
+        F.count("score").alias("score_n"), F.min("submitted_at").alias("first"), F.max("submitted_at").alias("last"))
+    activity = pairs.groupBy("candidate_id").agg(
+        F.sum("n").alias("n"), F.count("position_id").alias("positions"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_n")).alias("mean_score"),
+        ((F.unix_micros(F.max("last")) - F.unix_micros(F.min("first"))) / 1_000_000).alias("active_seconds"))
+    return candidates.select(F.col("id").alias("candidate_id")).join(activity, "candidate_id", "left").select(
+        "candidate_id", F.coalesce("n", F.lit(0)).alias("application_count"),
+        F.coalesce("positions", F.lit(0)).alias("distinct_positions"), "mean_score", "active_seconds")
+
+
 def position_metrics_from_store(applications: DataFrame, candidates: DataFrame,
                                 positions: DataFrame) -> DataFrame:
     """Per-position metrics recomputed from stored applications.

@@ -155,6 +155,12 @@ def repeat_applicants(spark: SparkSession, root: str) -> DataFrame:
     return store.repeat_applicants(read_table(spark, root, "application"))
 
 
+def candidate_activity(spark: SparkSession, root: str) -> DataFrame:
+    """How often, for how many positions and how well each stored candidate applied."""
+    return store.candidate_activity(read_table(spark, root, "candidate"),
+                                    read_table(spark, root, "application"))
+
+
 def position_metrics_from_store(spark: SparkSession, root: str) -> DataFrame:
     """Per-position metrics recomputed from the store, as after deletes."""
     return store.position_metrics_from_store(read_table(spark, root, "application"),

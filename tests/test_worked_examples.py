@@ -75,6 +75,21 @@ def test_report(spark, store, report):
     assert sorted(map(tuple, report(spark, store).collect()), key=str) == sorted(EXPECTED[report], key=str)
 
 
+
+def test_section_status_warns_of_sections_without_data(spark, scratch_dir):
+    value = '{"score_range": 30, "application_count": 4}'
+    spark.sql(f"""SELECT 'applications_per_score_range' AS topic, 0L AS offset,
+                         TIMESTAMP '2024-03-01 10:00:00' AS timestamp, '{value}' AS value
+                  UNION ALL SELECT 'applications_per_position', 0L, TIMESTAMP '2024-03-01 10:00:00', '{{oops'
+                  """).write.parquet(f"{scratch_dir}/metric_updates.parquet")
+    found = {r.section: (r.record_count, r.warning)
+             for r in dashboard.dashboard_section_status(spark, scratch_dir).collect()}
+    assert found == {
+        "Applications per Score Range": (1, None),
+        "Applications per Position": (0, "No data available for Applications per Position"),
+        "Applications per Experience Years": (0, "No data available for Applications per Experience Years")}
+
+
 def test_dashboard_shows_sections_without_data(spark, store):
     rows = dashboard.dashboard_refresh(spark, store).collect()
     assert {(r.item, r.value) for r in rows if r.section == "overview" and r.measure == "total"} == {
