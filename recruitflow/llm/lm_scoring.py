@@ -1,179 +1,277 @@
 """Score texts with an n-gram language model learned from a corpus.
 
-Every training token is counted.  N-grams that make up at least a fixed share of all
-tokens form a compact trie, whose size that share bounds at any corpus size; each
-machine maps one copy.  Counts of the remaining, rare words stay distributed and join
-the words that need them, so plain word probabilities are exact throughout.
+Every word of the training texts counts, and every longer n-gram that occurs at least
+twice.  The model lies in shards by n-gram and no machine ever holds all of it.  Texts
+are kept in chunks; a chunk asks the shards for the totals of its distinct n-grams, gives
+its own counts with the question, and goes on to longer n-grams with the answers.  A
+common n-gram therefore costs its shard one entry per chunk, however often it occurs.
 """
 
 from __future__ import annotations
 
-import math
-import os
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from recruitflow.llm.ngram_trie import Trie
-from recruitflow.llm.spans import LOWER, SpanHasher, slices, text_bytes, word_spans
+from recruitflow.llm.spans import LOWER, SpanHasher, mix, slices, text_bytes, word_spans
 from recruitflow.llm.tables import keyed_texts, read, stored
 
 #: N-grams of up to this many words.
 ORDER = 2
-#: The trie keeps n-grams seen twice or more that make up this share of all tokens, so
-#: no level can have more than some three million.
-MIN_SHARE = 3e-7
+#: Longer n-grams count from this many occurrences on, at any size of the corpus.
+LEAST = 2
+#: Quarters taken from each n-gram's count for words not seen after its context.
+DISCOUNT = 3
 #: The token that ends every text.
 END = np.uint64(1)
-#: Tokens counted together within a task before they are passed on.
-COUNTED_TOGETHER = 1 << 21
+#: A chunk has about so many tokens, and a shard answers for at most four times as many.
+CHUNK_TOKENS = 1 << 20
+#: There are at least two to this power shards.
+SHARD_BITS = 8
+
+#: Keys of the number of training tokens and of distinct training words.
+_TOKENS, _WORDS = mix(np.arange(2, 4, dtype=np.uint64))
+_FACTOR, _MASS = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
+
+#: Keys with this chunk's share of each total, answered by the totals and by which of the
+#: keys this chunk is the one to report on.
+Question = tuple[np.ndarray, np.ndarray]
+Answer = tuple[np.ndarray, np.ndarray]
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each closed by ``END``, after one ``END``; and where those lie."""
+    """Word hashes of all texts, each closed by ``END``, and how many tokens each text has."""
     data, offsets = text_bytes(batch.column("text"))
     data = LOWER[data]
     starts, ends, firsts = word_spans(data, offsets)
-    closing = np.concatenate([[0], firsts[1:] + np.arange(1, len(firsts))])
-    tokens = np.full(len(starts) + len(firsts), END, np.uint64)
+    tokens = np.full(len(starts) + len(firsts) - 1, END, np.uint64)
     inside = np.ones(len(tokens), bool)
-    inside[closing] = False
+    inside[firsts[1:] + np.arange(len(firsts) - 1)] = False
     tokens[inside] = SpanHasher(data).spans(starts, ends)
-    return tokens, closing
+    return tokens, np.diff(firsts) + 1
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with equal bytes side by side, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = pa.decompress(packed[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, size).T).view(kind).ravel()
+
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as word numbers, frequent words first, with the hash of each word."""
+    partition, number = TaskContext.get().partitionId(), 0
 
-def _count(keys_of: Callable) -> Callable:
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(held))
-        heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
+    def chunk(held: list[tuple]) -> pa.RecordBatch:
+        tokens, lengths, trains, rows = zip(*held)
+        words, codes = np.unique(np.concatenate([[END], *tokens]), return_inverse=True)
+        turn = np.argsort(-np.bincount(codes))
+        rank = np.empty(len(turn), np.int64)
+        rank[turn] = np.arange(len(turn))
+        parts = [words[turn], rank[codes], np.concatenate(lengths), np.concatenate(trains).astype(np.int64)]
+        rows = pa.concat_arrays(rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys[heads].view(np.int64)), pa.array(np.diff(np.append(heads, len(keys))))],
-            names=["key", "count"])
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in slices(batches):
-            held.append(keys_of(*_tokens(batch)))
-            if sum(map(len, held)) >= COUNTED_TOGETHER:
-                yield counted(held)
-                held = []
-        if held and sum(map(len, held)):
-            yield counted(held)
+            [pa.array([(partition << 32) + number]), pa.array([len(codes)]),
+             pa.array([[_pack(part) for part in parts]], pa.list_(pa.binary())),
+             pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)],
+            names=["chunk", "n_tokens", "data", "rows"])
+
+    held: list[tuple] = []
+    for batch in slices(batches):
+        held.append((*_tokens(batch), batch.column("trains").to_numpy(zero_copy_only=False),
+                     batch.column("row")))
+        if sum(len(tokens) for tokens, *_ in held) >= CHUNK_TOKENS:
+            yield chunk(held)
+            held, number = [], number + 1
+    if held:
+        yield chunk(held)
+
+
+def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains: np.ndarray,
+                order: int) -> Generator[Question, Answer, dict[str, np.ndarray]]:
+    """Ask for all totals that the chunk's texts need, then return their scores.
+
+    Longer n-grams are looked at only where both their context and their last words are
+    frequent enough, since they cannot be more frequent.  Absolute discounting gives what
+    it takes from a context's n-grams to the shorter context.
+    """
+    tokens, keys = words[ids], words
+    breaks = np.concatenate([[0], np.cumsum(lengths)])
+    trained = np.concatenate([[0], np.repeat(trains, lengths)])
+    totals, reports = yield (np.append(keys, _TOKENS), np.append(
+        np.bincount(ids, trained, len(keys)).astype(np.int64), trained.sum()))
+    n_train, count, reports = totals[-1], totals[:-1], reports[:-1]
+    counts = single = count[ids]
+    asked, shares = np.array([_WORDS]), np.array([np.count_nonzero(reports & (count > 0))])
+    steps, answers = [], []
+    for level in range(2, order + 1):
+        context = counts[:-1].copy()
+        if level > 2:  # longer contexts never reach over the end of a text
+            context[breaks[:-1]] = 0
+        places = np.flatnonzero(context >= LEAST) + 1
+        likely = places[counts[places] >= LEAST]
+        grams, gram_ids = np.unique(mix(keys[ids[likely - 1]] * _FACTOR + tokens[likely]), return_inverse=True)
+        totals, reports = yield (np.concatenate([asked, grams]), np.concatenate(
+            [shares, np.bincount(gram_ids, trained[likely], len(grams)).astype(np.int64)]))
+        answers.append(totals[:len(asked)])
+        count, reports = totals[len(asked):], reports[len(asked):]
+
+        # Each frequent n-gram adds to its context's mass once, in the chunk that reports on it.
+        some_place = np.zeros(len(grams), np.int64)
+        some_place[gram_ids] = likely
+        adds = reports & (count >= LEAST)
+        mass = np.bincount(ids[some_place[adds] - 1], 4 * count[adds] - DISCOUNT, len(keys))
+        needed = np.zeros(len(keys), bool)
+        needed[ids[places - 1]] = True
+        slot = np.cumsum(needed) - 1
+        asked, shares = mix(keys[needed] ^ _MASS), mass[needed].astype(np.int64)
+
+        counts = np.zeros(len(tokens), np.int64)
+        counts[likely] = count[gram_ids]
+        steps.append((places, context[places - 1], counts[places], slot[ids[places - 1]]))
+        keys, ids = grams, np.zeros(len(tokens), np.int64)
+        ids[likely] = gram_ids
+    totals, _ = yield asked, shares
+    answers.append(totals)
+
+    plain = (single + 1) / (n_train + answers[0][0] + 1)
+    chance = plain.copy()
+    for (places, context, count, slot), mass in zip(steps, answers[1:]):
+        own = np.where(count >= LEAST, (count - DISCOUNT / 4) / context, 0)
+        rest = np.maximum(1 - mass[slot] / 4 / context, 1e-9)
+        chance[places] = own + rest * chance[places]
+    of_texts = lambda values: np.add.reduceat(values[1:], breaks[:-1])
+    return {"n_tokens": lengths, "n_known": of_texts((single > 0).astype(np.int64)),
+            "train_tokens": np.full(len(lengths), n_train),
+            "base_score": of_texts(np.log10(plain)), "score": of_texts(np.log10(chance))}
+
+
+def _shards(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' order by shard, and the shards in that order."""
+    shards = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
+    turn = np.argsort(shards, kind="stable")
+    return turn, shards[turn].astype(np.int64)
+
+
+def _resumed(table: pa.Table, answered: int, order: int,
+             bits: int) -> Question | dict[str, np.ndarray]:
+    """The chunk's question after those ``answered`` in ``table``, or its scores."""
+    steps, shards = (table[name].to_numpy() for name in ("step", "shard"))
+    start = int(np.flatnonzero(steps == 0)[0])
+    words, *others = table["data"][start].as_py()
+    reading = _read_chunk(_unpack(words, np.uint64), *map(_unpack, others), order)
+    question = next(reading)
+    for step in range(1, answered + 1):
+        rows = np.flatnonzero(steps == step)
+        rows = rows[np.argsort(shards[rows])]
+        found = np.concatenate([np.zeros(0, np.int64), *(
+            _unpack(table["data"][int(row)].as_py()[0]) for row in rows)])
+        answer = np.empty_like(found)
+        answer[_shards(question[0], bits)[0]] = found
+        try:
+            question = reading.send((answer >> 1, answer & 1 == 1))
+        except StopIteration as end:
+            return end.value
+    return question
+
+
+def _ask(answered: int, order: int, bits: int) -> Callable:
+    def convert(table: pa.Table) -> pa.Table:
+        keys, shares = _resumed(table, answered, order, bits)
+        turn, shards = _shards(keys, bits)
+        heads = np.flatnonzero(np.diff(shards, prepend=-1))
+        parts = [turn[begin:end] for begin, end in zip(heads, [*heads[1:], len(turn)])]
+        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()),
+                         "shard": shards[heads], "keys": pa.array([_pack(keys[part]) for part in parts], pa.binary()),
+                         "shares": pa.array([_pack(shares[part]) for part in parts], pa.binary())})
+    return convert
+
+
+def _answer(step: int) -> Callable:
+    """Totals of a shard's keys for every chunk; the lowest bit marks one chunk per key."""
+    def convert(table: pa.Table) -> pa.Table:
+        asked = [_unpack(keys.as_py(), np.uint64) for keys in table["keys"]]
+        shares = np.concatenate([_unpack(share.as_py()) for share in table["shares"]])
+        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+        answers = 2 * np.bincount(place, shares, len(keys)).astype(np.int64)[place]
+        one = np.zeros(len(keys), np.int64)
+        one[place] = np.arange(len(place))
+        answers[one] += 1
+        parts = np.split(answers, np.cumsum([len(part) for part in asked])[:-1])
+        return pa.table({"chunk": table["chunk"], "step": np.full(len(parts), step), "shard": table["shard"],
+                         "data": pa.array([[_pack(part)] for part in parts], pa.list_(pa.binary()))})
     return convert
 
 
-def _mapped(name: str) -> Callable[[], Trie]:
-    """Load the model once per Python worker, from the copy Spark put on its machine."""
-    models: list[Trie] = []
-
-    def get() -> Trie:
-        if not models:
-            models.append(Trie.load(SparkFiles.get(name)))
-        return models[0]
-    return get
-
-
-def _published(spark: SparkSession, trie: Trie) -> Callable[[], Trie]:
-    name = f"ngrams-{uuid.uuid4().hex}"
-    path = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), name)
-    trie.save(path)
-    spark.sparkContext.addFile(path)
-    return _mapped(name)
-
-
-def train(texts: DataFrame, order: int = ORDER,
-          min_share: float = MIN_SHARE) -> tuple[Callable[[], Trie], DataFrame]:
-    """The model, as a function that tasks call, and the count of every training word."""
-    spark = texts.sparkSession
-    counts = stored(texts.select("text").mapInArrow(
-        _count(lambda tokens, closing: tokens[1:]), "key long, count long")
-        .groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(2, math.ceil(total * min_share))
-
-    def frequent(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        kept = table.where(F.col("count") >= least).toPandas()
-        return kept["key"].to_numpy(np.int64).view(np.uint64), kept["count"].to_numpy(np.int64)
-
-    trie = Trie.of_words(*frequent(counts), total, distinct)
-    model = _published(spark, trie)
-    for _ in range(2, order + 1):
-        def keys_of(tokens: np.ndarray, closing: np.ndarray, model=model) -> np.ndarray:
-            words = model().word_ids(tokens)
-            contexts = model().contexts(words, closing)
-            known = (contexts >= 0) & (words >= 0)
-            return model().keys(contexts[known], words[known])
-        grams = (texts.select("text").mapInArrow(_count(keys_of), "key long, count long")
-                 .groupBy("key").agg(F.sum("count").alias("count")))
-        trie = trie.grown(*frequent(grams))
-        model = _published(spark, trie)
-    return model, counts
-
-
-def _score(model: Callable[[], Trie]) -> Callable:
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            trie = model()
-            tokens, closing = _tokens(batch)
-            words = trie.word_ids(tokens)
-            score = trie.score(words, closing)[1:]
-            tokens, words = tokens[1:], words[1:]
-            known = words >= 0
-            plain = np.zeros(len(words))
-            plain[known] = trie.plain(trie.arrays["counts1"][words[known]])
-            heads = closing[:-1]
-            rare = np.concatenate([[0], np.cumsum(~known)])[np.append(heads, len(words))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("row_key"), pa.array(np.diff(closing)),
-                 pa.array(np.add.reduceat(plain, heads)), pa.array(np.add.reduceat(score, heads)),
-                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()),
-                                          pa.array(tokens[~known].view(np.int64)))],
-                names=["row", "row_key", "n_tokens", "plain", "score", "rare"])
+def _score(order: int, bits: int) -> Callable:
+    def convert(table: pa.Table) -> pa.Table:
+        start = int(np.flatnonzero(table["step"].to_numpy() == 0)[0])
+        rows = table["rows"][start].values
+        scores = _resumed(table, order + 1, order, bits)
+        return pa.table({"row": rows, **scores}).filter(rows.is_valid())
     return convert
 
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", order: int = ORDER,
-                min_share: float = MIN_SHARE) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text",
+                order: int = ORDER) -> DataFrame:
     """log10 probabilities of every text under a model of the texts in ``training``.
 
-    Tokens are words parted by ASCII white space, A-Z as a-z, and one end per text.
+    ``training`` is a table, or a condition on ``docs`` for a model of some of its own
+    rows.  Tokens are words parted by ASCII white space, A-Z as a-z, and one end per text.
     Returns ``row`` (a struct of all input columns but the text), ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (each token by
     its own count, plus one) and ``score`` (each token after those before it).  One row
     per input row.  A null text is empty, and so is a single end.
     """
-    model, counts = train(training.select(F.col(f"`{text}`").alias("text")), order, min_share)
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    texts = keyed_texts(docs, text)
-    row_type = texts.schema["row"].dataType.simpleString()
-    scored = stored(texts.mapInArrow(
-        _score(model), f"row {row_type}, row_key long, n_tokens long, plain double, score double, "
-                       "rare array<long>"), "scores")
-    count = F.coalesce("count", F.lit(0))
-    rare = (scored.select("row_key", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("row_key").agg(
-                F.sum(F.log10((count + 1) / F.lit(float(total + distinct + 1)))).alias("rare_score"),
-                F.count("count").alias("rare_known"), F.count("*").alias("joined")))
-    # Rows that repeat in every column share a key, so their sums come several times over.
-    copies = F.col("joined") / F.size("rare")
-    more = F.coalesce(F.col("rare_score") / copies, F.lit(0.0))
-    known = F.coalesce(F.col("rare_known") / copies, F.lit(0)).cast("long")
-    return scored.join(rare, "row_key", "left").select(
-        "row", "n_tokens", (F.col("n_tokens") - F.size("rare") + known).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("plain") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+    if isinstance(training, Column):
+        others = [F.col(f"`{name}`") for name in docs.columns if name != text]
+        row = F.struct(*others) if others else F.struct(F.lit(True).alias("present"))
+        texts = docs.select(row.alias("row"), F.col(f"`{text}`").cast("string").alias("text"),
+                            F.coalesce(training, F.lit(False)).alias("trains"))
+    else:
+        texts = keyed_texts(docs, text).select("row", "text", F.lit(False).alias("trains"))
+        texts = texts.unionByName(training.select(
+            F.lit(None).cast(texts.schema["row"].dataType).alias("row"),
+            F.col(f"`{text}`").cast("string").alias("text"), F.lit(True).alias("trains")))
+    row_type = texts.schema["row"].dataType
+    chunks = stored(texts.mapInArrow(_chunks, StructType([
+        StructField("chunk", LongType()), StructField("n_tokens", LongType()),
+        StructField("data", ArrayType(BinaryType())), StructField("rows", ArrayType(row_type))])), "chunks")
+    n_tokens = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    bits = max(SHARD_BITS, (n_tokens // (4 * CHUNK_TOKENS)).bit_length())
+
+    start = chunks.select("chunk", F.lit(0).cast("long").alias("step"), F.lit(0).cast("long").alias("shard"),
+                          "data", "rows")
+    known = start.drop("rows")
+    answers = []
+    for step in range(1, order + 2):
+        questions = known.groupBy("chunk").applyInArrow(
+            _ask(step - 1, order, bits), "chunk long, shard long, keys binary, shares binary")
+        answers.append(stored(questions.groupBy("shard").applyInArrow(
+            _answer(step), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
+        known = known.unionByName(answers[-1])
+    for answer in answers:
+        start = start.unionByName(answer, allowMissingColumns=True)
+    return start.groupBy("chunk").applyInArrow(_score(order, bits), StructType([
+        StructField("row", row_type), *(StructField(name, LongType()) for name in
+                                        ("n_tokens", "n_known", "train_tokens")),
+        *(StructField(name, DoubleType()) for name in ("base_score", "score"))]))
 
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents; a seventh of them, by id, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    scored = score_texts(docs, docs.where(~held_out))
+    scored = score_texts(docs, ~held_out)
     return scored.select("row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"
                          ).withColumn("held_out", held_out)

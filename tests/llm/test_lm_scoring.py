@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recruitflow.llm.lm_scoring import score_texts
 from recruitflow.llm.ngram_trie import EliasFano
@@ -82,3 +83,22 @@ def test_repeated_rows_and_empty_tables(spark):
     assert found[0].base_score == pytest.approx(math.log10(3 / 6) + math.log10(1 / 6) + math.log10(2 / 6))
     assert score_texts(docs, docs.limit(0)).count() == 3
     assert score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_rare_ngrams_keep_their_context_in_a_large_corpus(spark):
+    common = " ".join(["filler"] * 1000)
+    rows = [(i, common) for i in range(7000)] + [(i, "red green blue") for i in range(7000, 7002)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    asked = spark.createDataFrame([(1, "red green blue"), (2, "blue green red")], "doc_id long, text string")
+    known, mixed = (r.score for r in score_texts(asked, docs).orderBy("row.doc_id").collect())
+    # Each later token follows both its contexts two times of two.
+    assert known > mixed + 10
+    first = math.log10(1.25 / 7002 + 3 * .75 / 7002 * 3 / 7_014_015)
+    assert known == pytest.approx(first + 3 * math.log10(1 - .375 ** 2), abs=0.01)
+
+
+def test_a_condition_trains_on_own_rows(spark):
+    docs = spark.createDataFrame([(i, f"a b{i % 3} c a b{i % 5}") for i in range(40)] + [(None, None)],
+                                 "doc_id long, text string")
+    by_table = score_texts(docs, docs.where("doc_id < 30")).orderBy("row.doc_id").collect()
+    assert score_texts(docs, F.col("doc_id") < 30).orderBy("row.doc_id").collect() == by_table
