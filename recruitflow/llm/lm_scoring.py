@@ -22,7 +22,7 @@ from recruitflow.llm.spans import LOWER, SpanHasher, mix, slices, text_bytes, wo
 from recruitflow.llm.tables import keyed_texts, read, stored
 
 #: N-grams of up to this many words.
-ORDER = 2
+ORDER = 3
 #: Longer n-grams count from this many occurrences on, at any size of the corpus.
 LEAST = 2
 #: Quarters taken from each n-gram's count for words not seen after its context.

@@ -102,3 +102,10 @@ def test_a_condition_trains_on_own_rows(spark):
                                  "doc_id long, text string")
     by_table = score_texts(docs, docs.where("doc_id < 30")).orderBy("row.doc_id").collect()
     assert score_texts(docs, F.col("doc_id") < 30).orderBy("row.doc_id").collect() == by_table
+
+
+def test_the_word_before_the_last_counts(spark):
+    docs = spark.createDataFrame([(i, "a x b" if i % 2 else "c x d") for i in range(100)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a x b"), (2, "a x d")], "doc_id long, text string")
+    usual, odd = (r.score for r in score_texts(asked, docs).orderBy("row.doc_id").collect())
+    assert usual > odd + 1
