@@ -28,8 +28,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The least ``doc_id`` of each group stays, and one row only where several have it."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.monotonically_increasing_id().alias("number"))
+    keyed = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("document")), "keyed-documents")
+    kept = near_duplicate_groups(keyed.select("key", "document.text"), "key").where("kept").select("id.number")
+    return keyed.join(kept, F.col("key.number") == F.col("number"), "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

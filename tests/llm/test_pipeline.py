@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_near_duplicates
 
 
 def test_stages(spark, scratch_dir):
@@ -45,3 +45,23 @@ def test_stages(spark, scratch_dir):
     assert set(left["repeated passages"]) - set(left["benchmark passages"]) == {102}
     for _, stage in STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def words(seed: int, n: int) -> str:
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choice("abcdefghijkl") for _ in range(6)) for _ in range(n))
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_one_of_several_equal_rows_keeps_its_text(spark, scratch_dir):
+    near = words(2, 100)
+    docs = documents(spark, [(1, words(1, 80)), (1, words(1, 80)), (None, near), (None, near + " more"),
+                             (None, words(3, 80)), (5, words(4, 80)), (5, words(5, 80))])
+    kept = keep_one_of_near_duplicates(spark, docs.repartition(3), scratch_dir)
+    left = [(r.doc_id, r.text) for r in cut_repeated_passages(spark, kept, scratch_dir).collect()]
+    assert len(left) == 5 and all(len(text) > 500 for _, text in left)
+    assert sorted(i or 0 for i, _ in left) == [0, 0, 1, 5, 5]
