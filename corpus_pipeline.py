@@ -46,9 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = benchmark_overlap(docs.select("doc_id", "text"), read(spark, folder, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("row.doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    """Each row is judged by its own text, whatever other rows share its ``doc_id``."""
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    found = benchmark_overlap(whole, read(spark, folder, "benchmark"))
+    return found.where("n_hit = 0").select("row.document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

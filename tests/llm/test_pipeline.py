@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_near_duplicates
+from corpus_pipeline import (STAGES, cut_repeated_passages, drop_benchmark_texts,
+                             keep_one_of_near_duplicates)
 
 
 def test_stages(spark, scratch_dir):
@@ -65,3 +66,13 @@ def test_one_of_several_equal_rows_keeps_its_text(spark, scratch_dir):
     left = [(r.doc_id, r.text) for r in cut_repeated_passages(spark, kept, scratch_dir).collect()]
     assert len(left) == 5 and all(len(text) > 500 for _, text in left)
     assert sorted(i or 0 for i, _ in left) == [0, 0, 1, 5, 5]
+
+
+def test_clean_rows_stay_beside_benchmark_texts_with_their_id(spark, scratch_dir):
+    question = words(6, 20)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    docs = documents(spark, [(None, f"before {question} after"), (None, "clean one"), (7, question), (7, "clean two")])
+    left = drop_benchmark_texts(spark, docs, scratch_dir)
+    assert left.dtypes == docs.dtypes
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean one"), (7, "clean two")}
