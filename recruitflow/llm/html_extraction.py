@@ -41,19 +41,29 @@ _AROUND = frozenset(
     "replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription teaser toolbar widget".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: An element named only in part after such a part is read if it has so many times the
+#: running text that the page has without it.
+_MOST = 10
 
 
 class _Element:
-    __slots__ = ("tag", "path", "dropped", "container", "link", "parent", "score")
+    __slots__ = ("tag", "path", "dropped", "container", "link", "parent", "score",
+                 "around", "wrapper", "part", "outer", "read", "own", "size", "left")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.parent, self.score = tag, parent, 0.0
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
-        words = {word.lower() for value in names.values() for word in _WORD.findall(value)}
+        kinds = [{word.lower() for word in _WORD.findall(kind)}
+                 for value in names.values() for kind in value.split()]
         within = parent is not None and parent.tag in ("article", "main")
-        self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or (
-            tag == "header" and not within) or (tag not in ("html", "body", "article", "main")
-                                                and bool(words & _AROUND))
+        self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or (tag == "header" and not within)
+        self.around = any(words & _AROUND for words in kinds)
+        # "has-sidebar" may well name what is beside the sidebar, but "sidebar" does not.
+        self.wrapper = self.around and not any(words and words <= _AROUND for words in kinds)
+        self.part = self.outer = parent.part if parent else None
+        self.read, self.own, self.size, self.left = False, 0, 0, 0
+        if self.around and tag not in ("html", "body", "article", "main"):
+            self.part = self
         self.link = tag == "a" or bool(parent and parent.link)
         self.path = parent.path if parent else "/html"
         self.container = parent.container if parent else self
@@ -63,10 +73,46 @@ class _Element:
             self.container = self
 
 
+def _without_surroundings(parts: list[tuple[_Element, str]], named: list[_Element],
+                          articles: list[_Element]) -> list[tuple[_Element, str]]:
+    """Drop ``named``, the parts named as surroundings, unless the article is inside them.
+
+    It is where a main element is.  An element named so only in part also has it if it
+    holds the page's only article, or if hardly any running text is left without it.
+    """
+    if not named:
+        return parts
+    alone = [element for element in articles if element.tag == "article" and not element.around]
+    for element in articles:
+        part = element.part if element.tag == "main" else None
+        while part and not part.read:
+            part.read, part = True, part.outer
+    part = alone[0].part if len(alone) == 1 else None
+    while part:
+        part.read, part = part.read or part.wrapper, part.outer
+
+    plain = 0
+    for element, text in parts:
+        size = 0 if element.link else len(text.strip())
+        if element.part:
+            element.part.own += size
+        else:
+            plain += size
+    for part in reversed(named):
+        part.size += part.own
+        if part.outer:
+            part.outer.size += part.size
+    for part in named:  # outer ones come first
+        part.left = part.outer.left + part.outer.own if part.outer else plain
+        part.read = (part.outer is None or part.outer.read) and (
+            part.read or part.wrapper and part.size > _MOST * part.left)
+    return [(element, text) for element, text in parts if element.part is None or element.part.read]
+
+
 def text_parts(html: str) -> list[tuple[_Element, str]]:
     """The page's text in order, each piece with its element; a block's edge is a space."""
     root = _Element("html", "", None)
-    stack, parts, place = [root], [], 0
+    stack, parts, named, articles, place = [root], [], [], [], 0
 
     def add(text: str) -> None:
         if text and not stack[-1].dropped:
@@ -101,8 +147,12 @@ def text_parts(html: str) -> list[tuple[_Element, str]]:
                 if stack[depth].tag in _CONTAINERS or stack[depth].tag in ("ul", "ol"):
                     break
             stack.append(_Element(tag, found[3], stack[-1]))
+            if stack[-1].part is stack[-1]:
+                named.append(stack[-1])
+            if tag in ("article", "main") and not stack[-1].dropped:
+                articles.append(stack[-1])
     add(unescape(html[place:]))
-    return parts
+    return _without_surroundings(parts, named, articles)
 
 
 def best_path(parts: list[tuple[_Element, str]]) -> str:

@@ -43,3 +43,16 @@ def test_a_host_outvotes_a_page_with_a_long_side_text(spark):
     rows = [(i, "https://news.example/" + str(i), usual) for i in range(5)] + [(9, "https://news.example/9", odd)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
     assert {r.row.page_id: r.main_text for r in found.collect()}[9] == "Brief."
+
+
+def test_wrappers_named_after_a_sidebar_or_comments_keep_their_article(spark):
+    comments = f"<div class='comments-area'><article class='comment'><p>{'No comment. ' * 20}</p></article></div>"
+    bodies = [f"<div class='content-sidebar-wrap'><main><article><p>{WORDS}</p></article></main></div>",
+              f"<div class='sidebar'><main><p>{WORDS}</p></main></div>",
+              f"<div class='has-sidebar'><article><p>{WORDS}</p></article><div class='sidebar'>No side</div></div>",
+              f"<div class='no-comments'><div class='story'><p>{WORDS}</p></div></div>",
+              f"<div class='has-sidebar'><div class='story'><p>{WORDS}</p></div>{comments}</div>",
+              f"<div class='story'><p>{WORDS}</p></div>{comments}"]
+    rows = [(i, f"http://host{i}.example/a", page(body)) for i, body in enumerate(bodies)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.row.page_id: r.main_text for r in found} == dict.fromkeys(range(len(bodies)), WORDS)
