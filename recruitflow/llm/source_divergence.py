@@ -38,6 +38,8 @@ PARTIAL = "lang string, source string, term string, n long, documents long"
 
 
 def _count_slice(batch: pa.RecordBatch) -> pa.Table:
+    # Copied, because ascii_lower misreads large strings that start within a buffer.
+    batch = batch.take(pa.array(np.arange(batch.num_rows)))
     words = pc.split_pattern_regex(pc.ascii_lower(batch.column("text").cast(pa.large_string())), SEPARATORS)
     terms = pc.list_flatten(words)
     whole = pc.not_equal(terms, "")

@@ -50,6 +50,13 @@ def test_matches_plain_computation(spark, monkeypatch):
     assert set(rows) == expected(docs, 20)
 
 
+def test_texts_counted_in_several_slices(spark):
+    text = "ünï çödé 中文 " * 40_000
+    docs = spark.createDataFrame([("en", source, text) for source in "abcabc"], "lang string, source string, text string")
+    found = term_divergence(docs.coalesce(1), min_documents=6).collect()
+    assert {(r.part, r.value) for r in found} == {("pair", 0)} and len(found) == 6
+
+
 def test_shares_are_exact_for_huge_counts():
     counts = np.array([0, 7, 10**13, 8 * 10**14 + 3])
     total = int(counts.sum())
