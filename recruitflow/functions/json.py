@@ -7,7 +7,9 @@ a JSON object (NULL, empty, truncated, ``[]``, ``null``) decodes to a row
 whose fields are all NULL, with the object flag false.
 
 The parser stops at the end of the first value, so the text is read as the
-only element of an array: anything after the object makes the array invalid.
+only element of an array, followed by a second array that holds the text's
+own hash.  Whatever follows the object either makes this invalid or changes
+its shape, because no text can close the arrays and name its own hash.
 
 Whether text is an object is settled by the single parse for nearly every
 row.  Only rows the parser flags as corrupt (malformed text or a mistyped
@@ -18,13 +20,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType, VariantType
 
 from recruitflow.functions.text import parse_utc_timestamp
 
 _CORRUPT = "_corrupt_record"
 _PARSED = "_parsed"
-_ONLY = "_only"
+_PARTS, _SEAL = "_parts", "_seal"
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -35,23 +37,32 @@ _OPTIONS = {
 _NOT_TEXT = r"\A(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{](?s:.*))\z"
 
 
-def _as_element(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_ONLY}":['), text, F.lit("]}"))
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_PARTS}":[['), text, F.lit(f'],[{{"{_SEAL}":"'), _seal(text), F.lit('"}]]}'))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is a valid JSON object; never NULL."""
-    read = F.from_json(_as_element(text), f"{_ONLY} array<map<string, string>>", _OPTIONS)
-    return _one_object(read.getField(_ONLY))
+    read = F.from_json(_sealed(text), f"{_PARTS} array<array<map<string, string>>>", _OPTIONS)
+    return _one_object(read.getField(_PARTS), text)
+
+
+def _element(parts: Column, part: int) -> Column:
+    return F.get(F.get(parts, F.lit(part)), F.lit(0))
 
 
-def _one_object(elements: Column) -> Column:
-    return F.coalesce((F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull(), F.lit(False))
+def _one_object(parts: Column, text: Column) -> Column:
+    alone = (F.size(parts) == 2) & (F.size(F.get(parts, F.lit(0))) == 1) & _element(parts, 0).isNotNull()
+    return F.coalesce(alone & (_element(parts, 1).getItem(_SEAL) == _seal(text)), F.lit(False))
 
 
 def _sent_as_text(value: Column, name: str, text: Column) -> Column:
     """``value``, or NULL where field ``name`` of the object held no JSON string."""
-    field = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    field = F.from_json(text, StructType([StructField(name, VariantType())]), _OPTIONS).getField(name)
     return F.when(value.rlike(_NOT_TEXT),
                   F.when(F.schema_of_variant(field) == "STRING", value)).otherwise(value)
 
@@ -66,7 +77,8 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
     # Times are read as text first: the parser would take numbers and bare clock times.
     read_as = [StructField(f.name, StringType()) if f.dataType == TimestampType() else f
                for f in schema.fields]
-    with_corrupt = StructType([StructField(_ONLY, ArrayType(StructType(read_as))),
+    element = StructType([*read_as, StructField(_SEAL, StringType())])
+    with_corrupt = StructType([StructField(_PARTS, ArrayType(ArrayType(element))),
                                StructField(_CORRUPT, StringType())])
     # The parse is produced by a generator (inline of a one-element array).
     # Filters on decoded fields cannot be pushed below a generator, so the
@@ -74,10 +86,10 @@ def decode_object(df: DataFrame, text: str, schema: StructType,
     # however many fields a later filter reads.
     parsed = df.select(*keep, F.inline(F.array(F.struct(
         F.col(text).alias("_text"),
-        F.from_json(_as_element(F.col(text)), with_corrupt, _OPTIONS).alias(_PARSED)))))
-    elements = F.col(_PARSED).getField(_ONLY)
-    p = F.get(elements, F.lit(0))
-    is_object = (F.when(F.col(_PARSED).getField(_CORRUPT).isNull(), _one_object(elements))
+        F.from_json(_sealed(F.col(text)), with_corrupt, _OPTIONS).alias(_PARSED)))))
+    parts = F.col(_PARSED).getField(_PARTS)
+    p = _element(parts, 0)
+    is_object = (F.when(F.col(_PARSED).getField(_CORRUPT).isNull(), _one_object(parts, F.col("_text")))
                  .otherwise(is_json_object(F.col("_text"))))
     out = parsed.withColumn("_is_object", is_object)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from recruitflow.functions.json import decode_object
 from recruitflow.functions.scoring import application_score
-from recruitflow.operators.joins import bounded_dimension, require_rows
+from recruitflow.operators.joins import bounded_dimension, one_row_value, require_rows
+from recruitflow.operators.numbering import numbered
 from recruitflow.schemas import CANDIDATE_COLUMNS, CANDIDATE_MESSAGE_VALUE
 
 SUBMITTED = "submitted"
@@ -132,6 +133,21 @@ def judge_submissions(submissions: DataFrame, candidates: DataFrame,
         *[F.col(c).alias(f"message_{c}") for c in CANDIDATE_COLUMNS])
 
 
+def with_free_ids(accepted: DataFrame, used: DataFrame) -> DataFrame:
+    """``seq`` and ``application_id`` of accepted submissions, none of them in ``used(id)``.
+
+    An application keeps its own id if that is free.  The others get the numbers
+    after the largest id in use or wanted, in the order of ``seq``.
+    """
+    wanted = accepted.select("seq", "application_id")
+    taken = used.select(F.col("id").alias("application_id"))
+    top = one_row_value(taken.unionByName(wanted.select("application_id"))
+                        .agg(F.max("application_id").alias("id"))).getField("id")
+    moved = numbered(wanted.join(taken, "application_id", "left_semi"), "seq", "_number")
+    return wanted.join(taken, "application_id", "left_anti").select("seq", "application_id").unionByName(
+        moved.select("seq", (top + F.col("_number")).alias("application_id")))
+
+
 def accepted_applications(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*APPLICATION_OUTPUT)
 

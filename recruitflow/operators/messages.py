@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recruitflow.functions.json import decode_object, is_json_object
+from recruitflow.functions.text import parse_utc_timestamp
 from recruitflow.schemas import APPLICATION_MESSAGE_VALUE, CANDIDATE_COLUMNS, METRIC_UPDATE_VALUE
 
 RECORD_KEYS = ["partition", "offset", "timestamp"]
@@ -44,12 +45,12 @@ def decode_application_messages(records: DataFrame, fields: list[str] | None = N
 
 
 def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cast text time columns to timestamps; unreadable text becomes NULL.
+    """Read text time columns as UTC timestamps; text without a full date and time becomes NULL.
 
     Columns that already are timestamps are left as they are.
     """
     types = dict(df.dtypes)
-    return df.withColumns({c: F.col(c).try_cast("timestamp") for c in columns
+    return df.withColumns({c: parse_utc_timestamp(F.col(c)) for c in columns
                            if types.get(c) == "string"})
 
 

@@ -57,6 +57,28 @@ def applications_per_experience_years(apps: DataFrame) -> DataFrame:
             .groupBy("experience_years_range").agg(F.count("id").alias("application_count")))
 
 
+#: The group column of each metric's changelog topic.
+TOPIC_GROUPS = {
+    "applications_per_position": "position_id",
+    "applications_per_score_range": "score_range",
+    "applications_per_experience_years": "experience_years_range",
+}
+
+
+def counts_by_topic(apps: DataFrame) -> DataFrame:
+    """``topic``, ``group_id`` and ``application_count`` of all three metrics, from one pass.
+
+    Records are first counted per combination of the three groups, a few hundred
+    rows; only those are then listed once per metric.
+    """
+    combined = (with_experience_band(with_score_band(apps)).groupBy(*TOPIC_GROUPS.values())
+                .agg(F.count("id").alias("n")))
+    groups = F.array(*(F.struct(F.lit(topic).alias("topic"), F.col(column).alias("group_id"))
+                       for topic, column in TOPIC_GROUPS.items()))
+    return (combined.select("n", F.inline(groups)).groupBy("topic", "group_id")
+            .agg(F.sum("n").alias("application_count")))
+
+
 def distinct_applicants_per_position(apps: DataFrame) -> DataFrame:
     """Per position: count of ids and exact number of distinct ids.
 
@@ -73,9 +95,8 @@ def approx_distinct_applicants_per_position(apps: DataFrame, rsd: float = 0.01)
     """Per position: exact count of ids and a HyperLogLog++ distinct estimate.
 
     With a relative standard deviation of 1% an error of 5% is five standard
-    deviations away; small groups are counted exactly by the sketch's
-    sparse form, and a group without ids estimates 0.  The sketch is a fixed
-    few kilobytes per group whatever the topic size.
+    deviations away, and a group without ids estimates 0.  The sketch is a
+    fixed few kilobytes per group whatever the topic size.
     """
     return apps.groupBy(*POSITION_KEYS).agg(
         F.count("id").alias("application_count"),

@@ -94,6 +94,12 @@ def _typed_candidate_columns() -> list[Column]:
     return [typed.get(c, F.col(c)) for c in CANDIDATE_COLUMNS]
 
 
+def stored_form_columns() -> list[Column]:
+    """The candidate columns with ids in stored form: lower-case and hyphenated."""
+    return [normalize_uuid(F.col("id")).alias("id") if name == "id" else column
+            for name, column in zip(CANDIDATE_COLUMNS, _typed_candidate_columns())]
+
+
 def _violations() -> Column:
     """Array of (column_name, rule) structs a flattened answer breaks."""
     rules = [
@@ -141,43 +147,39 @@ def _well_formed(responses: DataFrame) -> DataFrame:
     return fields.withColumn("early_reason", early).drop("_broken")
 
 
-def _first_claims(rows: DataFrame, key: str) -> DataFrame:
-    """The earliest (fetched_at, response_id) of each non-NULL ``key``.
+def well_formed_candidates(responses: DataFrame) -> DataFrame:
+    """Well-formed answers as candidates in stored form, with when and by which answer."""
+    good = _well_formed(responses).where(F.col("early_reason").isNull())
+    return good.select("response_id", "fetched_at", *stored_form_columns())
+
+
+def _clashes(good: DataFrame, stored: DataFrame, key: str, conflict: str) -> DataFrame:
+    """Answers whose ``key`` a stored candidate or an earlier answer has.
 
-    The aggregate has a map-side step: one row per key leaves each map
-    task, so a key that appears in a huge number of answers is still cheap.
+    All claims on a key are first summed up, combined map-side, and only
+    contested keys are joined back: rows without a key and keys claimed once
+    never reach the join.  The key is chosen anew from the sum, so the join
+    shuffles it again and Spark can split a key that very many answers share.
     """
-    return (rows.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.min(F.struct("fetched_at", "response_id")).alias(f"{key}_first")))
+    order = F.struct("fetched_at", "response_id")
+    nobody = F.lit(None).cast(good.select(order).schema[0].dataType)
+    claims = good.select(key, order.alias("claimant")).unionByName(stored.select(key, nobody.alias("claimant")))
+    contested = (claims.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_claimed"))
+                 .agg(F.min("claimant").alias("_first"), F.count("claimant").alias("_answers"),
+                      F.bool_or(F.col("claimant").isNull()).alias("_stored"), F.min(key).alias("_key"))
+                 .where((F.col("_answers") > 1) | (F.col("_answers") == 1) & F.col("_stored")))
+    met = good.join(contested.select("_key", "_first", "_stored"), good[key] == F.col("_key"))
+    return met.where(F.col("_stored") | (order > F.col("_first"))).select(
+        "response_id", F.lit(conflict).alias("conflict"),
+        F.when(F.col("_stored"), "store").otherwise("input").alias("against"))
 
 
 def _conflicts(candidates: DataFrame, judged: DataFrame) -> DataFrame:
-    """Well-formed answers with flags for id and e-mail clashes.
-
-    A clash is with the store (a left join against the stored keys) or with
-    an earlier answer (the answer is not the first claimant of its key).
-    """
+    """One row per (well-formed answer, conflict): 'id' or 'email' against 'store' or 'input'."""
     good = judged.where(F.col("early_reason").isNull()).select(
-        "response_id", "fetched_at", "id", "email",
-        uuid_match_key(F.col("id")).alias("id_key"))
-    stored_ids = (candidates.select(uuid_match_key(F.col("id")).alias("id_key"))
-                  .where("id_key IS NOT NULL").distinct()
-                  .withColumn("id_in_store", F.lit(True)))
-    stored_emails = (candidates.select("email").where("email IS NOT NULL").distinct()
-                     .withColumn("email_in_store", F.lit(True)))
-    order = F.struct("fetched_at", "response_id")
-    flagged = (good
-               .join(_first_claims(good, "id_key"), "id_key", "left")
-               .join(stored_ids, "id_key", "left")
-               .join(_first_claims(good, "email"), "email", "left")
-               .join(stored_emails, "email", "left"))
-    return flagged.select(
-        "response_id",
-        F.coalesce(F.col("id_in_store"), F.lit(False)).alias("id_in_store"),
-        F.coalesce(order > F.col("id_key_first"), F.lit(False)).alias("id_in_input"),
-        F.coalesce(F.col("email_in_store"), F.lit(False)).alias("email_in_store"),
-        F.coalesce(order > F.col("email_first"), F.lit(False)).alias("email_in_input"),
-    )
+        "response_id", "fetched_at", uuid_match_key(F.col("id")).alias("id_key"), "email")
+    stored = candidates.select(uuid_match_key(F.col("id")).alias("id_key"), "email")
+    return _clashes(good, stored, "id_key", "id").unionByName(_clashes(good, stored, "email", "email"))
 
 
 def check_candidate_uniqueness(candidates: DataFrame, responses: DataFrame) -> DataFrame:
@@ -186,16 +188,7 @@ def check_candidate_uniqueness(candidates: DataFrame, responses: DataFrame) -> D
     ``against`` is 'store' when a stored candidate matches, else 'input'.
     The first of several equal answers is not a clash; each later one is.
     """
-    flags = _conflicts(candidates, checkpoint(_well_formed(responses)))
-    clash = F.array_compact(F.array(
-        F.when(F.col("id_in_store") | F.col("id_in_input"), F.struct(
-            F.lit("id").alias("conflict"),
-            F.when(F.col("id_in_store"), "store").otherwise("input").alias("against"))),
-        F.when(F.col("email_in_store") | F.col("email_in_input"), F.struct(
-            F.lit("email").alias("conflict"),
-            F.when(F.col("email_in_store"), "store").otherwise("input").alias("against"))),
-    ))
-    return flags.select("response_id", F.inline(clash))
+    return _conflicts(candidates, checkpoint(_well_formed(responses)))
 
 
 def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
@@ -204,15 +197,11 @@ def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
     Accepted ids are in stored form: lower-case and hyphenated.
     """
     judged = checkpoint(_well_formed(responses))
-    flags = _conflicts(candidates, judged)
-    joined = judged.join(flags, "response_id", "left")
-    reason = F.coalesce(
-        F.col("early_reason"),
-        F.when(F.col("id_in_store") | F.col("id_in_input"), F.lit("duplicate_id")),
-        F.when(F.col("email_in_store") | F.col("email_in_input"), F.lit("duplicate_email")))
-    typed = [normalize_uuid(F.col("id")).alias("id") if name == "id" else column
-             for name, column in zip(CANDIDATE_COLUMNS, _typed_candidate_columns())]
-    return joined.select("response_id", "fetched_at", reason.alias("reason"), *typed)
+    clashing = _conflicts(candidates, judged).groupBy("response_id").agg(F.max("conflict").alias("conflict"))
+    joined = judged.join(clashing, "response_id", "left")
+    # 'id' sorts after 'email', so the maximum is the reason that applies first.
+    reason = F.coalesce(F.col("early_reason"), F.concat(F.lit("duplicate_"), F.col("conflict")))
+    return joined.select("response_id", "fetched_at", reason.alias("reason"), *stored_form_columns())
 
 
 def accepted_candidates(judged: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recruitflow.operators.joins import one_row_value
+from recruitflow.operators.metrics import TOPIC_GROUPS
 from recruitflow.session import checkpoint
 
 
@@ -25,10 +26,35 @@ def latest_per_key(log: DataFrame, keys: list[str], order: list[str],
     aggregate with a partial step, so a group's history is never gathered
     in one place.
     """
-    latest = log.groupBy(*keys).agg(F.max(F.struct(*order, *fields)).alias("_latest"))
+    latest = log.groupBy(*keys).agg(
+        F.max(F.struct(*order, *(f for f in fields if f not in order))).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{f}").alias(f) for f in fields])
 
 
+def published_differences(updates: DataFrame, actual: DataFrame) -> DataFrame:
+    """Each group's latest published count against ``actual`` (topic, group_id, application_count).
+
+    Null groups are groups too.  A side that lacks the group, or a null count, is 0
+    in the difference.
+    """
+    group = F.coalesce(*(F.when(F.col("topic") == topic, F.col(column)) for topic, column in TOPIC_GROUPS.items()))
+    known = updates.where(F.col("topic").isin(*TOPIC_GROUPS)).withColumn("group_id", group)
+    published = latest_per_key(known, ["topic", "group_id"], ["timestamp", "offset"],
+                               ["timestamp", "application_count"]).alias("published")
+    actual = actual.alias("actual")
+    both = published.join(actual, (F.col("published.topic") == F.col("actual.topic"))
+                          & F.col("published.group_id").eqNullSafe(F.col("actual.group_id")), "full_outer")
+    zero = F.lit(0).cast("long")
+    return both.select(
+        F.coalesce("published.topic", "actual.topic").alias("topic"),
+        F.coalesce("published.group_id", "actual.group_id").alias("group_id"),
+        F.col("published.application_count").alias("published_count"),
+        F.col("published.timestamp").alias("published_at"),
+        F.coalesce("actual.application_count", zero).alias("actual_count"),
+        (F.coalesce("published.application_count", zero)
+         - F.coalesce("actual.application_count", zero)).alias("difference"))
+
+
 def changelog_tail(log: DataFrame, n: int, order: str, columns: list[str]) -> DataFrame:
     """The last ``n`` records by ``order`` (all if fewer), ascending.
 
@@ -48,7 +74,7 @@ def band_counts(log: DataFrame, band: str, reduce: str = "latest") -> DataFrame:
     if reduce == "latest":
         return latest_per_key(log, [band], ["timestamp", "offset"], ["application_count"])
     if reduce == "sum":
-        return log.groupBy(band).agg(F.sum("application_count").alias("application_count"))
+        return log.groupBy(band).agg(F.coalesce(F.sum("application_count"), F.lit(0)).alias("application_count"))
     raise ValueError(f"reduce must be 'latest' or 'sum', not {reduce!r}")
 
 

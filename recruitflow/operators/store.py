@@ -13,8 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
+from recruitflow.operators.applications import position_names
 from recruitflow.operators.joins import bounded_dimension, one_row_value
+from recruitflow.operators.messages import application_message_value
 from recruitflow.operators.metrics import POSITION_KEYS
 from recruitflow.session import checkpoint
 
@@ -92,6 +95,49 @@ def reconcile_store_and_topic(applications: DataFrame, decoded: DataFrame) -> Da
                        F.coalesce(F.col("message_count"), F.lit(0)).alias("message_count"))
 
 
+def unpublished_applications(applications: DataFrame, candidates: DataFrame, positions: DataFrame,
+                             decoded: DataFrame) -> DataFrame:
+    """Stored applications missing from the topic, as the records that should be there.
+
+    ``decoded`` is as in ``reconcile_store_and_topic``.  Applications of people who
+    are no longer stored have no message and are left out.
+    """
+    missing = reconcile_store_and_topic(applications, decoded).where("issue = 'unpublished'")
+    lost = applications.join(missing.select(F.col("application_id").alias("id")), "id", "left_semi")
+    return encode_applications(lost, candidates, positions)
+
+
+def encode_applications(applications: DataFrame, candidates: DataFrame, positions: DataFrame) -> DataFrame:
+    """Stored applications of stored candidates as application topic records."""
+    apps = applications.withColumnRenamed("id", "application_id")
+    joined = apps.join(candidates, apps["candidate_id"] == candidates["id"], "inner")
+    return application_message_value(joined.join(position_names(positions), "position_id", "left"))
+
+
+def position_shortlist(applications: DataFrame, candidates: DataFrame, positions: DataFrame,
+                       k: int = 10) -> DataFrame:
+    """Per position its ``k`` best-scored applicants, with their contact data.
+
+    Higher scores come first, then earlier submission (unknown last), then the
+    smaller application id.  A person's applications for a position are first
+    reduced to the best one, map-side.  The rank limit is applied within each task
+    before rows are shuffled by position, and contact data joins only the few
+    rows that are left.
+    """
+    order = [(-F.col("score")).alias("less"), F.col("submitted_at").isNull().alias("undated"),
+             "submitted_at", F.col("id").alias("application_id")]
+    scored = applications.where("score IS NOT NULL AND candidate_id IS NOT NULL").join(
+        position_names(positions), "position_id")
+    best = (scored.groupBy(*POSITION_KEYS, "candidate_id").agg(F.min(F.struct(*order)).alias("best"))
+            .join(candidates.select(F.col("id").alias("candidate_id")), "candidate_id", "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("position_id").orderBy("best"))
+    listed = best.withColumn("rank", rank).where(F.col("rank") <= k)
+    contacts = candidates.select(F.col("id").alias("candidate_id"), "full_name", "email", "phone")
+    return listed.join(contacts, "candidate_id").select(
+        *POSITION_KEYS, "rank", "best.application_id", "candidate_id", "full_name", "email", "phone",
+        (-F.col("best.less")).alias("score"), "best.submitted_at")
+
+
 def repeat_applicants(applications: DataFrame) -> DataFrame:
     """Candidates with two or more stored applications, and over what period."""
     return (applications.where(F.col("candidate_id").isNotNull())

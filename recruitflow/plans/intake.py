@@ -21,7 +21,7 @@ from recruitflow.sources.tables import read_table
 from recruitflow.session import checkpoint, fresh_folder
 
 
-def _now(now: datetime | None) -> Column:
+def moment(now: datetime | None) -> Column:
     """The run's fixed 'now', by default taken once on the driver at plan time."""
     moment = now or datetime.now(timezone.utc).replace(microsecond=0)
     return F.lit(moment).cast("timestamp")
@@ -70,22 +70,46 @@ def run_candidate_intake(spark: SparkSession, responses: DataFrame, candidates:
                          batch_id: int, outlets: sinks.Outlets = sinks.Outlets()) -> DataFrame:
     """Judge answers, then append, publish and quarantine; returns the appended rows.
 
-    ``candidates`` is the current store (the given table plus earlier
-    appends).  The judgement is checkpointed so the three writes share one
-    computation and one lineage.  Published records are read back from
-    what was stored, so only stored rows are ever published.
+    ``candidates`` is the current store, with or without this job's earlier
+    appends of the same batch.  The judgement is checkpointed so that all writes
+    share one computation and one lineage.  Published records are read back from
+    what was stored, so only stored rows are ever published, and batches that an
+    earlier run stored but did not publish are published now.
     """
-    judged = checkpoint(profiles.judge_profiles(candidates, responses))
+    known = _without_own_rows(spark, candidates, store_path, batch_id)
+    judged = checkpoint(profiles.judge_profiles(known, responses))
     written = sinks.write_batch(profiles.accepted_candidates(judged), store_path, batch_id, ["id"])
     rejects = profiles.rejected_responses(judged)
     sinks.write_batch(rejects, quarantine_path, batch_id, ["response_id"])
-    stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
-    options = dict(messages.MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
-    records = stored.select(F.col("id").alias("key"),
-                            F.to_json(F.struct(*stored.columns), options).alias("value"))
-    sinks.publish_records(records, topic_path, batch_id)
-    outlets.send(stored, records)
-    return stored
+    publish_stored_candidates(spark, store_path, topic_path, outlets)
+    return spark.read.schema(CANDIDATE_FIELDS).parquet(written)
+
+
+def _without_own_rows(spark: SparkSession, candidates: DataFrame, store_path: str, batch_id: int) -> DataFrame:
+    """The store as it was before this batch, so that a repeated run judges alike."""
+    own = sinks.committed_attempts(spark, store_path, str(int(batch_id))).get(int(batch_id))
+    if own is None:
+        return candidates
+    return candidates.join(spark.read.schema(CANDIDATE_FIELDS).parquet(own).select("id"), "id", "left_anti")
+
+
+def publish_stored_candidates(spark: SparkSession, store_path: str, topic_path: str,
+                              outlets: sinks.Outlets = sinks.Outlets()) -> None:
+    """Publish every stored batch that the topic does not have, keyed by candidate id.
+
+    The topic's own batch is written last, so a run that stops at an outlet sends
+    the batch there again.
+    """
+    published = sinks.committed_attempts(spark, topic_path)
+    for batch_id, folder in sorted(sinks.committed_attempts(spark, store_path).items()):
+        if batch_id in published:
+            continue
+        stored = spark.read.schema(CANDIDATE_FIELDS).parquet(folder)
+        options = dict(messages.MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
+        records = stored.select(F.col("id").alias("key"),
+                                F.to_json(F.struct(*stored.columns), options).alias("value"))
+        outlets.send(stored, records)
+        sinks.publish_records(records, topic_path, batch_id)
 
 
 def candidate_store(spark: SparkSession, root: str, appended_path: str) -> DataFrame:
@@ -108,7 +132,7 @@ def build_applications(spark: SparkSession, root: str) -> DataFrame:
 def _judged_submissions(spark: SparkSession, root: str, now: datetime | None) -> DataFrame:
     return applications.judge_submissions(read_table(spark, root, "submissions"),
                                           read_table(spark, root, "candidate"),
-                                          read_table(spark, root, "job_positions"), _now(now))
+                                          read_table(spark, root, "job_positions"), moment(now))
 
 
 def application_intake(spark: SparkSession, root: str,
@@ -166,7 +190,7 @@ def run_application_intake(spark: SparkSession, submissions: DataFrame, candidat
                            outlets: sinks.Outlets = sinks.Outlets()) -> DataFrame:
     """Batch application intake with its side effects; returns the appended rows."""
     judged = checkpoint(applications.judge_submissions(submissions, candidates, positions,
-                                                       _now(now)))
+                                                       moment(now)))
     return store_and_publish_applications(spark, judged, existing, store_path, topic_path,
                                           quarantine_path, batch_id, outlets)
 

@@ -22,12 +22,13 @@ from recruitflow.streaming import intake as intake_stream
 from recruitflow.streaming import metrics as metric_stream
 
 
-# Input bytes per partition of the intake stream's deduplication state.
-STATE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+# Input bytes per partition of the intake stream's deduplication state, which keeps
+# only one number per submission: a few hundred MB of state a partition.
+STATE_BYTES_PER_PARTITION = 16 * 1024 ** 3
 
 
 def state_partitions_for(input_bytes: int, smallest: int = 8) -> int:
-    """State partitions for an input of ``input_bytes``: one per 256 MB, and a few at least."""
+    """State partitions for an input of ``input_bytes``: one per 16 GB, and a few at least."""
     return max(smallest, -(-input_bytes // STATE_BYTES_PER_PARTITION))
 
 

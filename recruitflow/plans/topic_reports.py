@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recruitflow.operators import applications as application_ops
-from recruitflow.operators import messages, metrics, store
+from recruitflow.operators import messages, metrics, reporting, store
 from recruitflow.sources.tables import read_table
 
 RECORD_KEYS = ["partition", "offset", "timestamp"]
@@ -170,9 +170,14 @@ def position_metrics_from_store(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_application_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stored applications rendered as application topic records."""
-    apps = read_table(spark, root, "application").withColumnRenamed("id", "application_id")
-    candidates = read_table(spark, root, "candidate")
-    joined = apps.join(candidates, apps["candidate_id"] == candidates["id"], "inner")
-    named = joined.join(application_ops.position_names(read_table(spark, root, "job_positions")),
-                        "position_id", "left")
-    return messages.application_message_value(named)
+    return store.encode_applications(read_table(spark, root, "application"),
+                                     read_table(spark, root, "candidate"),
+                                     read_table(spark, root, "job_positions"))
+
+
+def check_published_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Each metric group's latest published count beside a recount of the application topic."""
+    decoded = messages.decode_application_messages(
+        _messages(spark, root), ["id", "position_id", "score", "experience_years"], keep=[])
+    updates = messages.decode_metric_updates(read_table(spark, root, "metric_updates")).where("parsed")
+    return reporting.published_differences(updates, metrics.counts_by_topic(decoded))

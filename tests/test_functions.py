@@ -82,8 +82,10 @@ def test_text_fields_and_objects_are_strict(spark):
     # Made-up messages: mistyped text fields, text that looks like a number, and odd objects.
     ids = {'{"id": 5}': None, '{"id": true}': None, '{"id": {"x": 1}}': None, '{"id": "5"}': "5",
            '{"id": "true"}': "true", '{"id": "[a]"}': "[a]", '{"id": "a", "id": "b"}': "b",
-           ' {"id": "a"} ': "a"}
-    others = ['{"id": "a"} junk', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}', "{'id': 'a'}", "5"]
+           ' {"id": "a"} ': "a", '{"id": "1", "id": "23"}': "23", '{"id": "a", "b": ["]}", 1]}': "a"}
+    others = ['{"id": "a"}]}junk', '{"id": "a"}],"b":[1', '{"id": "a"}],[', '{"id": "a"}],[]]}', '{"id": "a"}]]}',
+              '{"id": "a"}],[{"_seal":"1"}]]}', ']', '[{"id": "a"}]',
+              '{"id": "a"} junk', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}', "{'id': 'a'}", "5"]
     df = spark.createDataFrame([(v,) for v in [*ids, *others]], "value string")
     out = decode_object(df, "value", APPLICATION_MESSAGE_VALUE, ["value"], flag="ok").collect()
     assert {r.value: r.id for r in out} == ids | dict.fromkeys(others)
@@ -101,10 +103,10 @@ def test_seed_positions(spark):
 def test_normalize_timestamps(spark):
     from recruitflow.operators.messages import normalize_timestamps
     # Made-up times: one valid, one impossible.
-    df = spark.createDataFrame([("2024-04-06T17:37:53.774Z", "2019-13-45T25:61:00.000Z")],
-                               "submitted_at string, registered_at string")
-    row = normalize_timestamps(df, ["submitted_at", "registered_at"]).first()
-    assert str(row.submitted_at) == "2024-04-06 17:37:53.774000" and row.registered_at is None
+    df = spark.createDataFrame([("2024-04-06T17:37:53.774Z", "2019-13-45T25:61:00.000Z", "12:30")],
+                               "submitted_at string, registered_at string, seen_at string")
+    row = normalize_timestamps(df, df.columns).first()
+    assert str(row.submitted_at) == "2024-04-06 17:37:53.774000" and row.registered_at is row.seen_at is None
 
 
 def test_only_full_times_and_ids_are_read(spark):

@@ -71,11 +71,11 @@ def test_intake_outputs_partition_the_submissions(spark):
     assert both.exceptAll(seqs).count() == 0
 
 
-def test_state_partitions_grow_with_input_within_bounds():
+def test_state_partitions_grow_with_input():
     from recruitflow.plans.streams import state_partitions_for
     assert state_partitions_for(0) == 8
-    assert state_partitions_for(10 * 2**30) == 40
-    assert state_partitions_for(100 * 2**40) == 4000
+    assert state_partitions_for(160 * 2**30 + 1) == 11
+    assert state_partitions_for(100 * 2**40) == 6400
 
 
 def test_publish_latency_quantiles_are_near_exact_ranks(spark):
