@@ -21,14 +21,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recruitflow.plans import dashboard, intake, streams, topic_reports
+from recruitflow.plans import dashboard, flow, intake, store_care, streams, topic_reports
 from recruitflow.session import build_session
 from recruitflow.sources.tables import read_table_stream
 from recruitflow.sources.topics import KafkaTopic, read_topic_stream, write_topic
 from recruitflow.streaming import decoded_topic
 from recruitflow.streaming import metrics as metric_stream
 
-QUERY_MODULES = (topic_reports, dashboard, intake, streams)
+QUERY_MODULES = (topic_reports, dashboard, intake, streams, flow, store_care)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -66,6 +66,9 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--work", required=True, help="shared folder for checkpoints and outputs")
     job.add_argument("--every", default=None, help='trigger interval, e.g. "30 seconds"; '
                                                   "without it, process what is there and stop")
+    job.add_argument("--together", action="store_true",
+                     help="one stream that parses each record once, instead of one per metric; "
+                          "a work folder keeps the form of its first start")
     decode = commands.add_parser("decode", help="decode the application topic once into a table")
     decode.add_argument("--tables", required=True)
     decode.add_argument("--out", required=True, help="typed table, partitioned by arrival day")
@@ -98,10 +101,13 @@ def main(argv: list[str] | None = None) -> None:
         def publish(changed: DataFrame, topic: str) -> None:
             write_topic(changed, KafkaTopic(args.publish_to, topic))
 
-        metric_stream.run_metrics_job(
-            spark, records, metric_stream.MetricPaths(args.work),
-            available_now=args.every is None, processing_time=args.every,
-            publish=publish if args.publish_to else None)
+        paths, sent = metric_stream.MetricPaths(args.work), publish if args.publish_to else None
+        if args.together:
+            metric_stream.start_combined_metrics(records(), paths, args.every is None, args.every,
+                                                 publish=sent).awaitTermination()
+        else:
+            metric_stream.run_metrics_job(spark, records, paths, available_now=args.every is None,
+                                          processing_time=args.every, publish=sent)
 
 
 if __name__ == "__main__":

@@ -103,6 +103,16 @@ def stored_candidate_keys(candidates: DataFrame) -> DataFrame:
             .select(F.lower("stored_candidate_id").alias("_candidate_key"), "stored_candidate_id"))
 
 
+def named_candidates(decoded: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ids of stored candidates that any of the ``decoded`` submissions names.
+
+    For a few submissions against a large store: their ids are broadcast if there
+    are few enough, so the store is filtered where it is read and never shuffled.
+    """
+    ids = bounded_dimension(decoded.select(F.lower("id").alias("_named")).where("_named IS NOT NULL").distinct())
+    return candidates.select("id").join(ids, F.lower(candidates["id"]) == F.col("_named"), "left_semi")
+
+
 def judge_submissions(submissions: DataFrame, candidates: DataFrame,
                       positions: DataFrame, now: Column) -> DataFrame:
     """Every distinct submission with ``reason`` (NULL = accepted) and its application.
@@ -111,7 +121,11 @@ def judge_submissions(submissions: DataFrame, candidates: DataFrame,
     there are no positions.
     """
     require_rows(positions, "the position table")
-    decoded = decode_submissions(submissions)
+    return judge_decoded(decode_submissions(submissions), candidates, positions, now)
+
+
+def judge_decoded(decoded: DataFrame, candidates: DataFrame, positions: DataFrame, now: Column) -> DataFrame:
+    """``judge_submissions`` for the output of ``decode_submissions``."""
     keyed = decoded.withColumn("_candidate_key", F.lower(F.col("id")))
     matched = keyed.join(stored_candidate_keys(candidates), "_candidate_key", "left")
     named = matched.join(position_names(positions).withColumn("_known_position", F.lit(True)),

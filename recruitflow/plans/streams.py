@@ -58,14 +58,14 @@ def experience_band_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """The three running metrics run together; the latest published record per group.
+    """The three running metrics run together, from one parse; the latest published record per group.
 
     Returns (topic, key, value) rows: what a dashboard reading the three
     changelog topics would consider current.
     """
     paths = metric_stream.MetricPaths(fresh_folder(spark, "application-metrics"))
-    metric_stream.run_metrics_job(
-        spark, lambda: read_table_stream(spark, root, "application_messages"), paths)
+    metric_stream.start_combined_metrics(
+        read_table_stream(spark, root, "application_messages"), paths, available_now=True).awaitTermination()
     results = [metric_stream.latest_published(spark, metric, paths)
                for metric in metric_stream.METRICS.values()]
     return results[0].unionByName(results[1]).unionByName(results[2])

@@ -76,7 +76,9 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
     def store_then_publish(batch: DataFrame, batch_id: int) -> None:
         # Stored, quarantined and published rows all come from one judgement,
         # computed once per micro-batch.
-        judged = checkpoint(applications.judge_submissions(batch, candidates, positions, now_col))
+        decoded = checkpoint(applications.decode_submissions(batch))
+        named = applications.named_candidates(decoded, candidates)
+        judged = checkpoint(applications.judge_decoded(decoded, named, positions, now_col))
         intake.store_and_publish_applications(
             spark, judged, nothing_stored, paths.store, paths.topic, paths.quarantine, batch_id,
             outlets)

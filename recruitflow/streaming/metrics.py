@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recruitflow.operators import messages, metrics, reporting
-from recruitflow.session import session_settings
+from recruitflow.session import checkpoint, session_settings
 from recruitflow.sources import sinks
 
 # The watermark never evicts state here, so the empty micro-batch Spark
@@ -98,6 +98,18 @@ def publishable(rows: DataFrame, keys: list[str]) -> DataFrame:
 STATE_PARTITIONS = 8
 
 
+def _store_then_publish(changed: DataFrame, batch_id: int, metric: Metric, paths: MetricPaths,
+                        publish: Callable[[DataFrame, str], None] | None) -> None:
+    """Store a micro-batch's changed groups in the changelog, then publish what was stored."""
+    _, changelog, topic = paths.of(metric)
+    written = sinks.write_batch(changed, changelog, batch_id, metric.keys)
+    stored = changed.sparkSession.read.schema(changed.schema).parquet(written)
+    records = publishable(stored, metric.keys)
+    sinks.publish_records(records, topic, batch_id)
+    if publish:
+        publish(records, metric.topic)
+
+
 def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
                  available_now: bool = False, processing_time: str | None = None,
                  query_name: str | None = None,
@@ -109,19 +121,13 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
     restart keeps the checkpoint's value.  ``publish(records, topic_name)`` also
     sends each micro-batch's records elsewhere, again when it is replayed.
     """
-    checkpoint, changelog, topic = paths.of(metric)
     agg = running_metric(records, metric)
 
     def store_then_publish(batch: DataFrame, batch_id: int) -> None:
-        written = sinks.write_batch(batch, changelog, batch_id, metric.keys)
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(written)
-        records = publishable(stored, metric.keys)
-        sinks.publish_records(records, topic, batch_id)
-        if publish:
-            publish(records, metric.topic)
+        _store_then_publish(batch, batch_id, metric, paths, publish)
 
     writer = (agg.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
+              .option("checkpointLocation", paths.of(metric)[0])
               .foreachBatch(store_then_publish))
     if query_name:
         writer = writer.queryName(query_name)
@@ -134,6 +140,53 @@ def start_metric(records: DataFrame, metric: Metric, paths: MetricPaths,
         return writer.start()
 
 
+def combined_metrics(records: DataFrame) -> DataFrame:
+    """All three metrics as one aggregate, so that each record is parsed once.
+
+    Every record counts for one group of each metric: ``topic`` names the metric,
+    and the keys of the other two are NULL.  Measures that a metric does not
+    publish are left out later.
+    """
+    fields = sorted({field for metric in METRICS.values() for field in metric.fields} | {WATERMARK_COLUMN})
+    decoded = with_event_time(messages.decode_application_messages(records, fields, keep=[]))
+    banded = metrics.with_experience_band(metrics.with_score_band(decoded))
+    keys = {key: banded.schema[key].dataType for metric in METRICS.values() for key in metric.keys}
+    groups = F.array(*(F.struct(F.lit(metric.topic).alias("topic"), *(
+        (F.col(key) if key in metric.keys else F.lit(None).cast(kind)).alias(f"_{key}") for key, kind in keys.items()))
+        for metric in METRICS.values()))
+    listed = banded.select("id", "score", "experience_years", "age", F.inline(groups))
+    named = listed.withColumnsRenamed({f"_{key}": key for key in keys})
+    bands = [key for key in keys if key not in metrics.POSITION_KEYS]
+    return metrics.applications_per_position(named, "topic", *bands)
+
+
+def start_combined_metrics(records: DataFrame, paths: MetricPaths, available_now: bool = False,
+                           processing_time: str | None = None, state_partitions: int = STATE_PARTITIONS,
+                           publish: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
+    """Run all three metrics in one query; it resumes from its checkpoint if one exists.
+
+    Changelogs, topics and ``publish`` are those of ``start_metric``.  A folder is
+    used either by this query or by single ones.
+    """
+    def store_then_publish(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        for metric in METRICS.values():
+            measures = metrics.POSITION_MEASURES if metric.keys == metrics.POSITION_KEYS else ["application_count"]
+            _store_then_publish(changed.where(F.col("topic") == metric.topic).select(*metric.keys, *measures),
+                                batch_id, metric, paths, publish)
+
+    writer = (combined_metrics(records).writeStream.outputMode("update")
+              .option("checkpointLocation", os.path.join(paths.root, "checkpoint"))
+              .foreachBatch(store_then_publish))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    settings = dict(NO_EMPTY_BATCHES, **{"spark.sql.shuffle.partitions": str(state_partitions)})
+    with session_settings(records.sparkSession, settings):
+        return writer.start()
+
+
 def latest_state(spark: SparkSession, metric: Metric, paths: MetricPaths,
                  schema: StructType) -> DataFrame:
     """Each group's latest emitted row: the metric's current value."""

@@ -131,6 +131,34 @@ def test_metrics_job_runs_all_three(spark, scratch_dir):
     assert all("null" not in v for v in values)
 
 
+def test_combined_metrics_equal_batch_across_restart(spark, scratch_dir):
+    source = tables("sf0.01")
+    add, count = _split(os.path.join(source, "application_messages.parquet"), scratch_dir,
+                        "application_messages", 4)
+    paths = metric_stream.MetricPaths(os.path.join(scratch_dir, "metrics"))
+    for first, last in ((0, 2), (2, count)):
+        add(first, last)
+        records = read_table_stream(spark, scratch_dir, "application_messages", max_files_per_trigger=1)
+        metric_stream.start_combined_metrics(records, paths, available_now=True).awaitTermination()
+    plan = metric_stream.combined_metrics(read_table(spark, source, "application_messages"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    for metric in metric_stream.METRICS.values():
+        expected = BATCH[metric.topic](spark, source)
+        result = metric_stream.latest_state(spark, metric, paths, expected.schema)
+        assert same_rows(spark_rows(result.select(*expected.columns)), spark_rows(expected)) is None
+
+
+def test_micro_batch_does_not_shuffle_the_candidate_table(spark):
+    from recruitflow.operators import applications
+    source = tables("sf0.01")
+    candidates = read_table(spark, source, "candidate")
+    decoded = applications.decode_submissions(read_table(spark, source, "submissions").where("seq < 50"))
+    named = applications.named_candidates(decoded, candidates)
+    plan = named._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert 0 < named.count() <= 50
+
+
 def test_watermark_drops_nothing(spark, scratch_dir):
     # Made-up records: one submitted a day after the others, one days late,
     # and one without a submission time; all must be counted.
