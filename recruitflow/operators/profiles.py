@@ -196,14 +196,44 @@ def judge_profiles(candidates: DataFrame, responses: DataFrame) -> DataFrame:
 
     Accepted ids are in stored form: lower-case and hyphenated.
     """
-    judged = checkpoint(_well_formed(responses))
-    clashing = _conflicts(candidates, judged).groupBy("response_id").agg(F.max("conflict").alias("conflict"))
+    return _with_reason(candidates, checkpoint(_well_formed(responses)))
+
+
+def _with_reason(candidates: DataFrame, judged: DataFrame, clashes: DataFrame | None = None) -> DataFrame:
+    found = _conflicts(candidates, judged).select("response_id", "conflict")
+    if clashes is not None:
+        found = found.unionByName(clashes)
+    clashing = found.groupBy("response_id").agg(F.max("conflict").alias("conflict"))
     joined = judged.join(clashing, "response_id", "left")
     # 'id' sorts after 'email', so the maximum is the reason that applies first.
     reason = F.coalesce(F.col("early_reason"), F.concat(F.lit("duplicate_"), F.col("conflict")))
     return joined.select("response_id", "fetched_at", reason.alias("reason"), *stored_form_columns())
 
 
+def claims(responses: DataFrame) -> DataFrame:
+    """Answers as claims on their id and e-mail: ``kind``, ``claimed`` and the answer's fields.
+
+    The fields come with the claim on the id, or with kind 'none' for an answer that
+    is not well-formed and claims nothing; a claim on an e-mail only names its answer.
+    """
+    answers = _well_formed(responses)
+    good = F.col("early_reason").isNull()
+    claim = lambda kind, claimed: F.struct(F.lit(kind).alias("kind"), claimed.alias("claimed"))
+    made = F.array_compact(F.array(
+        F.when(good, claim("id", uuid_match_key(F.col("id")))).otherwise(claim("none", F.col("response_id").cast("string"))),
+        F.when(good & F.col("email").isNotNull(), claim("email", F.col("email")))))
+    listed = answers.select("*", F.inline(made))
+    names = ("response_id", "fetched_at")
+    return listed.select("kind", "claimed", *names, *(
+        F.when(F.col("kind") != "email", F.col(c)).alias(c) for c in answers.columns if c not in names))
+
+
+def judge_claims(candidates: DataFrame, claimed: DataFrame) -> DataFrame:
+    """``judge_profiles`` for claims with ``seen``: whether answers before these had made them."""
+    answers = claimed.where("kind <> 'email'").drop("kind", "claimed", "seen")
+    return _with_reason(candidates, answers, claimed.where("seen").select("response_id", F.col("kind").alias("conflict")))
+
+
 def accepted_candidates(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*CANDIDATE_COLUMNS)
 

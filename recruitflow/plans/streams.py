@@ -89,6 +89,7 @@ def candidate_intake_stream(spark: SparkSession, root: str) -> DataFrame:
     paths = intake_stream.CandidatePaths(fresh_folder(spark, "candidate-intake"))
     query = intake_stream.start_candidate_intake(
         read_table_stream(spark, root, "profile_responses"), read_table(spark, root, "candidate"),
-        paths, available_now=True)
+        paths, available_now=True,
+        state_partitions=state_partitions_for(table_bytes(spark, root, "profile_responses")))
     query.awaitTermination()
     return read_batches(spark, paths.store, CANDIDATE_FIELDS)

@@ -15,13 +15,16 @@ published exactly once whatever the micro-batch boundaries.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recruitflow.operators import applications, profiles
 from recruitflow.operators.joins import require_rows
@@ -99,7 +102,7 @@ def start_application_intake(submissions: DataFrame, candidates: DataFrame,
 
 @dataclass(frozen=True)
 class CandidatePaths:
-    """Checkpoint, store, topic, quarantine and claims folders of a candidate intake stream."""
+    """Checkpoint, store, topic and quarantine folders of a candidate intake stream."""
     root: str
 
     @property
@@ -118,45 +121,44 @@ class CandidatePaths:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
-    @property
-    def claims(self) -> str:
-        return os.path.join(self.root, "claims")
-
 
-CLAIMS = "id string, email string"
+def _mark_seen(claim: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Tell each claim whether earlier micro-batches made it; malformed answers leave no state."""
+    seen = state.exists
+    if not seen and claim[0] != "none":
+        state.update((True,))
+    for batch in batches:
+        yield batch.assign(seen=seen)
 
 
 def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: CandidatePaths,
                            available_now: bool = False,
                            processing_time: str | None = None,
+                           state_partitions: int | None = None,
                            outlets: sinks.Outlets = sinks.Outlets()) -> StreamingQuery:
     """Start (or resume) candidate intake over profile answers as they arrive.
 
     Each micro-batch is judged like the batch intake against the stored
-    candidates plus the claims of earlier micro-batches: the id and e-mail
-    of every well-formed answer, accepted or not.  Within a micro-batch,
-    earlier means earlier (fetched_at, response_id); across micro-batches,
-    earlier means arrived first.  A replayed micro-batch is judged against
-    the batches before it only, so it never rejects its own rows.
+    candidates and the claims of earlier micro-batches: the id and e-mail of
+    every well-formed answer, accepted or not.  Claims are keyed state in the
+    checkpoint, so a micro-batch reads the state of its own keys and never the
+    history.  ``state_partitions`` is fixed by the first start.  Within a
+    micro-batch, earlier means earlier (fetched_at, response_id); across
+    micro-batches, earlier means arrived first.  A replayed micro-batch sees the
+    state before it, so it never rejects its own rows.
     """
     spark = responses.sparkSession
-
-    def before(path: str, schema: StructType | str, batch_id: int) -> DataFrame:
-        rows = sinks.read_batches(spark, path, schema, with_batch_id=True)
-        return rows.where(F.col(sinks.BATCH_COLUMN) < batch_id).drop(sinks.BATCH_COLUMN)
+    claimed = profiles.claims(responses)
+    marked = claimed.groupBy("kind", "claimed").applyInPandasWithState(
+        _mark_seen, StructType([*claimed.schema, StructField("seen", BooleanType())]), "made boolean", "append",
+        GroupStateTimeout.NoTimeout)
 
     def judge_then_write(batch: DataFrame, batch_id: int) -> None:
-        known = (candidates.select("id", "email")
-                 .unionByName(before(paths.store, CANDIDATE_FIELDS, batch_id).select("id", "email"))
-                 .unionByName(before(paths.claims, CLAIMS, batch_id)))
-        judged = checkpoint(profiles.judge_profiles(known, batch))
+        judged = checkpoint(profiles.judge_claims(candidates, checkpoint(batch)))
         written = sinks.write_batch(profiles.accepted_candidates(judged), paths.store, batch_id,
                                     ["id"])
         sinks.write_batch(profiles.rejected_responses(judged), paths.quarantine, batch_id,
                           ["response_id"])
-        well_formed = judged.where(F.col("reason").isNull()
-                                   | F.col("reason").isin("duplicate_id", "duplicate_email"))
-        sinks.write_batch(well_formed.select("id", "email"), paths.claims, batch_id)
         stored = spark.read.schema(CANDIDATE_FIELDS).parquet(written)
         options = dict(MESSAGE_JSON_OPTIONS, ignoreNullFields="false")
         records = stored.select(F.col("id").alias("key"),
@@ -164,14 +166,17 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
         sinks.publish_records(records, paths.topic, batch_id)
         outlets.send(stored, records)
 
-    writer = (responses.writeStream.outputMode("append")
+    writer = (marked.writeStream.outputMode("append")
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(judge_then_write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with session_settings(spark, NO_EMPTY_BATCHES):
+    settings = dict(NO_EMPTY_BATCHES)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(spark, settings):
         return writer.start()
 
 

@@ -243,13 +243,19 @@ def test_candidate_intake_stream_equals_batch_across_restart(spark, scratch_dir)
     def run():
         stream = read_table_stream(spark, scratch_dir, "profile_responses",
                                    max_files_per_trigger=1)
-        intake_stream.start_candidate_intake(stream, stored, paths,
-                                             available_now=True).awaitTermination()
+        query = intake_stream.start_candidate_intake(stream, stored, paths, available_now=True)
+        query.awaitTermination()
+        return query.lastProgress
 
     add(0, 1)
     run()
     add(1, count)
-    run()
+    progress = run()
+    # The state holds each claimed id and e-mail once; no table of claims is read again.
+    from recruitflow.operators import profiles
+    made = profiles.claims(read_table(spark, source, "profile_responses")).where("kind <> 'none'")
+    assert progress.stateOperators[0].numRowsTotal == made.select("kind", "claimed").distinct().count()
+    assert sorted(os.listdir(paths.root)) == ["candidate", "candidates_topic", "checkpoint", "quarantine"]
     accepted = read_batches(spark, paths.store, stored.schema)
     assert same_rows(spark_rows(accepted),
                      spark_rows(intake.candidate_intake(spark, source))) is None
