@@ -29,41 +29,55 @@ _RAW = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WORD_LIKE = re.compile(r"\w")
 _CONTAINERS = frozenset("article blockquote body center div main section table tbody td tr".split())
 #: Elements that never hold an article's text.
-_DROPPED = frozenset("head nav footer aside form button select dialog menu figure object canvas audio "
-                     "video".split())
-#: Class, id and role words of parts around an article.
+_DROPPED = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
+#: Class, id and role words of parts around an article, ...
 _AROUND = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr header login masthead menu "
+    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies disqus footer gdpr login menu "
     "modal nav navbar navigation newsletter notice notices popup promo promoted recommended related "
-    "replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
+    "respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription teaser toolbar widget".split())
+#: ... of readers' comments, whatever word stands before them, ...
+_COMMENTS = frozenset("comment comments replies reply".split())
+#: ... and of a page's head, which in an article is the article's own.
+_HEAD = frozenset("header masthead".split())
+#: Words that may stand beside those above without changing what they name.
+_QUALIFIERS = frozenset(
+    "area bar bottom box button buttons container desktop first global icons inner item items last left link "
+    "links list main mobile module outer page panel posts primary right row secondary section site slot sticky "
+    "top unit user users wrap wrapper".split())
+#: Words of names that tell how a page is laid out, such as "has-sidebar" or "no-comments".
+_FLAGS = frozenset("has have hide is no not with without".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: An element named only in part after such a part is read if it has so many times the
-#: running text that the page has without it.
-_MOST = 10
+
+
+def _names_surroundings(name: str, within: bool) -> bool:
+    words = [word.lower() for word in _WORD.findall(name)]
+    if not words or not _FLAGS.isdisjoint(words):
+        return False
+    around = _AROUND | _COMMENTS if within else _AROUND | _COMMENTS | _HEAD
+    return words[-1] in _COMMENTS or not around.isdisjoint(words) and around | _QUALIFIERS >= set(words)
 
 
 class _Element:
-    __slots__ = ("tag", "path", "dropped", "container", "link", "parent", "score",
-                 "around", "wrapper", "part", "outer", "read", "own", "size", "left")
+    __slots__ = ("tag", "main", "path", "parent", "container", "article", "link", "around", "read", "headed", "title",
+                 "score", "own", "size")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent, self.score = tag, parent, 0.0
+        self.tag, self.parent, self.read = tag, parent, True
+        self.score, self.own, self.size = 0.0, 0, 0
+        self.headed = self.title = False
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
-        kinds = [{word.lower() for word in _WORD.findall(kind)}
-                 for value in names.values() for kind in value.split()]
-        within = parent is not None and parent.tag in ("article", "main")
-        self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or (tag == "header" and not within)
-        self.around = any(words & _AROUND for words in kinds)
-        # "has-sidebar" may well name what is beside the sidebar, but "sidebar" does not.
-        self.wrapper = self.around and not any(words and words <= _AROUND for words in kinds)
-        self.part = self.outer = parent.part if parent else None
-        self.read, self.own, self.size, self.left = False, 0, 0, 0
-        if self.around and tag not in ("html", "body", "article", "main"):
-            self.part = self
+        self.main = tag == "main" or names.get("role") == "main" and tag in _CONTAINERS
+        #: The article or main element that this is in, or is.
+        self.article = self if tag == "article" or self.main else parent.article if parent else None
+        self.around = tag not in ("html", "body") and not self.main and any(
+            _names_surroundings(name, self.article is not None or tag in _HEADINGS)
+            for value in names.values() for name in value.split())
         self.link = tag == "a" or bool(parent and parent.link)
         self.path = parent.path if parent else "/html"
         self.container = parent.container if parent else self
@@ -72,50 +86,23 @@ class _Element:
             self.path += f"/{tag}" + "".join(f".{kind}" for kind in kinds)
             self.container = self
 
-
-def _without_surroundings(parts: list[tuple[_Element, str]], named: list[_Element],
-                          articles: list[_Element]) -> list[tuple[_Element, str]]:
-    """Drop ``named``, the parts named as surroundings, unless the article is inside them.
-
-    It is where a main element is.  An element named so only in part also has it if it
-    holds the page's only article, or if hardly any running text is left without it.
-    """
-    if not named:
-        return parts
-    alone = [element for element in articles if element.tag == "article" and not element.around]
-    for element in articles:
-        part = element.part if element.tag == "main" else None
-        while part and not part.read:
-            part.read, part = True, part.outer
-    part = alone[0].part if len(alone) == 1 else None
-    while part:
-        part.read, part = part.read or part.wrapper, part.outer
-
-    plain = 0
-    for element, text in parts:
-        size = 0 if element.link else len(text.strip())
-        if element.part:
-            element.part.own += size
-        else:
-            plain += size
-    for part in reversed(named):
-        part.size += part.own
-        if part.outer:
-            part.outer.size += part.size
-    for part in named:  # outer ones come first
-        part.left = part.outer.left + part.outer.own if part.outer else plain
-        part.read = (part.outer is None or part.outer.read) and (
-            part.read or part.wrapper and part.size > _MOST * part.left)
-    return [(element, text) for element, text in parts if element.part is None or element.part.read]
+    def settle(self) -> None:
+        """Decide whether this is read, once its parent is settled."""
+        kept = self.tag not in _DROPPED and (self.tag != "header" or self.article is not None)
+        self.read = kept and not self.around and (self.parent is None or self.parent.read)
 
 
 def text_parts(html: str) -> list[tuple[_Element, str]]:
-    """The page's text in order, each piece with its element; a block's edge is a space."""
+    """The page's text in order, each piece with its element; a block's edge is a space.
+
+    Parts around the article are left out.  An element that is only named after one is
+    read after all if it holds the page's main element or headline.
+    """
     root = _Element("html", "", None)
-    stack, parts, named, articles, place = [root], [], [], [], 0
+    stack, elements, parts, place = [root], [root], [], 0
 
     def add(text: str) -> None:
-        if text and not stack[-1].dropped:
+        if text:
             parts.append((stack[-1], text))
 
     while found := _MARKUP.search(html, place):
@@ -147,35 +134,88 @@ def text_parts(html: str) -> list[tuple[_Element, str]]:
                 if stack[depth].tag in _CONTAINERS or stack[depth].tag in ("ul", "ol"):
                     break
             stack.append(_Element(tag, found[3], stack[-1]))
-            if stack[-1].part is stack[-1]:
-                named.append(stack[-1])
-            if tag in ("article", "main") and not stack[-1].dropped:
-                articles.append(stack[-1])
+            elements.append(stack[-1])
+            if tag in _HEADINGS:
+                stack[-1].container.title |= tag == "h1"
+                for holder in stack:
+                    holder.headed = True
+                    holder.around &= tag != "h1"
+            elif stack[-1].main:
+                for holder in stack:
+                    holder.around = False
     add(unescape(html[place:]))
-    return _without_surroundings(parts, named, articles)
+    for element in elements:  # parents come first
+        element.settle()
+    parts = [(element, text) for element, text in parts if element.read]
+    for element, text in parts:
+        if not element.link and _WORD_LIKE.search(text):
+            element.container.own += len(text.strip())
+    return parts
+
+
+def _whole(container: _Element) -> _Element:
+    """The article that ``container`` belongs to.
+
+    That is the outermost article element around it, or else the main element.  On pages
+    without either, a parent with running text of its own belongs to the article, and so
+    does a parent with the headline that an article lacks.
+    """
+    article = container.article
+    while article and (outer := article.parent and article.parent.article) and (not outer.main or article.main):
+        article = outer
+    container = article or container
+    while container.parent and not container.main:
+        outer = container.parent.container
+        if not (outer.title and not container.headed if article else outer.own):
+            break
+        container = outer
+    return container
 
 
 def best_path(parts: list[tuple[_Element, str]]) -> str:
-    """The path of the container with most text outside links; parents count it by half."""
+    """The path of the page's article.
+
+    It is around the container with most text outside links, where parents count a
+    container's text by half, unless an article or main element elsewhere holds more.
+    """
     scored: dict[int, _Element] = {}
+    articles: dict[int, _Element] = {}
     for element, text in parts:
-        size, container = len(text.strip()) * (-1.0 if element.link else 1.0), element.container
+        size, container = len(text.strip()), element.container
+        if not size:
+            continue
+        if element.article:
+            articles[id(element.article)] = element.article
+            element.article.size += size
+        points = -float(size) if element.link else float(size)
         for _ in range(3):
             scored[id(container)] = container
-            container.score += size
-            size /= 2
+            container.score += points
+            points /= 2
             if container.parent is None:
                 break
             container = container.parent.container
     best = max(scored.values(), key=lambda c: (c.score, len(c.path)), default=None)
-    return best.path if best and best.score > 0 else ""
+    largest = max(articles.values(), key=lambda a: a.size, default=None)
+    if largest and (best.score <= 0 or not best.article and largest.size >= best.score):
+        best = largest
+    return _whole(best).path if best and (best.score > 0 or best is largest) else ""
+
+
+def _is_at(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(outer + "/")
 
 
 def text_at(parts: list[tuple[_Element, str]], path: str) -> str:
-    """The text inside every container at ``path``, white space as single spaces."""
-    inside = path + "/"
-    return " ".join("".join(text for element, text in parts if element.path == path
-                            or element.path.startswith(inside)).split())
+    """The whole article at ``path``, white space as single spaces."""
+    paths = {path}
+    for container in {id(element.container): element.container for element, _ in parts}.values():
+        if _is_at(container.path, path):
+            while container.path != path:
+                container = container.parent.container
+            paths.add(_whole(container).path)
+    return " ".join("".join(text for element, text in parts
+                            if any(_is_at(element.path, each) for each in paths)).split())
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,3 +56,31 @@ def test_wrappers_named_after_a_sidebar_or_comments_keep_their_article(spark):
     rows = [(i, f"http://host{i}.example/a", page(body)) for i, body in enumerate(bodies)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
     assert {r.row.page_id: r.main_text for r in found} == dict.fromkeys(range(len(bodies)), WORDS)
+
+
+def test_nothing_of_the_article_is_lost(spark):
+    long = "A sentence that makes this part far longer than all the rest. " * 15
+    cases = {
+        f"<div class='page'><h1>Head</h1><div class='body'><p>{WORDS}</p></div></div>": f"Head {WORDS}",
+        f"<main><h1>Head</h1><article><p>{WORDS}</p></article></main>": f"Head {WORDS}",
+        f"<article><p>Before</p><blockquote>{long}</blockquote><p>After</p></article>": f"Before {long}After",
+        f"<div><p>Before</p><blockquote>{long}</blockquote><p>After</p></div>": f"Before {long}After",
+        f"<article><p>Before</p><table><tr><td>{long}<td>x</table><p>After</p></article>": f"Before {long}x After",
+        f"<article><p>{WORDS}</p><figure><img src=a><figcaption>Caption</figcaption></figure></article>":
+            f"{WORDS} Caption",
+        f"<article><p>{WORDS}</p><p class='share-price'>Up 3 %</p></article>": f"{WORDS} Up 3 %",
+        "<article><p><a href=/a>All of this</a> <a href=/b>is links.</a></p></article>": "All of this is links.",
+        f"<p>Two short</p><p>sentences.</p><div class='has-sidebar'><p>{long}</p></div>": f"Two short sentences. {long.strip()}",
+        f"<article><div class='header'><h1 class='header'>Head</h1></div><p>{WORDS}</p></article>": f"Head {WORDS}",
+        f"<div role='main'><section><p>{WORDS}</p></section><div><p>More</p></div></div>": f"{WORDS} More",
+        f"<div class='right-sidebar'><h1>Head</h1><p>{WORDS}</p></div>": f"Head {WORDS}",
+        f"<article><p>{WORDS}</p><div class='post-comments'>No</div><div id='related-posts'>No</div>"
+        "<ul class='share-buttons'><li>No</ul><div role='navigation'>No</div></article><p>No copyright</p>": WORDS,
+    }
+    rows = [(i, f"http://host{i}.example/a", page(html)) for i, html in enumerate(cases)]
+    rows += rows[:3]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert len(found) == len(rows)
+    texts = {r.row.page_id: r.main_text for r in found}
+    for number, (html, text) in enumerate(cases.items()):
+        assert texts[number] == text.strip(), html
