@@ -120,6 +120,24 @@ def _write(folder: str, date: str) -> Callable:
     return convert
 
 
+def linked_payloads(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
+                    revisit_bytes: int = 0) -> DataFrame:
+    """``page_id``, ``url``, ``payload`` and ``refers_to``: the page whose equal payload this one revisits.
+
+    Which page holds a payload is found from ids and digests alone.  The result is stored
+    before payloads join it, so Spark can split the copies of a very common payload.
+    """
+    rows = pages.select(F.col(f"`{page_id}`").alias("id"), F.col(f"`{url}`").alias("url"),
+                        F.coalesce(F.col(f"`{html}`").cast("string"), F.lit("")).cast("binary").alias("payload"))
+    rows = rows.withColumn("sha1", F.sha1("payload"))
+    long_enough = F.octet_length("payload") >= revisit_bytes
+    holders = stored(rows.where(long_enough).groupBy("sha1").agg(F.max("id").alias("holder"), F.count("*").alias("rows"))
+                     .where("rows > 1").select("sha1", "holder"), "payload-holders")
+    other = F.when(long_enough & ~F.col("id").eqNullSafe(F.col("holder")), F.col("holder"))
+    return rows.join(holders, "sha1", "left").select(
+        F.col("id").cast("string").alias("page_id"), "url", "payload", other.cast("string").alias("refers_to"))
+
+
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url",
                    html: str = "html", revisit_bytes: int = 0) -> DataFrame:
     """Write one record per row into ``folder`` and list the archives (``archive``).
@@ -128,17 +146,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     is a response, and the others revisit it.  A null payload is empty.  Archives left by
     failed attempts are not listed.  ``folder`` is shared by all machines.
     """
-    rows = pages.select(F.col(f"`{page_id}`").alias("id"), F.col(f"`{url}`").alias("url"),
-                        F.coalesce(F.col(f"`{html}`").cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("sha1", F.sha1("payload"))
-    first = (rows.where(F.octet_length("payload") >= revisit_bytes).groupBy("sha1")
-             .agg(F.max("id").alias("holder"), F.count("*").alias("rows")).where("rows > 1"))
-    linked = rows.join(first, "sha1", "left")
-    other = F.when((F.octet_length("payload") >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("holder")),
-                   F.col("holder"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return stored(linked.select(F.col("id").cast("string").alias("page_id"), "url", "payload",
-                                other.cast("string").alias("refers_to"))
+    return stored(linked_payloads(pages, page_id, url, html, revisit_bytes)
                   .mapInArrow(_write(folder, date), "archive string"), "archives")
 
 
@@ -166,9 +175,11 @@ def _read(folder: str, with_payload: bool) -> Callable:
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """One row per record of the listed archives; a revisit has no payload of its own.
 
-    Raises an error if a record's framing or digest does not hold.
+    Each archive is read by a task of its own.  Raises an error if a record's framing or
+    digest does not hold.
     """
-    return archives.repartition("archive").mapInArrow(
+    # The count is given, because Spark would merge partitions that hold only short names.
+    return archives.repartitionByRange(max(archives.count(), 1), "archive").mapInArrow(
         _read(folder, with_payload), "page_id string, url string, payload binary, payload_bytes long, "
         "payload_digest string, record_type string, refers_to string")
 

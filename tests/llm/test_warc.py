@@ -7,8 +7,10 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from recruitflow.llm.warc import members, parse, read_archives, record, write_archives
+from recruitflow.llm.warc import linked_payloads, members, parse, read_archives, record, write_archives
+from recruitflow.session import session_settings
 
 
 def test_round_trip(spark, scratch_dir):
@@ -45,3 +47,21 @@ def test_damaged_records_are_refused():
     assert list(members(iter(pieces))) == [data] * 3
     with pytest.raises(ValueError):
         list(members(iter(pieces[:-2])))
+
+
+def test_archives_are_read_in_parallel_and_a_common_payload_is_split(spark, scratch_dir):
+    pages = spark.range(4000).selectExpr(
+        "id page_id", "'http://a.example' url",
+        "if(id % 4 = 0, concat('<p>', id), repeat('<p>the same page again', 40)) html").repartition(12)
+    listed = write_archives(pages, scratch_dir)
+    count = listed.count()
+    assert count >= 4
+    read_by = read_archives(listed, scratch_dir).groupBy(F.spark_partition_id()).count().count()
+    assert read_by > count // 2
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    with session_settings(spark, settings):
+        joined = linked_payloads(pages)
+        assert len(joined.collect()) == 4000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
