@@ -1,15 +1,18 @@
 """Score texts with an n-gram language model learned from a corpus.
 
 Every word of the training texts counts, and every longer n-gram that occurs at least
-twice.  The model lies in shards by n-gram and no machine ever holds all of it.  Texts
-are kept in chunks; a chunk asks the shards for the totals of its distinct n-grams, gives
-its own counts with the question, and goes on to longer n-grams with the answers.  A
-common n-gram therefore costs its shard one entry per chunk, however often it occurs.
+twice.  Texts are kept in chunks.  A chunk asks for the totals of its distinct n-grams and
+gives its own counts with the question, so a common n-gram costs one entry per chunk,
+however often it occurs.  N-grams are sharded by context: a shard sums the counts, builds
+one level of an Elias-Fano trie from them in the shared folder, and answers with the
+probabilities that it finds there.  No machine ever holds the whole model.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Generator, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
+from recruitflow.llm.ngram_trie import Level
 from recruitflow.llm.spans import LOWER, SpanHasher, mix, slices, text_bytes, word_spans
 from recruitflow.llm.tables import keyed_texts, read, stored
+from recruitflow.session import fresh_folder
 
 #: N-grams of up to this many words.
 ORDER = 3
 #: Longer n-grams count from this many occurrences on, at any size of the corpus.
 LEAST = 2
-#: Quarters taken from each n-gram's count for words not seen after its context.
-DISCOUNT = 3
+#: Taken from each n-gram's count for words not seen after its context.
+DISCOUNT = 0.75
 #: The token that ends every text.
 END = np.uint64(1)
 #: A chunk has about so many tokens, and a shard answers for at most four times as many.
@@ -34,14 +39,45 @@ CHUNK_TOKENS = 1 << 20
 #: There are at least two to this power shards.
 SHARD_BITS = 8
 
+#: Contexts that occur so often, or more, are divided by next word, a part for each such number.
+CONTEXT_TOKENS = 1 << 26
+
 #: Keys of the number of training tokens and of distinct training words.
 _TOKENS, _WORDS = mix(np.arange(2, 4, dtype=np.uint64))
-_FACTOR, _MASS = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
+_FACTOR, _PART = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
+
+
+class Shape(NamedTuple):
+    """The longest n-grams, the power of two of the shards, and the size of a context's parts."""
+    order: int
+    bits: int
+    context_tokens: int
+
+
+class Question(NamedTuple):
+    """Contexts, next words, this chunk's counts of them, and how often the contexts occur.
+
+    Word 0 asks for the probability of all successors.  Where ``sizes`` is 0, the key in
+    ``contexts`` is only counted.
+    """
+    contexts: np.ndarray
+    words: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
 
-#: Keys with this chunk's share of each total, answered by the totals and by which of the
-#: keys this chunk is the one to report on.
-Question = tuple[np.ndarray, np.ndarray]
-Answer = tuple[np.ndarray, np.ndarray]
+    @classmethod
+    def of_counts(cls, keys: np.ndarray, shares: np.ndarray) -> Question:
+        return cls(keys, np.zeros(len(keys), np.uint64), shares.astype(np.int64), np.zeros(len(keys), np.int64))
+
+    def __add__(self, other: Question) -> Question:
+        return Question(*map(np.concatenate, zip(self, other)))
+
+
+class Answer(NamedTuple):
+    """Totals of all counts, whether this chunk is the one to report the key, and probabilities."""
+    totals: np.ndarray
+    reports: np.ndarray
+    chances: np.ndarray
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +134,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains: np.ndarray,
-                order: int) -> Generator[Question, Answer, dict[str, np.ndarray]]:
-    """Ask for all totals that the chunk's texts need, then return their scores.
+                shape: Shape) -> Generator[Question, Answer, dict[str, np.ndarray]]:
+    """Ask for all that the chunk's texts need, then return their scores.
 
     Longer n-grams are looked at only where both their context and their last words are
     frequent enough, since they cannot be more frequent.  Absolute discounting gives what
@@ -108,47 +144,51 @@ def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains:
     tokens, keys = words[ids], words
     breaks = np.concatenate([[0], np.cumsum(lengths)])
     trained = np.concatenate([[0], np.repeat(trains, lengths)])
-    totals, reports = yield (np.append(keys, _TOKENS), np.append(
-        np.bincount(ids, trained, len(keys)).astype(np.int64), trained.sum()))
-    n_train, count, reports = totals[-1], totals[:-1], reports[:-1]
+    answer = yield Question.of_counts(np.append(keys, _TOKENS), np.append(
+        np.bincount(ids, trained, len(keys)), trained.sum()))
+    n_train, count = answer.totals[-1], answer.totals[:-1]
     counts = single = count[ids]
-    asked, shares = np.array([_WORDS]), np.array([np.count_nonzero(reports & (count > 0))])
-    steps, answers = [], []
-    for level in range(2, order + 1):
+    distinct = Question.of_counts(np.array([_WORDS]), np.array([np.count_nonzero(answer.reports[:-1] & (count > 0))]))
+    steps = []
+    for level in range(2, shape.order + 1):
         context = counts[:-1].copy()
         if level > 2:  # longer contexts never reach over the end of a text
             context[breaks[:-1]] = 0
         places = np.flatnonzero(context >= LEAST) + 1
-        likely = places[counts[places] >= LEAST]
-        grams, gram_ids = np.unique(mix(keys[ids[likely - 1]] * _FACTOR + tokens[likely]), return_inverse=True)
-        totals, reports = yield (np.concatenate([asked, grams]), np.concatenate(
-            [shares, np.bincount(gram_ids, trained[likely], len(grams)).astype(np.int64)]))
-        answers.append(totals[:len(asked)])
-        count, reports = totals[len(asked):], reports[len(asked):]
-
-        # Each frequent n-gram adds to its context's mass once, in the chunk that reports on it.
-        some_place = np.zeros(len(grams), np.int64)
-        some_place[gram_ids] = likely
-        adds = reports & (count >= LEAST)
-        mass = np.bincount(ids[some_place[adds] - 1], 4 * count[adds] - DISCOUNT, len(keys))
-        needed = np.zeros(len(keys), bool)
-        needed[ids[places - 1]] = True
-        slot = np.cumsum(needed) - 1
-        asked, shares = mix(keys[needed] ^ _MASS), mass[needed].astype(np.int64)
-
+        # Contexts, divided where they are too common for one shard.
+        of, first, owner = np.unique(ids[places - 1], return_index=True, return_inverse=True)
+        sizes = context[places[first] - 1]
+        parts = 1 + sizes // shape.context_tokens
+        begins = np.cumsum(parts) - parts
+        part = np.arange(parts.sum()) - np.repeat(begins, parts)
+        routes = np.repeat(keys[of], parts) + part.astype(np.uint64) * _PART
+        likely = np.flatnonzero(counts[places] >= LEAST)
+        at = places[likely]
+        grams, some, gram_ids = np.unique(mix(keys[ids[at - 1]] * _FACTOR + tokens[at]), return_index=True,
+                                          return_inverse=True)
+        last, held = tokens[at[some]], owner[likely[some]]
+        within = begins[held] + (last % parts[held].astype(np.uint64)).astype(np.int64)
+        answer = yield distinct + Question(
+            np.concatenate([routes, routes[within]]), np.concatenate([np.zeros(len(routes), np.uint64), last]),
+            np.concatenate([np.zeros(len(routes), np.int64), np.bincount(gram_ids, trained[at], len(grams)).astype(np.int64)]),
+            np.concatenate([np.repeat(sizes, parts), sizes[held]]))
+        n_distinct = answer.totals[0]
+        chances = answer.chances[1:]
+        rest = np.maximum(1 - np.bincount(np.repeat(np.arange(len(of)), parts), chances[:len(routes)], len(of)), 1e-9)
+        own = np.zeros(len(places))
+        own[likely] = chances[len(routes):][gram_ids]
+        steps.append((places, own, rest[owner]))
         counts = np.zeros(len(tokens), np.int64)
-        counts[likely] = count[gram_ids]
-        steps.append((places, context[places - 1], counts[places], slot[ids[places - 1]]))
+        counts[at] = answer.totals[1 + len(routes):][gram_ids]
         keys, ids = grams, np.zeros(len(tokens), np.int64)
-        ids[likely] = gram_ids
-    totals, _ = yield asked, shares
-    answers.append(totals)
+        ids[at] = gram_ids
+    if shape.order == 1:
+        answer = yield distinct
+        n_distinct = answer.totals[0]
 
-    plain = (single + 1) / (n_train + answers[0][0] + 1)
+    plain = (single + 1) / (n_train + n_distinct + 1)
     chance = plain.copy()
-    for (places, context, count, slot), mass in zip(steps, answers[1:]):
-        own = np.where(count >= LEAST, (count - DISCOUNT / 4) / context, 0)
-        rest = np.maximum(1 - mass[slot] / 4 / context, 1e-9)
+    for places, own, rest in steps:
         chance[places] = own + rest * chance[places]
     of_texts = lambda values: np.add.reduceat(values[1:], breaks[:-1])
     return {"n_tokens": lengths, "n_known": of_texts((single > 0).astype(np.int64)),
@@ -163,67 +203,79 @@ def _shards(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return turn, shards[turn].astype(np.int64)
 
 
-def _resumed(table: pa.Table, answered: int, order: int,
-             bits: int) -> Question | dict[str, np.ndarray]:
+def _resumed(table: pa.Table, answered: int, shape: Shape) -> Question | dict[str, np.ndarray]:
     """The chunk's question after those ``answered`` in ``table``, or its scores."""
     steps, shards = (table[name].to_numpy() for name in ("step", "shard"))
     start = int(np.flatnonzero(steps == 0)[0])
     words, *others = table["data"][start].as_py()
-    reading = _read_chunk(_unpack(words, np.uint64), *map(_unpack, others), order)
+    reading = _read_chunk(_unpack(words, np.uint64), *map(_unpack, others), shape)
     question = next(reading)
     for step in range(1, answered + 1):
         rows = np.flatnonzero(steps == step)
         rows = rows[np.argsort(shards[rows])]
-        found = np.concatenate([np.zeros(0, np.int64), *(
-            _unpack(table["data"][int(row)].as_py()[0]) for row in rows)])
-        answer = np.empty_like(found)
-        answer[_shards(question[0], bits)[0]] = found
+        parts = [[_unpack(part) for part in table["data"][int(row)].as_py()] for row in rows]
+        found, chances = (np.empty(len(question.contexts), np.int64) for _ in range(2))
+        turn = _shards(question.contexts, shape.bits)[0]
+        found[turn], chances[turn] = map(np.concatenate, zip(*parts))
         try:
-            question = reading.send((answer >> 1, answer & 1 == 1))
+            question = reading.send(Answer(found >> 1, found & 1 == 1, chances.view(np.float64)))
         except StopIteration as end:
             return end.value
     return question
 
 
-def _ask(answered: int, order: int, bits: int) -> Callable:
+def _ask(answered: int, shape: Shape) -> Callable:
     def convert(table: pa.Table) -> pa.Table:
-        keys, shares = _resumed(table, answered, order, bits)
-        turn, shards = _shards(keys, bits)
+        question = _resumed(table, answered, shape)
+        turn, shards = _shards(question.contexts, shape.bits)
         heads = np.flatnonzero(np.diff(shards, prepend=-1))
         parts = [turn[begin:end] for begin, end in zip(heads, [*heads[1:], len(turn)])]
-        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()),
-                         "shard": shards[heads], "keys": pa.array([_pack(keys[part]) for part in parts], pa.binary()),
-                         "shares": pa.array([_pack(shares[part]) for part in parts], pa.binary())})
+        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()), "shard": shards[heads],
+                         "asked": pa.array([[_pack(values[part]) for values in question] for part in parts],
+                                           pa.list_(pa.binary()))})
     return convert
 
 
-def _answer(step: int) -> Callable:
-    """Totals of a shard's keys for every chunk; the lowest bit marks one chunk per key."""
+def _answer(step: int, bits: int, folder: str) -> Callable:
+    """Totals of a shard's keys for every chunk, and probabilities from the trie built of them.
+
+    The lowest bit of a total marks one chunk per key.
+    """
     def convert(table: pa.Table) -> pa.Table:
-        asked = [_unpack(keys.as_py(), np.uint64) for keys in table["keys"]]
-        shares = np.concatenate([_unpack(share.as_py()) for share in table["shares"]])
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        answers = 2 * np.bincount(place, shares, len(keys)).astype(np.int64)[place]
-        one = np.zeros(len(keys), np.int64)
+        asked = [[_unpack(part) for part in parts] for parts in table["asked"].to_pylist()]
+        question = Question(*map(np.concatenate, zip(*asked)))
+        contexts, words = (values.view(np.uint64) for values in question[:2])
+        _, some, place = np.unique(mix(contexts * _FACTOR + words), return_index=True, return_inverse=True)
+        totals = np.bincount(place, question.shares, len(some)).astype(np.int64)
+        contexts, words, sizes = contexts[some], words[some], question.sizes[some]
+        chances = np.zeros(len(some))
+        if sizes.any():
+            kept = (words != 0) & (totals >= LEAST)
+            path = f"{folder}/{step}-{table['shard'][0].as_py()}-{uuid.uuid4().hex}"
+            Level.build(bits, contexts[kept], words[kept], (totals[kept] - DISCOUNT) / sizes[kept]).save(path)
+            chances = Level.load(path).chances(contexts, words)
+        found = 2 * totals[place]
+        one = np.zeros(len(some), np.int64)
         one[place] = np.arange(len(place))
-        answers[one] += 1
-        parts = np.split(answers, np.cumsum([len(part) for part in asked])[:-1])
-        return pa.table({"chunk": table["chunk"], "step": np.full(len(parts), step), "shard": table["shard"],
-                         "data": pa.array([[_pack(part)] for part in parts], pa.list_(pa.binary()))})
+        found[one] += 1
+        cuts = np.cumsum([len(parts[0]) for parts in asked])[:-1]
+        parts = zip(np.split(found, cuts), np.split(chances[place].view(np.int64), cuts))
+        return pa.table({"chunk": table["chunk"], "step": np.full(len(asked), step), "shard": table["shard"],
+                         "data": pa.array([[_pack(part) for part in each] for each in parts], pa.list_(pa.binary()))})
     return convert
 
 
-def _score(order: int, bits: int) -> Callable:
+def _score(shape: Shape) -> Callable:
     def convert(table: pa.Table) -> pa.Table:
         start = int(np.flatnonzero(table["step"].to_numpy() == 0)[0])
         rows = table["rows"][start].values
-        scores = _resumed(table, order + 1, order, bits)
+        scores = _resumed(table, max(shape.order, 2), shape)
         return pa.table({"row": rows, **scores}).filter(rows.is_valid())
     return convert
 
 
 def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text",
-                order: int = ORDER) -> DataFrame:
+                order: int = ORDER, context_tokens: int = CONTEXT_TOKENS) -> DataFrame:
     """log10 probabilities of every text under a model of the texts in ``training``.
 
     ``training`` is a table, or a condition on ``docs`` for a model of some of its own
@@ -254,15 +306,17 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text
                           "data", "rows")
     known = start.drop("rows")
     answers = []
-    for step in range(1, order + 2):
+    shape = Shape(order, bits, context_tokens)
+    folder = fresh_folder(docs.sparkSession, "language-model")
+    for step in range(1, max(order, 2) + 1):
         questions = known.groupBy("chunk").applyInArrow(
-            _ask(step - 1, order, bits), "chunk long, shard long, keys binary, shares binary")
+            _ask(step - 1, shape), "chunk long, shard long, asked array<binary>")
         answers.append(stored(questions.groupBy("shard").applyInArrow(
-            _answer(step), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
+            _answer(step, bits, folder), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
         known = known.unionByName(answers[-1])
     for answer in answers:
         start = start.unionByName(answer, allowMissingColumns=True)
-    return start.groupBy("chunk").applyInArrow(_score(order, bits), StructType([
+    return start.groupBy("chunk").applyInArrow(_score(shape), StructType([
         StructField("row", row_type), *(StructField(name, LongType()) for name in
                                         ("n_tokens", "n_known", "train_tokens")),
         *(StructField(name, DoubleType()) for name in ("base_score", "score"))]))

@@ -1,11 +1,9 @@
-"""A compact n-gram language model: Elias-Fano levels of quantised probabilities.
-
-Words get ids by the order of their hashes.  A longer n-gram is one number, its
-context's id times the vocabulary size plus its last word's id, so a level is one
-increasing sequence, and a context's successors lie side by side in it.  Elias-Fano
-coding stores low bits plainly and high bits in unary; the unary bits double as
-pointers to the successors to search.  All arrays lie in one file that every task on a
-machine maps into memory.
+"""One level of an n-gram model: contexts, and after each its likely next words.
+
+Contexts and the pointers to their successors are increasing sequences in Elias-Fano
+code: low bits plainly, high bits in unary.  The successors of a context lie side by side
+and are found by a search among them alone.  Probabilities take one byte each.  A level is
+one file that is mapped into memory.
 """
 
 from __future__ import annotations
@@ -13,34 +11,38 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
+
+from recruitflow.llm.warc import file_system
 
 
 class EliasFano:
-    """Search in an increasing sequence of numbers kept in few bits each."""
+    """An increasing sequence in few bits per number, with search and access by place."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, zeros: np.ndarray):
-        self.low, self.high, self.zeros = low, high, zeros
-        self.shift = np.uint64(low.dtype.itemsize * 8 % 64)
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self.low, self.high = low, high
+        self.shift = np.uint64(low.dtype.itemsize * 8)
+        ones = np.bitwise_count(high).astype(np.int64)
+        self._ones = np.concatenate([[0], np.cumsum(ones)])
+        self._zeros = np.concatenate([[0], np.cumsum(64 - ones)])
 
     @classmethod
     def encode(cls, values: np.ndarray, limit: int) -> EliasFano:
         """``values`` are increasing and below ``limit``; low parts fill whole bytes."""
         spread = max(limit // max(len(values), 1), 1).bit_length()
         size = next((bits for bits in (8, 16, 32) if bits >= spread), 32)
-        low = values.astype(np.dtype(f"uint{size}"))
         tops = (values >> np.uint64(size)).astype(np.int64)
         bits = np.zeros((len(values) + (limit >> size) + 2 + 63) // 64 * 64, np.uint8)
         bits[np.arange(len(values)) + tops] = 1
-        high = np.packbits(bits, bitorder="little").view(np.uint64)
-        zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(high).astype(np.int64))])
-        return cls(low, high, zeros)
-
-    def _starts(self, top: np.ndarray) -> np.ndarray:
-        """How many values have a high part below ``top``: ones before the zero number top-1."""
-        zero = np.maximum(top - 1, 0)
-        word = np.searchsorted(self.zeros, zero, side="right") - 1
-        left = zero - self.zeros[word]
-        bits = ~self.high[word]
+        return cls(values.astype(np.dtype(f"uint{size}")), np.packbits(bits, bitorder="little").view(np.uint64))
+
+    def _place(self, number: np.ndarray, of_ones: bool) -> np.ndarray:
+        """Where the one (or zero) bit with each ``number`` stands in the unary part."""
+        sums = self._ones if of_ones else self._zeros
+        word = np.searchsorted(sums, number, side="right") - 1
+        left = number - sums[word]
+        bits = self.high[word] if of_ones else ~self.high[word]
         place = word * 64
         for width in (32, 16, 8, 4, 2, 1):
             count = np.bitwise_count(bits & np.uint64((1 << width) - 1)).astype(np.int64)
@@ -48,183 +50,110 @@ class EliasFano:
             left -= np.where(later, count, 0)
             place += np.where(later, width, 0)
             bits >>= np.where(later, np.uint64(width), np.uint64(0))
-        return np.where(top > 0, place - zero, 0)
+        return place
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at ``places``."""
+        top = (self._place(places, True) - places).astype(np.uint64)
+        return top << self.shift | self.low[places]
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The index of each value, or -1."""
+        """The place of each value, or -1."""
         if not len(self.low) or not len(values):
             return np.full(len(values), -1)
         top = (values >> self.shift).astype(np.int64)
-        low = values.astype(self.low.dtype)
-        begin, end = self._starts(top), self._starts(top + 1)
-        bound = end.copy()
-        while (open_ := begin < end).any():
-            middle = (begin + end) // 2
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            begin = np.where(less, middle + 1, begin)
-            end = np.where(open_ & ~less, middle, end)
-        found = (begin < bound) & (self.low[np.minimum(begin, len(self.low) - 1)] == low)
-        return np.where(found, begin, -1)
+        starts = lambda top: np.where(top > 0, self._place(np.maximum(top - 1, 0), False) - np.maximum(top - 1, 0), 0)
+        return search(self.low, starts(top), starts(top + 1), values.astype(self.low.dtype))
+
+
+def search(ordered: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value between its own ``begin`` and ``end``, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    bound, last = end, len(ordered) - 1
+    while (open_ := begin < end).any():
+        middle = (begin + end) // 2
+        less = open_ & (ordered[np.minimum(middle, last)] < values)
+        begin = np.where(less, middle + 1, begin)
+        end = np.where(open_ & ~less, middle, end)
+    return np.where((begin < bound) & (ordered[np.minimum(begin, last)] == values), begin, -1)
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One-byte codes and their 256 values, each the mean of an equal share of ``values``."""
+    """One-byte codes and their 256 values: means of equal steps between the extremes."""
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(256)
-    edges = np.quantile(values, np.arange(1, 256) / 256)
-    codes = np.searchsorted(edges, values).astype(np.uint8)
-    totals = np.bincount(codes, values, 256)
-    return codes, totals / np.maximum(np.bincount(codes, minlength=256), 1)
+    low, high = values.min(), values.max()
+    codes = np.minimum((values - low) * (256 / max(high - low, 1e-12)), 255).astype(np.uint8)
+    return codes, np.bincount(codes, values, 256) / np.maximum(np.bincount(codes, minlength=256), 1)
 
 
-class Trie:
-    """Interpolated n-gram probabilities with absolute discounting, as log10."""
+class Level:
+    """Probabilities of words after contexts, both given by 64-bit hashes.
 
-    DISCOUNT = 0.75
+    All contexts share their first ``bits`` bits.  Contexts keep 32 bits more than their
+    number needs, and successors 32 bits: about one in four thousand million is mistaken.
+    """
 
-    def __init__(self, arrays: dict[str, np.ndarray], tokens: int, distinct: int):
-        self.arrays, self.tokens, self.distinct = arrays, tokens, distinct
-        self.order = 1 + sum(name.startswith("low") for name in arrays)
-        self.levels = {k: EliasFano(*(arrays[f"{part}{k}"] for part in ("low", "high", "zeros")))
-                       for k in range(2, self.order + 1)}
+    def __init__(self, bits: int, arrays: dict[str, np.ndarray]):
+        self.bits, self.arrays = bits, arrays
+        self.contexts = EliasFano(arrays["context_low"], arrays["context_high"])
+        self.pointers = EliasFano(arrays["pointer_low"], arrays["pointer_high"])
 
     @classmethod
-    def of_words(cls, hashes: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> Trie:
-        turn = np.argsort(hashes)
-        return cls({"words": hashes[turn], "counts1": counts[turn]}, tokens, distinct)
-
-    def plain(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their count alone; unseen words share one more count."""
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-    def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Vocabulary id of each word, or -1.  Each distinct word is searched once."""
-        words = self.arrays["words"]
-        if not len(words):
-            return np.full(len(hashes), -1)
-        turn = np.argsort(hashes)
-        ordered = hashes[turn]
-        new = np.ones(len(ordered), bool)
-        new[1:] = ordered[1:] != ordered[:-1]
-        distinct = ordered[new]
-        place = np.minimum(np.searchsorted(words, distinct), len(words) - 1)
-        ids = np.empty(len(hashes), np.int64)
-        ids[turn] = np.where(words[place] == distinct, place, -1)[np.cumsum(new) - 1]
-        return ids
-
-    def keys(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (contexts * len(self.arrays["words"]) + words).astype(np.uint64)
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray) -> Trie:
-        """This model with one more level: n-grams by ``keys``, with their counts."""
-        level, size = self.order + 1, len(self.arrays["words"])
-        turn = np.argsort(keys)
-        keys, counts = keys[turn], counts[turn]
-        contexts, words = (keys // np.uint64(size)).astype(np.int64), (keys % np.uint64(size)).astype(np.int64)
-        context_counts = self.arrays[f"counts{self.order}"]
-        own = (counts - self.DISCOUNT) / context_counts[contexts]
-        rest = np.maximum(1 - np.bincount(contexts, own, len(context_counts)), 1e-9)
-        shorter = self.plain(self.arrays["counts1"][words])
-        for k in range(2, level):  # probability after the context's last k - 1 words
-            tail = self._tails(k - 1)[contexts] if level > 2 else contexts
-            shorter = self._longer(k, tail, words, shorter)
-        probability = np.log10(own + rest[contexts] * 10 ** shorter)
-        coded = EliasFano.encode(keys, len(context_counts) * size)
-        arrays = dict(self.arrays)
-        arrays |= {f"low{level}": coded.low, f"high{level}": coded.high, f"zeros{level}": coded.zeros,
-                   f"counts{level}": counts, f"keys{level}": keys}
-        arrays[f"codes{level}"], arrays[f"values{level}"] = quantise(probability)
-        arrays[f"rest{self.order}"], arrays[f"rests{self.order}"] = quantise(np.log10(rest))
-        return Trie(arrays, self.tokens, self.distinct)
-
-    def _tails(self, length: int) -> np.ndarray:
-        """For every n-gram of the top level, the id of its last ``length`` words, or -1."""
-        size = np.uint64(len(self.arrays["words"]))
-        keys = self.arrays[f"keys{self.order}"]
-        last = (keys % size).astype(np.int64)
-        if length == 1:
-            return last
-        if length == self.order:
-            return np.arange(len(keys))
-        parents = Trie({name: value for name, value in self.arrays.items()
-                        if not name.endswith(str(self.order))}, self.tokens, self.distinct)
-        before = parents._tails(length - 1)[(keys // size).astype(np.int64)]
-        found = self.levels[length].find(self.keys(np.maximum(before, 0), last))
-        return np.where(before >= 0, found, -1)
-
-    def _longer(self, level: int, contexts: np.ndarray, words: np.ndarray,
-                shorter: np.ndarray) -> np.ndarray:
-        nodes = self.nodes(level, contexts, words)
-        return self._step(level, contexts, nodes, shorter)
-
-    def nodes(self, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Ids of the n-grams made of a context and a word, or -1."""
-        nodes = np.full(len(words), -1)
-        known = np.flatnonzero((contexts >= 0) & (words >= 0))
-        nodes[known] = self.levels[level].find(self.keys(contexts[known], words[known]))
-        return nodes
-
-    def _step(self, level: int, contexts: np.ndarray, nodes: np.ndarray,
-              shorter: np.ndarray) -> np.ndarray:
-        a = self.arrays
-        result = shorter.copy()
-        unseen = np.flatnonzero((contexts >= 0) & (nodes < 0))
-        result[unseen] += a[f"rests{level - 1}"][a[f"rest{level - 1}"][contexts[unseen]]]
-        seen = nodes >= 0
-        result[seen] = a[f"values{level}"][a[f"codes{level}"][nodes[seen]]]
-        return result
-
-    def contexts(self, words: np.ndarray, breaks: np.ndarray) -> np.ndarray:
-        """The longest-level n-gram that ends just before each token, or -1.
-
-        ``breaks`` marks the tokens that end a text; longer contexts never cross them.
-        """
-        before = np.concatenate([[-1], words[:-1]])
-        for level in range(2, self.order + 1):
-            nodes = self.nodes(level, before, words)
-            nodes[breaks] = -1
-            before = np.concatenate([[-1], nodes[:-1]])
-        return before
-
-    def score(self, words: np.ndarray, breaks: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after those before it.
-
-        A word outside the vocabulary counts as certain by itself: the caller adds its
-        plain probability.
-        """
-        known = words >= 0
-        result = np.zeros(len(words))
-        result[known] = self.plain(self.arrays["counts1"][words[known]])
-        before = np.concatenate([[-1], words[:-1]])
-        for level in range(2, self.order + 1):
-            nodes = self.nodes(level, before, words)
-            result = self._step(level, before, nodes, result)
-            nodes[breaks] = -1
-            before = np.concatenate([[-1], nodes[:-1]])
+    def build(cls, bits: int, contexts: np.ndarray, words: np.ndarray, chances: np.ndarray) -> Level:
+        """From one entry per context and next word, in any order."""
+        size = 32 + len(contexts).bit_length()
+        keys, marks = cls._keys(bits, size, contexts), (words >> np.uint64(32)).astype(np.uint32)
+        turn = np.lexsort((marks, keys))
+        keys, chances = keys[turn], chances[turn]
+        heads = np.flatnonzero(np.diff(keys, prepend=np.uint64(0)).astype(bool) | (np.arange(len(keys)) == 0))
+        context = EliasFano.encode(keys[heads], 1 << size)
+        pointer = EliasFano.encode(np.append(heads, len(keys)).astype(np.uint64), len(keys) + 1)
+        codes, values = quantise(np.log(chances))
+        sums = np.add.reduceat(chances, heads) if len(heads) else np.zeros(0)
+        return cls(bits, {"context_low": context.low, "context_high": context.high, "pointer_low": pointer.low,
+                          "pointer_high": pointer.high, "successors": marks[turn], "codes": codes,
+                          "values": np.exp(values), "sums": sums.astype(np.float32), "size": np.array([size])})
+
+    @staticmethod
+    def _keys(bits: int, size: int, contexts: np.ndarray) -> np.ndarray:
+        return (contexts << np.uint64(bits)) >> np.uint64(64 - size)
+
+    def chances(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The probability of each word after its context; for word 0, of all its successors."""
+        a, result = self.arrays, np.zeros(len(words))
+        place = self.contexts.find(self._keys(self.bits, int(a["size"][0]), contexts))
+        whole = np.flatnonzero((place >= 0) & (words == 0))
+        result[whole] = a["sums"][place[whole]]
+        asked = np.flatnonzero((place >= 0) & (words != 0))
+        begin, end = (self.pointers.at(place[asked] + step).astype(np.int64) for step in (0, 1))
+        found = search(a["successors"], begin, end, (words[asked] >> np.uint64(32)).astype(np.uint32))
+        hits = found >= 0
+        result[asked[hits]] = a["values"][a["codes"][found[hits]]]
         return result
 
     def save(self, path: str) -> None:
-        """Write what scoring needs; building data stays behind."""
-        kept = {name: value for name, value in self.arrays.items()
-                if not name.startswith("keys") and (not name.startswith("counts") or name == "counts1")}
         head, place = [], 0
-        for name, value in kept.items():
+        for name, value in self.arrays.items():
             head.append([name, value.dtype.str, len(value), place])
             place += -(-value.nbytes // 64) * 64
-        text = json.dumps([self.tokens, self.distinct, head]).encode()
-        with open(path, "wb") as out:
-            out.write(len(text).to_bytes(8, "little") + text)
-            base = -(-(8 + len(text)) // 64) * 64
-            for (_, _, _, place), value in zip(head, kept.values()):
-                out.seek(base + place)
-                out.write(value.tobytes())
-            out.truncate(max(out.tell(), base + 64))
+        text = json.dumps([self.bits, head]).encode()
+        system, path = file_system(path)
+        system.create_dir(path.rpartition("/")[0], recursive=True)
+        with system.open_output_stream(path, compression=None) as out:
+            out.write((len(text).to_bytes(8, "little") + text).ljust(-(-(8 + len(text)) // 64) * 64, b"\0"))
+            for value in self.arrays.values():
+                out.write(value.tobytes().ljust(-(-value.nbytes // 64) * 64, b"\0"))
 
     @classmethod
-    def load(cls, path: str) -> Trie:
-        data = np.memmap(path, np.uint8, "r")
-        size = int.from_bytes(data[:8].tobytes(), "little")
-        tokens, distinct, head = json.loads(data[8:8 + size].tobytes())
+    def load(cls, path: str) -> Level:
+        system, path = file_system(path)
+        if isinstance(system, LocalFileSystem):
+            system = LocalFileSystem(use_mmap=True)
+        with system.open_input_file(path) as source:
+            data: pa.Buffer = source.read_buffer()
+        size = int.from_bytes(data[:8].to_pybytes(), "little")
+        bits, head = json.loads(data[8:8 + size].to_pybytes())
         base = -(-(8 + size) // 64) * 64
-        return cls({name: np.frombuffer(data, kind, count, base + place)
-                    for name, kind, count, place in head}, tokens, distinct)
+        return cls(bits, {name: np.frombuffer(data, kind, count, base + place) for name, kind, count, place in head})

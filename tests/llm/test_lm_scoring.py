@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recruitflow.llm.lm_scoring import score_texts
-from recruitflow.llm.ngram_trie import EliasFano
+from recruitflow.llm.ngram_trie import EliasFano, Level
 
 
 def test_elias_fano_finds_every_value_and_no_other():
@@ -22,6 +22,28 @@ def test_elias_fano_finds_every_value_and_no_other():
         asked = np.concatenate([values, draw.integers(0, limit, 3000).astype(np.uint64)])
         place = {int(v): i for i, v in enumerate(values)}
         assert coded.find(asked).tolist() == [place.get(int(v), -1) for v in asked]
+        assert (coded.at(np.arange(len(values))) == values).all()
+
+
+def test_a_level_answers_from_its_file(scratch_dir):
+    draw = np.random.default_rng(1)
+    contexts = draw.integers(0, 1 << 56, 900, dtype=np.uint64)[draw.integers(0, 900, 20_000)] | np.uint64(7 << 56)
+    words = draw.integers(1, 1 << 64, 20_000, dtype=np.uint64)
+    chances = 10 ** draw.uniform(-6, -2, 20_000)
+    Level.build(8, contexts, words, chances).save(f"{scratch_dir}/model/level")
+    level = Level.load(f"{scratch_dir}/model/level")
+    assert np.abs(np.log10(level.chances(contexts, words) / chances)).max() < 0.02
+    assert not level.chances(contexts, ~words).any() and not level.chances(words, words).any()
+    distinct, of = np.unique(contexts, return_inverse=True)
+    assert np.allclose(level.chances(distinct, np.zeros_like(distinct)), np.bincount(of, chances), rtol=1e-5)
+
+
+@pytest.mark.parametrize("size", [2, 7])
+def test_common_contexts_may_be_divided(spark, size):
+    docs = spark.createDataFrame([(i, f"a b{i % 3} c a b{i % 5}") for i in range(40)], "doc_id long, text string")
+    whole = {r.row.doc_id: r.score for r in score_texts(docs, docs).collect()}
+    divided = {r.row.doc_id: r.score for r in score_texts(docs, docs, context_tokens=size).collect()}
+    assert divided == pytest.approx(whole, abs=0.05)
 
 
 def plain_model(texts: list[list[str]], order: int):
