@@ -47,6 +47,15 @@ _TOKENS, _WORDS = mix(np.arange(2, 4, dtype=np.uint64))
 _FACTOR, _PART = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
 
 
+#: Steps of the logarithms and sums that shards answer with.
+LOG_UNIT, SUM_UNIT = 1000, 1 << 26
+
+
+def marked(words: np.ndarray) -> np.ndarray:
+    """The half of each word's hash that a trie keeps; never 0."""
+    return np.maximum(words >> np.uint64(32), np.uint64(1)) << np.uint64(32)
+
+
 class Shape(NamedTuple):
     """The longest n-grams, the power of two of the shards, and the size of a context's parts."""
     order: int
@@ -156,18 +165,22 @@ def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains:
             context[breaks[:-1]] = 0
         places = np.flatnonzero(context >= LEAST) + 1
         # Contexts, divided where they are too common for one shard.
-        of, first, owner = np.unique(ids[places - 1], return_index=True, return_inverse=True)
-        sizes = context[places[first] - 1]
+        sizes = np.zeros(len(keys), np.int64)
+        sizes[ids[places - 1]] = context[places - 1]
+        of = np.flatnonzero(sizes)
+        owner = (np.cumsum(sizes > 0) - 1)[ids[places - 1]]
+        sizes = sizes[of]
         parts = 1 + sizes // shape.context_tokens
         begins = np.cumsum(parts) - parts
         part = np.arange(parts.sum()) - np.repeat(begins, parts)
         routes = np.repeat(keys[of], parts) + part.astype(np.uint64) * _PART
         likely = np.flatnonzero(counts[places] >= LEAST)
         at = places[likely]
-        grams, some, gram_ids = np.unique(mix(keys[ids[at - 1]] * _FACTOR + tokens[at]), return_index=True,
-                                          return_inverse=True)
-        last, held = tokens[at[some]], owner[likely[some]]
-        within = begins[held] + (last % parts[held].astype(np.uint64)).astype(np.int64)
+        grams, gram_ids = np.unique(mix(keys[ids[at - 1]] * _FACTOR + tokens[at]), return_inverse=True)
+        some = np.zeros(len(grams), np.int64)
+        some[gram_ids] = np.arange(len(at))
+        last, held = marked(tokens[at[some]]), owner[likely[some]]
+        within = begins[held] + ((last >> np.uint64(32)) % parts[held].astype(np.uint64)).astype(np.int64)
         answer = yield distinct + Question(
             np.concatenate([routes, routes[within]]), np.concatenate([np.zeros(len(routes), np.uint64), last]),
             np.concatenate([np.zeros(len(routes), np.int64), np.bincount(gram_ids, trained[at], len(grams)).astype(np.int64)]),
@@ -196,11 +209,10 @@ def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains:
             "base_score": of_texts(np.log10(plain)), "score": of_texts(np.log10(chance))}
 
 
-def _shards(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys' order by shard, and the shards in that order."""
-    shards = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
-    turn = np.argsort(shards, kind="stable")
-    return turn, shards[turn].astype(np.int64)
+def _shards(contexts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of contexts, which is that of their shards too, and the shards in that order."""
+    turn = np.argsort(contexts)
+    return turn, (contexts[turn] >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _resumed(table: pa.Table, answered: int, shape: Shape) -> Question | dict[str, np.ndarray]:
@@ -214,11 +226,13 @@ def _resumed(table: pa.Table, answered: int, shape: Shape) -> Question | dict[st
         rows = np.flatnonzero(steps == step)
         rows = rows[np.argsort(shards[rows])]
         parts = [[_unpack(part) for part in table["data"][int(row)].as_py()] for row in rows]
-        found, chances = (np.empty(len(question.contexts), np.int64) for _ in range(2))
+        found, codes = (np.empty(len(question.contexts), np.int64) for _ in range(2))
         turn = _shards(question.contexts, shape.bits)[0]
-        found[turn], chances[turn] = map(np.concatenate, zip(*parts))
+        found[turn], codes[turn] = map(np.concatenate, zip(*parts))
+        whole = (question.words == 0) & (question.sizes > 0)
+        chances = np.where(whole, found / SUM_UNIT, np.where(codes > 0, np.exp(-codes / LOG_UNIT), 0))
         try:
-            question = reading.send(Answer(found >> 1, found & 1 == 1, chances.view(np.float64)))
+            question = reading.send(Answer(found >> 1, found & 1 == 1, chances))
         except StopIteration as end:
             return end.value
     return question
@@ -236,30 +250,36 @@ def _ask(answered: int, shape: Shape) -> Callable:
     return convert
 
 
-def _answer(step: int, bits: int, folder: str) -> Callable:
+def _answer(step: int, shape: Shape, folder: str) -> Callable:
     """Totals of a shard's keys for every chunk, and probabilities from the trie built of them.
 
-    The lowest bit of a total marks one chunk per key.
+    The lowest bit of a total marks one chunk per key.  Probabilities travel as logarithms
+    in small whole numbers, and the sum over a context's successors in place of its total.
     """
     def convert(table: pa.Table) -> pa.Table:
         asked = [[_unpack(part) for part in parts] for parts in table["asked"].to_pylist()]
         question = Question(*map(np.concatenate, zip(*asked)))
         contexts, words = (values.view(np.uint64) for values in question[:2])
-        _, some, place = np.unique(mix(contexts * _FACTOR + words), return_index=True, return_inverse=True)
+        pairs, place = np.unique(mix(contexts * _FACTOR + words), return_inverse=True)
+        some = np.zeros(len(pairs), np.int64)
+        some[place] = np.arange(len(place))
         totals = np.bincount(place, question.shares, len(some)).astype(np.int64)
+        found = 2 * totals[place]
+        found[some] += 1
+        codes = np.zeros(len(some), np.int64)
         contexts, words, sizes = contexts[some], words[some], question.sizes[some]
-        chances = np.zeros(len(some))
         if sizes.any():
             kept = (words != 0) & (totals >= LEAST)
             path = f"{folder}/{step}-{table['shard'][0].as_py()}-{uuid.uuid4().hex}"
-            Level.build(bits, contexts[kept], words[kept], (totals[kept] - DISCOUNT) / sizes[kept]).save(path)
-            chances = Level.load(path).chances(contexts, words)
-        found = 2 * totals[place]
-        one = np.zeros(len(some), np.int64)
-        one[place] = np.arange(len(place))
-        found[one] += 1
+            Level.build(shape.bits, contexts[kept], words[kept], (totals[kept] - DISCOUNT) / sizes[kept]).save(path)
+            chances, whole = Level.load(path).chances(contexts, words), (words == 0) & (sizes > 0)
+            known = ~whole & (chances > 0)
+            codes[known] = np.maximum(np.rint(-np.log(chances[known]) * LOG_UNIT), 1)
+            if step == shape.order:
+                found[sizes[place] > 0] = 0
+            found = np.where(whole[place], np.rint(chances * SUM_UNIT).astype(np.int64)[place], found)
         cuts = np.cumsum([len(parts[0]) for parts in asked])[:-1]
-        parts = zip(np.split(found, cuts), np.split(chances[place].view(np.int64), cuts))
+        parts = zip(np.split(found, cuts), np.split(codes[place], cuts))
         return pa.table({"chunk": table["chunk"], "step": np.full(len(asked), step), "shard": table["shard"],
                          "data": pa.array([[_pack(part) for part in each] for each in parts], pa.list_(pa.binary()))})
     return convert
@@ -312,7 +332,7 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text
         questions = known.groupBy("chunk").applyInArrow(
             _ask(step - 1, shape), "chunk long, shard long, asked array<binary>")
         answers.append(stored(questions.groupBy("shard").applyInArrow(
-            _answer(step, bits, folder), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
+            _answer(step, shape, folder), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
         known = known.unionByName(answers[-1])
     for answer in answers:
         start = start.unionByName(answer, allowMissingColumns=True)
