@@ -1,8 +1,10 @@
 """Pack texts into training sequences of several permitted lengths.
 
-Best fit, longest pieces first: a piece goes into the open sequence it fills best.  If
-none has room, a sequence opens in the size that costs least per token it can still
-hold.  In the end each sequence shrinks to the smallest permitted size for its contents.
+Best fit, longest pieces first: a piece goes into the open sequence it fills best, and if
+none has room, a sequence opens.  In the end each sequence shrinks to the smallest
+permitted size for its contents.  Long sequences waste less room, but attention makes each
+of their tokens dearer.  So every block of pieces is packed once per size to open, the
+costs of the whole packings are compared, and the cheapest is kept.
 
 Only lengths matter, so texts stay where they are: each task packs its own rows in
 blocks of bounded size, and nothing is shuffled.
@@ -25,26 +27,30 @@ from recruitflow.llm.tables import keyed_texts, read
 SIZES = (512, 1024, 2048, 4096)
 #: Fixed cost of one more sequence, in tokens.
 OVERHEAD = 16
+#: A sequence of so many tokens costs twice as much as its tokens alone, for attention.
+ATTENTION = 16_384
 #: A task packs about this many pieces at a time.
 BLOCK_PIECES = 100_000
 
 
-def best_fit(lengths: np.ndarray, sizes: tuple[int, ...] = SIZES,
-             overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cost(sizes: np.ndarray, overhead: int = OVERHEAD, attention: int = ATTENTION) -> float:
+    """What sequences of these sizes cost to train on, in tokens."""
+    return float((sizes * (1 + sizes / attention) + overhead).sum())
+
+
+def best_fit(lengths: np.ndarray, sizes: tuple[int, ...], opened: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, and the size of each sequence.
 
-    No piece may be longer than the largest size.
+    New sequences have ``opened`` tokens, or the next permitted size for a longer piece.
     """
-    sizes = tuple(sorted(sizes))
+    permitted = np.array(sorted(sizes))
     number, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    rooms_for = np.maximum(permitted[np.searchsorted(permitted, lengths)], opened)
     used: list[int] = []
-    capacity: list[int] = []
-    by_room: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
+    by_room: list[list[int]] = [[] for _ in range(permitted[-1] + 1)]
     rooms = 0  # bit r is set while an open sequence has r tokens of room
-    ahead = int(lengths.sum())
-    for piece in np.argsort(-lengths, kind="stable"):
+    for piece in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[piece])
-        ahead -= length
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -52,21 +58,26 @@ def best_fit(lengths: np.ndarray, sizes: tuple[int, ...] = SIZES,
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            # What follows is no longer than this piece, and so can fill the rest.
-            room = min((size for size in sizes if size >= length),
-                       key=lambda size: ((size + overhead) / min(size, length + ahead), size))
-            sequence = len(used)
+            room, sequence = int(rooms_for[piece]), len(used)
             used.append(0)
-            capacity.append(room)
         number[piece], offset[piece] = sequence, used[sequence]
         used[sequence] += length
         room -= length
         by_room[room].append(sequence)
         rooms |= 1 << room
-    permitted = np.array(sizes)
     return number, offset, permitted[np.searchsorted(permitted, np.array(used, np.int64))]
 
 
+def cheapest_fit(lengths: np.ndarray, sizes: tuple[int, ...] = SIZES, overhead: int = OVERHEAD,
+                 attention: int = ATTENTION) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cheapest of the packings that open each of the ``sizes``, as ``best_fit`` gives it.
+
+    No piece may be longer than the largest size.
+    """
+    return min((best_fit(lengths, sizes, opened) for opened in sorted(sizes, reverse=True)),
+               key=lambda packing: cost(packing[2], overhead, attention))
+
+
 def cut_lengths(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into pieces of at most ``longest`` tokens: text, first token, length."""
     pieces = -(-tokens // longest)
@@ -75,7 +86,7 @@ def cut_lengths(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarra
     return text, start, np.minimum(tokens[text] - start, longest)
 
 
-def _pack(sizes: tuple[int, ...], overhead: int) -> Callable:
+def _pack(sizes: tuple[int, ...], overhead: int, attention: int) -> Callable:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = TaskContext.get().partitionId() << 40
         rows: list[pa.Array] = []
@@ -85,7 +96,7 @@ def _pack(sizes: tuple[int, ...], overhead: int) -> Callable:
         def packed() -> pa.RecordBatch:
             nonlocal opened
             text, start, length = (np.concatenate(column) for column in zip(*pieces))
-            number, offset, size = best_fit(length, sizes, overhead)
+            number, offset, size = cheapest_fit(length, sizes, overhead, attention)
             result = pa.RecordBatch.from_arrays(
                 [pa.concat_arrays(rows).take(pa.array(text)), pa.array(start), pa.array(length),
                  pa.array(number + opened), pa.array(offset.astype(np.int32)),
@@ -109,7 +120,7 @@ def _pack(sizes: tuple[int, ...], overhead: int) -> Callable:
 
 
 def pack_sequences(docs: DataFrame, text: str = "text", sizes: tuple[int, ...] = SIZES,
-                   overhead: int = OVERHEAD) -> DataFrame:
+                   overhead: int = OVERHEAD, attention: int = ATTENTION) -> DataFrame:
     """Assign every token of every text to a sequence of one of the permitted ``sizes``.
 
     Tokens are words parted by ASCII white space, then one end per text; a null text is
@@ -122,7 +133,7 @@ def pack_sequences(docs: DataFrame, text: str = "text", sizes: tuple[int, ...] =
     schema = StructType([texts.schema["row"], *(StructField(name, LongType()) for name in (
         "start", "n_tokens", "sequence_id")), StructField("place", IntegerType()),
         StructField("sequence_size", IntegerType())])
-    return texts.mapInArrow(_pack(sizes, overhead), schema)
+    return texts.mapInArrow(_pack(sizes, overhead, attention), schema)
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
