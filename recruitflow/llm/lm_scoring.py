@@ -48,7 +48,10 @@ _FACTOR, _PART = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
 
 
 #: Steps of the logarithms and sums that shards answer with.
-LOG_UNIT, SUM_UNIT = 1000, 1 << 26
+LOG_UNIT, SUM_UNIT = 1000, 1 << 20
+#: The bits of a context's hash that are sent.  Of 10 to the 11 contexts, one in 2,800 is
+#: mistaken for another; of a million, most likely none.
+CONTEXT_BITS = ~np.uint64(0xFFFF)
 
 
 def marked(words: np.ndarray) -> np.ndarray:
@@ -173,7 +176,7 @@ def _read_chunk(words: np.ndarray, ids: np.ndarray, lengths: np.ndarray, trains:
         parts = 1 + sizes // shape.context_tokens
         begins = np.cumsum(parts) - parts
         part = np.arange(parts.sum()) - np.repeat(begins, parts)
-        routes = np.repeat(keys[of], parts) + part.astype(np.uint64) * _PART
+        routes = (np.repeat(keys[of], parts) + part.astype(np.uint64) * _PART) & CONTEXT_BITS
         likely = np.flatnonzero(counts[places] >= LEAST)
         at = places[likely]
         grams, gram_ids = np.unique(mix(keys[ids[at - 1]] * _FACTOR + tokens[at]), return_inverse=True)
@@ -245,7 +248,8 @@ def _ask(answered: int, shape: Shape) -> Callable:
         heads = np.flatnonzero(np.diff(shards, prepend=-1))
         parts = [turn[begin:end] for begin, end in zip(heads, [*heads[1:], len(turn)])]
         return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()), "shard": shards[heads],
-                         "asked": pa.array([[_pack(values[part]) for values in question] for part in parts],
+                         "asked": pa.array([[_pack(np.diff(question.contexts[part], prepend=np.uint64(0))),
+                                             *(_pack(values[part]) for values in question[1:])] for part in parts],
                                            pa.list_(pa.binary()))})
     return convert
 
@@ -258,7 +262,7 @@ def _answer(step: int, shape: Shape, folder: str) -> Callable:
     """
     def convert(table: pa.Table) -> pa.Table:
         asked = [[_unpack(part) for part in parts] for parts in table["asked"].to_pylist()]
-        question = Question(*map(np.concatenate, zip(*asked)))
+        question = Question(*map(np.concatenate, zip(*([np.cumsum(parts[0]), *parts[1:]] for parts in asked))))
         contexts, words = (values.view(np.uint64) for values in question[:2])
         pairs, place = np.unique(mix(contexts * _FACTOR + words), return_inverse=True)
         some = np.zeros(len(pairs), np.int64)
