@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 
 from recruitflow.llm.ngram_trie import Level
 from recruitflow.llm.spans import LOWER, SpanHasher, mix, slices, text_bytes, word_spans
-from recruitflow.llm.tables import keyed_texts, read, stored
+from recruitflow.llm.tables import keyed_texts, read, release_shuffles, stored
 from recruitflow.session import fresh_folder
 
 #: N-grams of up to this many words.
@@ -338,6 +338,8 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text
         answers.append(stored(questions.groupBy("shard").applyInArrow(
             _answer(step, shape, folder), "chunk long, step long, shard long, data array<binary>"), f"totals-{step}"))
         known = known.unionByName(answers[-1])
+        del questions
+        release_shuffles(docs.sparkSession)
     for answer in answers:
         start = start.unionByName(answer, allowMissingColumns=True)
     return start.groupBy("chunk").applyInArrow(_score(shape), StructType([
