@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +22,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    It does so once the driver's garbage collector finds their plans unused, which may
-    take hours where memory is plentiful.  Jobs of several large steps fill the disks until then.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def keyed_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``row`` (all columns but the text), ``text`` and ``row_key``, a hash of both.
 
