@@ -210,28 +210,40 @@ def _with_reason(candidates: DataFrame, judged: DataFrame, clashes: DataFrame |
     return joined.select("response_id", "fetched_at", reason.alias("reason"), *stored_form_columns())
 
 
+def _claims(answers: DataFrame) -> DataFrame:
+    """The id and e-mail of every well-formed answer: ``response_id``, ``kind`` and ``claimed``."""
+    # The generator keeps the rules that tell well-formed answers from being copied into filters.
+    good = F.col("early_reason").isNull()
+    claim = lambda kind, claimed: F.when(good & claimed.isNotNull(), F.struct(F.lit(kind).alias("kind"), claimed.alias("claimed")))
+    made = F.array(claim("id", uuid_match_key(F.col("id"))), claim("email", F.col("email")))
+    return answers.select("response_id", F.inline(F.array_compact(made)))
+
+
 def claims(responses: DataFrame) -> DataFrame:
-    """Answers as claims on their id and e-mail: ``kind``, ``claimed`` and the answer's fields.
+    """What well-formed answers claim: ``response_id``, ``kind`` ('id' or 'email') and ``claimed``."""
+    return _claims(_well_formed(responses))
+
+
+def with_first_claims(responses: DataFrame) -> DataFrame:
+    """A stream's answers, and beside them each claim when it is made for the first time.
 
-    The fields come with the claim on the id, or with kind 'none' for an answer that
-    is not well-formed and claims nothing; a claim on an e-mail only names its answer.
+    Rows of claims have a ``kind`` and no answer; rows of answers have no ``kind``.  Only
+    the distinct claims are kept as state.
     """
     answers = _well_formed(responses)
-    good = F.col("early_reason").isNull()
-    claim = lambda kind, claimed: F.struct(F.lit(kind).alias("kind"), claimed.alias("claimed"))
-    made = F.array_compact(F.array(
-        F.when(good, claim("id", uuid_match_key(F.col("id")))).otherwise(claim("none", F.col("response_id").cast("string"))),
-        F.when(good & F.col("email").isNotNull(), claim("email", F.col("email")))))
-    listed = answers.select("*", F.inline(made))
-    names = ("response_id", "fetched_at")
-    return listed.select("kind", "claimed", *names, *(
-        F.when(F.col("kind") != "email", F.col(c)).alias(c) for c in answers.columns if c not in names))
-
-
-def judge_claims(candidates: DataFrame, claimed: DataFrame) -> DataFrame:
-    """``judge_profiles`` for claims with ``seen``: whether answers before these had made them."""
-    answers = claimed.where("kind <> 'email'").drop("kind", "claimed", "seen")
-    return _with_reason(candidates, answers, claimed.where("seen").select("response_id", F.col("kind").alias("conflict")))
+    first = claims(responses).select("kind", "claimed").dropDuplicates()
+    return answers.unionByName(first, allowMissingColumns=True)
+
+
+def judge_arrivals(candidates: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``judge_profiles`` for a micro-batch of ``with_first_claims``.
+
+    A claim in it that is not made for the first time belongs to an earlier micro-batch.
+    """
+    answers = arrived.where(F.col("kind").isNull()).drop("kind", "claimed")
+    first = arrived.where(F.col("kind").isNotNull()).select("kind", "claimed")
+    taken = _claims(answers).join(first, ["kind", "claimed"], "left_anti")
+    return _with_reason(candidates, answers, taken.select("response_id", F.col("kind").alias("conflict")))
 
 
 def accepted_candidates(judged: DataFrame) -> DataFrame:

@@ -25,11 +25,14 @@ from recruitflow.streaming import metrics as metric_stream
 # Input bytes per partition of the intake stream's deduplication state, which keeps
 # only one number per submission: a few hundred MB of state a partition.
 STATE_BYTES_PER_PARTITION = 16 * 1024 ** 3
+# The same for candidate intake, which keeps the id and e-mail of every profile answer.
+CLAIM_BYTES_PER_PARTITION = 256 * 1024 ** 2
 
 
-def state_partitions_for(input_bytes: int, smallest: int = 8) -> int:
-    """State partitions for an input of ``input_bytes``: one per 16 GB, and a few at least."""
-    return max(smallest, -(-input_bytes // STATE_BYTES_PER_PARTITION))
+def state_partitions_for(input_bytes: int, smallest: int = 8,
+                         partition_bytes: int = STATE_BYTES_PER_PARTITION) -> int:
+    """State partitions for an input of ``input_bytes``: one per ``partition_bytes``, and a few at least."""
+    return max(smallest, -(-input_bytes // partition_bytes))
 
 
 def _metric_result(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,6 +93,7 @@ def candidate_intake_stream(spark: SparkSession, root: str) -> DataFrame:
     query = intake_stream.start_candidate_intake(
         read_table_stream(spark, root, "profile_responses"), read_table(spark, root, "candidate"),
         paths, available_now=True,
-        state_partitions=state_partitions_for(table_bytes(spark, root, "profile_responses")))
+        state_partitions=state_partitions_for(table_bytes(spark, root, "profile_responses"),
+                                              partition_bytes=CLAIM_BYTES_PER_PARTITION))
     query.awaitTermination()
     return read_batches(spark, paths.store, CANDIDATE_FIELDS)

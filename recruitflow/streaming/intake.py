@@ -15,16 +15,12 @@ published exactly once whatever the micro-batch boundaries.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recruitflow.operators import applications, profiles
 from recruitflow.operators.joins import require_rows
@@ -122,15 +118,6 @@ class CandidatePaths:
         return os.path.join(self.root, "quarantine")
 
 
-def _mark_seen(claim: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tell each claim whether earlier micro-batches made it; malformed answers leave no state."""
-    seen = state.exists
-    if not seen and claim[0] != "none":
-        state.update((True,))
-    for batch in batches:
-        yield batch.assign(seen=seen)
-
-
 def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: CandidatePaths,
                            available_now: bool = False,
                            processing_time: str | None = None,
@@ -148,13 +135,10 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
     state before it, so it never rejects its own rows.
     """
     spark = responses.sparkSession
-    claimed = profiles.claims(responses)
-    marked = claimed.groupBy("kind", "claimed").applyInPandasWithState(
-        _mark_seen, StructType([*claimed.schema, StructField("seen", BooleanType())]), "made boolean", "append",
-        GroupStateTimeout.NoTimeout)
+    arriving = profiles.with_first_claims(responses)
 
     def judge_then_write(batch: DataFrame, batch_id: int) -> None:
-        judged = checkpoint(profiles.judge_claims(candidates, checkpoint(batch)))
+        judged = checkpoint(profiles.judge_arrivals(candidates, checkpoint(batch)))
         written = sinks.write_batch(profiles.accepted_candidates(judged), paths.store, batch_id,
                                     ["id"])
         sinks.write_batch(profiles.rejected_responses(judged), paths.quarantine, batch_id,
@@ -166,7 +150,7 @@ def start_candidate_intake(responses: DataFrame, candidates: DataFrame, paths: C
         sinks.publish_records(records, paths.topic, batch_id)
         outlets.send(stored, records)
 
-    writer = (marked.writeStream.outputMode("append")
+    writer = (arriving.writeStream.outputMode("append")
               .option("checkpointLocation", paths.checkpoint)
               .foreachBatch(judge_then_write))
     if available_now:

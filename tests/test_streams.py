@@ -8,6 +8,7 @@ micro-batch.
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
@@ -264,3 +265,34 @@ def test_candidate_intake_stream_equals_batch_across_restart(spark, scratch_dir)
                      spark_rows(intake.candidate_intake_rejects(spark, source))) is None
     published = read_batches(spark, paths.topic, RECORDS)
     assert published.count() == accepted.count()
+
+
+def test_candidate_intake_stream_keeps_claims_without_a_call_per_claim(spark, scratch_dir):
+    # Profile answers made up for the test; the second file repeats claims of the first.
+    def answer(number, digit, email, status=200):
+        body = {"results": [{"login": {"uuid": digit * 32}, "email": email}]}
+        return {"response_id": number, "fetched_at": datetime(2024, 1, number), "status_code": status,
+                "body": json.dumps(body)}
+
+    files = [[answer(1, "a", "one@example.org"), answer(2, "b", "two@example.org", status=500),
+              answer(3, "c", None), answer(4, "c", "four@example.org")],
+             [answer(5, "A", "five@example.org"), answer(6, "b", "two@example.org"), answer(7, "d", None),
+              answer(8, "e", "four@example.org"), answer(9, "f", "One@example.org"), answer(10, "f", "ten@example.org")]]
+    schema = read_table(spark, tables("sf0.001"), "profile_responses").schema
+    folder = os.path.join(scratch_dir, "profile_responses.parquet")
+    paths = intake_stream.CandidatePaths(os.path.join(scratch_dir, "candidates"))
+    stored = read_table(spark, tables("sf0.001"), "candidate").limit(0)
+    for rows in files:
+        spark.createDataFrame([tuple(row[name] for name in schema.names) for row in rows], schema
+                              ).coalesce(1).write.mode("append").parquet(folder)
+        query = intake_stream.start_candidate_intake(
+            read_table_stream(spark, scratch_dir, "profile_responses"), stored, paths, available_now=True)
+        query.awaitTermination()
+        # Spark's own deduplication keeps the claims, and both its branches read one source.
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+        assert len(query.lastProgress.sources) == 1
+    rejected = read_batches(spark, paths.quarantine, "response_id bigint, reason string")
+    assert {tuple(row) for row in rejected.collect()} == {
+        (2, "unusable"), (4, "duplicate_id"), (5, "duplicate_id"), (8, "duplicate_email"), (10, "duplicate_id")}
+    accepted = read_batches(spark, paths.store, stored.schema)
+    assert sorted(row.id[0] for row in accepted.collect()) == ["a", "b", "c", "d", "f"]
