@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from recruitflow.llm.lm_scoring import score_texts
+from recruitflow.llm.lm_scoring import Question, score_texts
 from recruitflow.llm.ngram_trie import EliasFano, Level
 
 
@@ -38,6 +39,34 @@ def test_a_level_answers_from_its_file(scratch_dir):
     assert np.allclose(level.chances(distinct, np.zeros_like(distinct)), np.bincount(of, chances), rtol=1e-5)
 
 
+def test_a_question_names_each_context_once():
+    draw = np.random.default_rng(2)
+    contexts = np.sort(draw.integers(1, 1 << 56, 4000, dtype=np.uint64)).repeat(draw.integers(1, 4, 4000))
+    first = np.diff(contexts, prepend=np.uint64(0)) != 0
+    words = np.where(first, 0, draw.integers(1, 1 << 32, len(contexts), dtype=np.uint64) << np.uint64(32))
+    sizes = (contexts % np.uint64(250)).astype(np.int64)
+    question = Question(contexts, words, (~first).astype(np.int64), sizes)
+    packed = question.packed()
+    assert all((a == b).all() for a, b in zip(Question.unpacked(packed), question))
+    # Seven bytes for a context, one for its size, four for a word, and little for the rest.
+    assert sum(map(len, packed)) < 8 * first.sum() + 4 * (~first).sum() + len(first)
+
+
+def test_steps_open_the_chunks_instead_of_shuffling_them(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *path, **settings):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *path, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    docs = spark.createDataFrame([(i, f"a b{i % 3} c") for i in range(9)], "doc_id long, text string")
+    result = score_texts(docs, F.col("doc_id") < 6)
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert any("ReadSchema: struct<rows:array" in plan for plan in plans)
+    assert not any("data:array<binary>" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("size", [2, 7])
 def test_common_contexts_may_be_divided(spark, size):
     docs = spark.createDataFrame([(i, f"a b{i % 3} c a b{i % 5}") for i in range(40)], "doc_id long, text string")
