@@ -121,13 +121,22 @@ class Level:
         return (contexts << np.uint64(bits)) >> np.uint64(64 - size)
 
     def chances(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context; for word 0, of all its successors."""
+        """The probability of each word after its context; for word 0, of all its successors.
+
+        Equal contexts that stand side by side are looked up once.
+        """
         a, result = self.arrays, np.zeros(len(words))
-        place = self.contexts.find(self._keys(self.bits, int(a["size"][0]), contexts))
-        whole = np.flatnonzero((place >= 0) & (words == 0))
-        result[whole] = a["sums"][place[whole]]
-        asked = np.flatnonzero((place >= 0) & (words != 0))
-        begin, end = (self.pointers.at(place[asked] + step).astype(np.int64) for step in (0, 1))
+        heads = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+        place = self.contexts.find(self._keys(self.bits, int(a["size"][0]), contexts[heads]))
+        known = np.flatnonzero(place >= 0)
+        runs = np.zeros(len(heads), np.int64), np.zeros(len(heads), np.int64)
+        for step, run in enumerate(runs):
+            run[known] = self.pointers.at(place[known] + step)
+        of = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(contexts)))
+        whole = np.flatnonzero((words == 0) & (place >= 0)[of])
+        result[whole] = a["sums"][place[of[whole]]]
+        asked = np.flatnonzero((words != 0) & (place >= 0)[of])
+        begin, end = (run[of[asked]] for run in runs)
         found = search(a["successors"], begin, end, (words[asked] >> np.uint64(32)).astype(np.uint32))
         hits = found >= 0
         result[asked[hits]] = a["values"][a["codes"][found[hits]]]

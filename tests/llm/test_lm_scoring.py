@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from recruitflow.llm.lm_scoring import Question, score_texts
+from recruitflow.llm.lm_scoring import Question, _pack, _unpack, score_texts
 from recruitflow.llm.ngram_trie import EliasFano, Level
 
 
@@ -39,6 +39,26 @@ def test_a_level_answers_from_its_file(scratch_dir):
     assert np.allclose(level.chances(distinct, np.zeros_like(distinct)), np.bincount(of, chances), rtol=1e-5)
 
 
+def test_a_level_looks_up_each_run_of_a_context_once(monkeypatch):
+    contexts = np.repeat(np.arange(1, 51, dtype=np.uint64) << np.uint64(40), 20)
+    words = np.tile(np.arange(20, dtype=np.uint64) << np.uint64(32), 50)
+    kept = words != 0
+    level = Level.build(8, contexts[kept], words[kept], np.full(kept.sum(), 0.05))
+    looked_up, find = [], EliasFano.find
+    monkeypatch.setattr(EliasFano, "find", lambda self, values: looked_up.append(len(values)) or find(self, values))
+    assert np.allclose(level.chances(contexts, words), np.where(kept, 0.05, 0.95))
+    assert looked_up == [50]
+
+
+def test_packed_columns_leave_out_bytes_that_are_always_zero():
+    draw = np.random.default_rng(3)
+    columns = [draw.integers(0, 1 << 62, 100), np.zeros(0, np.int64), np.zeros(1000, np.int64),
+               draw.integers(0, 250, 1000) << 32, np.array([-1, 0])]
+    assert all((a == b).all() and len(a) == len(b) for a, b in zip(_unpack(_pack(*columns)), columns, strict=True))
+    assert len(_unpack(_pack(columns[2]))[0]) == 1000 and not _unpack(_pack(columns[1]))[0].size
+    assert len(_pack(np.zeros(1 << 20, np.int64))) < 50
+
+
 def test_a_question_names_each_context_once():
     draw = np.random.default_rng(2)
     contexts = np.sort(draw.integers(1, 1 << 56, 4000, dtype=np.uint64)).repeat(draw.integers(1, 4, 4000))
